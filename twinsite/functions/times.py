@@ -27,6 +27,15 @@ class Period:
         if self.last < self.first:
             raise InvalidSetting(f"the period ends on {self.last}, before its start on {self.first}")
 
+    def __str__(self) -> str:
+        return f"{self.first}/{self.last}"
+
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """Read a period written as two ISO dates with a slash between them."""
+        first, _, last = text.partition("/")
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
     @property
     def days(self) -> int:
         return (self.last - self.first).days + 1

@@ -5,25 +5,28 @@ third of all rows. Here a large group is cut into slices along its order. Every
 own, and what it needs to know of the others comes from a small table of slice totals.
 
 The cut points are the rows with the lowest hashes. That is a uniform sample, so slices follow the data
-however it is bunched, and it is the same sample whenever a lost task is run again. There are at most
+however it is bunched, and the result is the same wherever they fall. There are at most
 ``CUTS_PER_PARTITION`` cuts per shuffle partition, which bounds both tables that are broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsite.operators.skew import shuffle_partitions
 
-# Groups are cut about this often until the limit on cuts is reached; from then on the slices grow.
+# Large groups are cut about this often until the limit on cuts is reached; from then on slices grow.
 ROWS_PER_SLICE = 16_384
 CUTS_PER_PARTITION = 16
+# A group that draws fewer cuts than this is a fraction of one partition's work, and is left whole.
+_FEWEST_CUTS = 4
 
 
 class Span(Enum):
@@ -44,72 +47,83 @@ class Measure:
     span: Span = Span.SO_FAR
 
 
-def ordered_scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    rows_per_slice: int = ROWS_PER_SLICE,
-    **measures: Measure,
-) -> DataFrame:
+def ordered_scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
     """Add each measure as a column, as a window over ``keys`` in ascending ``order`` would.
 
-    Rows that tie in ``order`` cannot be cut apart, so combine or deduplicate them first. Without keys,
-    all rows form one group.
+    Without keys, all rows form one group. Rows that tie in ``order`` cannot be cut apart, so combine or
+    deduplicate them first. The input is read up to three times; materialize one that is costly to make.
     """
-    values = [f"{measure.value} AS _own_{name}" for name, measure in measures.items()]
-    sliced = _with_slices(rows.selectExpr("*", *values), keys, order, rows_per_slice)
-    group = [*keys, "_is_cut"]
+    valued = rows.selectExpr("*", *(f"{measure.value} AS _own_{name}" for name, measure in measures.items()))
+    cuts = _cut_points(rows, keys, order)
+    if keys and not cuts.num_rows:
+        windows = (f"{_over(name, measure, keys, order, measure.span)} AS {name}" for name, measure in measures.items())
+        return valued.selectExpr(*rows.columns, *windows)
+    return _scan_slices(_with_slices(valued, keys, order, cuts), keys, order, measures).select(*rows.columns, *measures)
+
+
+def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table:
+    """For each large group: the hash of its keys, and the sorted list of positions at which to cut it."""
+    lots = rows.selectExpr(f"xxhash64({', '.join([*keys, *order])}) AS lot", _group(keys), f"{_position(order)} AS cut")
+    drawn = (
+        lots.where(f"lot <= {2**64 // ROWS_PER_SLICE - 2**63 - 1}L")
+        .orderBy("lot")
+        .limit(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    )
+    per_group = drawn.groupBy("_group").agg(F.expr("sort_array(collect_set(cut)) AS _cuts"))
+    return per_group.where(f"size(_cuts) >= {_FEWEST_CUTS}").toArrow()
 
-    totals = [F.expr(f"{measure.function}(_own_{name}) AS _own_{name}") for name, measure in measures.items()]
-    elsewhere, within, combined = [], [], []
-    for name, measure in measures.items():
-        aggregate = f"{measure.function}(_own_{name})"
-        other_slices = Span.BEFORE if measure.span is Span.SO_FAR else measure.span
-        elsewhere.append(f"{aggregate} OVER ({_window(group, ['_slice'], other_slices)}) AS _far_{name}")
-        within.append(f"{aggregate} OVER ({_window([*keys, '_slice'], order, measure.span)}) AS _near_{name}")
-        combined.append(f"{_combine(measure, f'_near_{name}', f'_far_{name}')} AS {name}")
 
-    # Structs are equal when their null members are, so groups with a null key find their totals too.
-    slice_key = f"struct({', '.join([*keys, '_slice'])}) AS _slice_key"
-    carried = sliced.where("_is_cut").groupBy(*group, "_slice").agg(*totals).selectExpr(slice_key, *elsewhere)
-    scanned = sliced.selectExpr("*", *within).selectExpr("*", slice_key)
-    return scanned.join(F.broadcast(carried), "_slice_key", "left").selectExpr(*rows.columns, *combined)
-
-
-def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], rows_per_slice: int) -> DataFrame:
-    """Add ``_slice``, the number of cuts at or before the row in its group, and whether it has any cut."""
-    most_cuts = CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    position = f"struct({', '.join(order)})"
-    group = [f"xxhash64({', '.join(keys)}) AS _group"] if keys else []
-    candidates = (
-        rows.selectExpr(f"xxhash64({', '.join([*keys, *order])}) AS _lot", f"{position} AS _cut", *group)
-        .where(f"_lot <= {2**64 // rows_per_slice - 2**63 - 1}L")
-        .orderBy("_lot", "_cut", *(["_group"] if keys else []))
-        .limit(most_cuts)
-    )
-    cuts: Column = F.expr("sort_array(collect_set(_cut)) AS _cuts")
+def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table) -> DataFrame:
+    """Add ``_slice``, the number of its group's cuts at or before the row, and whether the group ``_is_cut``."""
+    table = rows.sparkSession.createDataFrame(cuts, rows.selectExpr(_group(keys), f"array({_position(order)}) AS _cuts").schema)
     if keys:
-        located = rows.selectExpr("*", *group).join(F.broadcast(candidates.groupBy("_group").agg(cuts)), "_group", "left")
+        located = rows.selectExpr("*", _group(keys)).join(F.broadcast(table), "_group", "left")
     else:
-        located = rows.withColumn("_cuts", candidates.agg(cuts).scalar())
+        located = rows.withColumn("_cuts", table.select("_cuts").scalar())
 
     # A binary search, unrolled so that it stays in generated code and the list of cuts is never copied.
     located = located.selectExpr("*", "0 AS _slice")
-    for power in reversed(range(most_cuts.bit_length())):
-        step = f"_slice + if(get(_cuts, _slice + {2**power - 1}) <= {position}, {2**power}, 0)"
+    for power in reversed(range(max(map(len, cuts["_cuts"]), default=1).bit_length())):
+        step = f"_slice + if(get(_cuts, _slice + {2**power - 1}) <= {_position(order)}, {2**power}, 0)"
         located = located.withColumn("_slice", F.expr(step))
-    return located.selectExpr(*rows.columns, "_slice", "coalesce(size(_cuts) > 0, false) AS _is_cut")
-
-
-def _window(partition: Sequence[str], order: Sequence[str], span: Span) -> str:
-    clause = f"PARTITION BY {', '.join(partition)}"
-    if span is Span.WHOLE:
-        return clause
-    # Looking ahead is done as looking back in reverse order: Spark recomputes a shrinking frame per row.
-    direction = "DESC" if span is Span.AFTER else "ASC"
-    end = "CURRENT ROW" if span is Span.SO_FAR else "1 PRECEDING"
-    sort = ", ".join(f"{name} {direction}" for name in order)
-    return f"{clause} ORDER BY {sort} ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
+    return located.selectExpr(*rows.columns, "_slice", "_cuts IS NOT NULL AS _is_cut")
+
+
+def _scan_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """Combine each measure within the row's own slice with the same measure over the totals of the others."""
+    group, part = [*keys, "_is_cut"], [*keys, "_slice"]
+    totals, far, near, combined = [], [], [], {}
+    for name, measure in measures.items():
+        other_slices = Span.BEFORE if measure.span is Span.SO_FAR else measure.span
+        totals.append(F.expr(f"{measure.function}(_own_{name}) AS _own_{name}"))
+        far.append(f"{_over(name, measure, group, ['_slice'], other_slices)} AS _far_{name}")
+        near.append(f"{_over(name, measure, part, order, measure.span)} AS _near_{name}")
+        combined[name] = F.expr(_combine(measure, f"_near_{name}", f"_far_{name}"))
+
+    # Structs are equal when their null members are, so groups with a null key find their totals too.
+    slice_key = f"struct({', '.join(part)}) AS _slice_key"
+    carried = sliced.where("_is_cut").groupBy(*group, "_slice").agg(*totals).selectExpr(slice_key, *far)
+    # Asked for outright: Spark would take input that is partitioned by the keys alone to be spread enough.
+    scanned = sliced.repartition(*part).selectExpr("*", *near).selectExpr("*", slice_key)
+    return scanned.join(F.broadcast(carried), "_slice_key", "left").withColumns(combined)
+
+
+def _group(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys) or '0'}) AS _group"
+
+
+def _position(order: Sequence[str]) -> str:
+    return f"struct({', '.join(order)})"
+
+
+def _over(name: str, measure: Measure, partition: Sequence[str], order: Sequence[str], span: Span) -> str:
+    window = f"PARTITION BY {', '.join(partition)}"
+    if span is not Span.WHOLE:
+        # Looking ahead is done as looking back in reverse order: Spark recomputes a shrinking frame per row.
+        sort = ", ".join(f"{column} {'DESC' if span is Span.AFTER else 'ASC'}" for column in order)
+        end = "CURRENT ROW" if span is Span.SO_FAR else "1 PRECEDING"
+        window += f" ORDER BY {sort} ROWS BETWEEN UNBOUNDED PRECEDING AND {end}"
+    return f"{measure.function}(_own_{name}) OVER ({window})"
 
 
 def _combine(measure: Measure, near: str, far: str) -> str:

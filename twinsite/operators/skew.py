@@ -26,9 +26,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT_ROWS) -> list[int]:
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> list[int]:
     """Hashes of the keys that would fill a shuffle partition on their own; at most one per partition."""
     partitions = shuffle_partitions(rows.sparkSession)
+    min_rows = min_rows or MIN_HOT_ROWS
     fraction = min(1.0, _SAMPLED_PER_HOT_KEY / min_rows)
     sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key"))
     largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(partitions + 1).collect())
@@ -38,7 +39,7 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str], min_rows: int = MIN_HOT
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", min_rows: int = MIN_HOT_ROWS
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", min_rows: int | None = None
 ) -> DataFrame:
     """Join ``rows``, which may have hot keys, with a ``lookup`` that has few rows for each key.
 
@@ -59,14 +60,12 @@ def salted_join(
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def mark_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, min_rows: int = MIN_HOT_ROWS
-) -> DataFrame:
+def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Keep all rows, and add a flag that is true for exactly one row per key: the first in ``order``.
 
     If a key is hot, its rows first compete within their input partition, and only the winners meet.
     """
-    if not hot_key_hashes(rows, keys, min_rows):
+    if not hot_key_hashes(rows, keys):
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1)
     wins_heat = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order)) == 1
     final = -1

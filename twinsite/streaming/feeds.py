@@ -1,12 +1,17 @@
-"""Reading folders as streams, and starting streaming queries."""
+"""Reading folders as streams, and running streaming jobs."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from twinsite.operators.skew import shuffle_partitions
+
+_BATCH_BYTES_PER_PARTITION = 128 * 1024 * 1024
+
 # State is kept per id and never expires, so it belongs on disk rather than on the heap. These apply
 # to a query unless the session has made its own choice.
 _STATE_DEFAULTS = {
@@ -18,14 +23,23 @@ _STATE_DEFAULTS = {
 }
 
 
-def file_stream(spark: SparkSession, inbox: str, schema: str, bytes_per_batch: int | None = None) -> DataFrame:
+class StreamingJob(Protocol):
+    """What every job of this package offers."""
+
+    def start(self) -> list[StreamingQuery]:
+        """Start the job, or resume it from its stored progress."""
+
+    def result(self) -> DataFrame:
+        """Read what the job has stored so far."""
+
+
+def file_stream(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     """Read each Parquet file that appears in or below ``inbox`` once, with a declared schema.
 
-    ``bytes_per_batch`` lets a large backlog be worked off in steps instead of in one batch.
+    A large backlog is worked off in batches that the session's shuffle partitions can hold.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    batch_bytes = _BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
     # By default Spark ignores a file that is dated a week before the newest one it has seen.
     return reader.option("maxFileAge", "36500d").parquet(inbox)
 
@@ -46,3 +60,26 @@ def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFra
     finally:
         for name in defaults:
             settings.unset(name)
+
+
+def drain(queries: list[StreamingQuery]) -> None:
+    """Wait until the queries have processed every file that was in their inboxes before the call."""
+    for query in queries:
+        # The first wait can be ended by a look at the inbox that began before the files were there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+
+def run_job(job: StreamingJob, once: bool = False) -> DataFrame:
+    """Run a job until one of its queries ends or, with ``once``, until it has caught up; return its result."""
+    queries = job.start()
+    try:
+        if once:
+            drain(queries)
+        else:
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
+    finally:
+        for query in queries:
+            query.stop()
+    return job.result()

@@ -13,8 +13,9 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsite.sources.tables import read_table, read_tables, table_path
+from twinsite.streaming.feeds import StreamingJob
 from twinsite.streaming.monitors import IngestTotals, ReplicationLag, UnmatchedIds
-from twinsite.streaming.replay import StreamingJob, replay
+from twinsite.streaming.replay import replay
 from twinsite.streaming.replication import ChangeLog, ChangeMerge, ContinuousSync
 from twinsite.streaming.runs import StalledTasks, UpstreamGate
 from twinsite.workspace import scratch_folder

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,19 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from twinsite.functions.values import content_hash
 from twinsite.storage import StoragePath
+from twinsite.streaming.feeds import StreamingJob, drain
 from twinsite.workspace import scratch_folder
 
 
-class StreamingJob(Protocol):
-    """What every job of this package offers."""
-
-    def start(self) -> list[StreamingQuery]:
-        """Start the job, or resume it from its stored progress."""
-
-    def result(self) -> DataFrame:
-        """Read what the job has stored so far."""
-
-
 def replay(job: StreamingJob, tables: Mapping[str, DataFrame], batches: int = 3) -> None:
     """Deliver each table, unchanged, to the inbox that it is listed under, in several batches.
 
@@ -44,14 +34,6 @@ def replay(job: StreamingJob, tables: Mapping[str, DataFrame], batches: int = 3)
                 query.stop()
 
 
-def drain(queries: list[StreamingQuery]) -> None:
-    """Wait until the queries have processed every file that was in their inboxes before the call."""
-    for query in queries:
-        # The first wait can be ended by a look at the inbox that began before the files were there.
-        query.processAllAvailable()
-        query.processAllAvailable()
-
-
 def _pack(rows: DataFrame, inbox: str, batches: int) -> tuple[StoragePath, StoragePath]:
     """Write all batches to scratch space in one pass, so that delivering one is a single rename."""
     spark = rows.sparkSession

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,14 +15,15 @@ from twinsite.plans.runs.gates import UPSTREAM_RUN, decide_on_arrival, upstream_
 from twinsite.plans.runs.ledger import TASK_ATTEMPT
 from twinsite.sources.tables import RUN_LEDGER, SYNC_REQUESTS
 from twinsite.streaming.feeds import file_stream, for_each_batch
-from twinsite.streaming.tables import RunHistory, StreamTable
+from twinsite.streaming.tables import StreamTable
 
 
 class UpstreamGate:
     """Keeps one decision per sync request, made as soon as its upstream job's state arrives.
 
-    A request reads ``timeout`` until a deciding event comes. Each batch decides again just the requests
-    whose upstream run it says something about.
+    A request reads ``timeout`` until a deciding event comes. Streaming state would gather all requests
+    and events of an upstream run in one row, however many there are. So they are stored as a history
+    instead, and each batch decides again just the requests of the runs that it says something about.
     """
 
     def __init__(self, spark: SparkSession, requests_inbox: str, ledger_inbox: str, root: str, jobs: DataFrame) -> None:
@@ -30,7 +31,7 @@ class UpstreamGate:
         self._requests = file_stream(spark, requests_inbox, SYNC_REQUESTS)
         self._ledger = file_stream(spark, ledger_inbox, RUN_LEDGER)
         self._jobs = jobs
-        self._history = RunHistory(f"{root}/history", UPSTREAM_RUN)
+        self._history = f"{root}/history"
         self._table = StreamTable(spark, root, ["request_id"])
 
     def start(self) -> list[StreamingQuery]:
@@ -42,11 +43,21 @@ class UpstreamGate:
         return self._table.read()
 
     def _decide(self, arrivals: DataFrame, batch_id: int) -> None:
-        batch = self._history.add(arrivals, batch_id)
-        related = self._history.related_to(batch)
-        requests = related.where("request_id IS NOT NULL").unionByName(batch.where("upstream_job_id IS NULL"))
-        events = related.where("request_id IS NULL").drop("request_id", "requested_at")
-        self._table.apply(decide_on_arrival(requests, events), batch_id)
+        path, dates = f"{self._history}/batch-{batch_id}", Observation()
+        bounds = F.min("logical_date").alias("first"), F.max("logical_date").alias("last")
+        arrivals.observe(dates, *bounds).write.parquet(path, mode="overwrite")
+
+        reader = arrivals.sparkSession.read.schema(arrivals.schema).option("recursiveFileLookup", True)
+        batch = reader.parquet(path)
+        # The range of dates reaches the scan, which then skips the files of earlier days.
+        recent = reader.parquet(self._history).where(F.col("logical_date").between(dates.get["first"], dates.get["last"]))
+        related = salted_join(recent, batch.select(*UPSTREAM_RUN).distinct(), UPSTREAM_RUN, "left_semi").persist()
+        try:
+            requests = related.where("request_id IS NOT NULL").unionByName(batch.where("upstream_job_id IS NULL"))
+            events = related.where("request_id IS NULL").drop("request_id", "requested_at")
+            self._table.apply(decide_on_arrival(requests, events), batch_id)
+        finally:
+            related.unpersist()
 
 
 class StalledTasks:
@@ -55,17 +66,29 @@ class StalledTasks:
     The clock is the newest event time seen. The table stores it with the attempts that ended late or
     have not ended; one of the latter becomes an alert when the clock passes its limit, without being
     written again. An end that was in time but arrives late withdraws the alert.
+
+    The state of an attempt is four times, however many events it has. That settles it unless it has ends
+    both before and after its start; the end of such an attempt is looked up in the ledger's files.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, root: str, limit_seconds: int = 3600) -> None:
         check_apart(spark, root, inbox)
-        self._ledger = file_stream(spark, inbox, RUN_LEDGER)
-        self._history = RunHistory(f"{root}/history", TASK_ATTEMPT)
+        self._spark, self._inbox = spark, inbox
         self._table = StreamTable(spark, root, TASK_ATTEMPT)
         self._deadline = plus_seconds("started_at", limit_seconds)
 
     def start(self) -> list[StreamingQuery]:
-        return [for_each_batch(self._ledger.select(*TASK_ATTEMPT, "state", "ts"), self._table.checkpoint, self._assess)]
+        attempts = (
+            file_stream(self._spark, self._inbox, RUN_LEDGER)
+            .groupBy(*TASK_ATTEMPT)
+            .agg(
+                F.expr("min(if(state = 'running', ts, NULL)) AS started_at"),
+                F.expr(f"min(if(state IN {FINAL_STATES}, ts, NULL)) AS first_end"),
+                F.expr(f"max(if(state IN {FINAL_STATES}, ts, NULL)) AS last_end"),
+                F.expr("max(ts) AS newest"),
+            )
+        )
+        return [for_each_batch(attempts, self._table.checkpoint, self._assess)]
 
     def result(self) -> DataFrame:
         clock = self._clock()
@@ -74,15 +97,27 @@ class StalledTasks:
     def _clock(self) -> Column:
         return F.lit(self._table.note().get("clock")).cast("timestamp_ntz")
 
-    def _assess(self, arrivals: DataFrame, batch_id: int) -> None:
-        batch = self._history.add(arrivals, batch_id)
-        (clock,) = batch.agg(F.greatest(F.max("ts"), self._clock()).cast("string")).first()
-        events = self._history.related_to(batch)
-        starts = events.where("state = 'running'").groupBy(*TASK_ATTEMPT).agg(F.min("ts").alias("started_at"))
-        attempts = (
-            salted_join(events, starts, TASK_ATTEMPT)
+    def _assess(self, attempts: DataFrame, batch_id: int) -> None:
+        unclear = F.expr("(first_end < started_at AND started_at <= last_end) IS TRUE")
+        attempts.persist()
+        try:
+            newest = F.greatest(F.max("newest"), self._clock()).cast("string")
+            clock, any_unclear = attempts.agg(newest, F.bool_or(unclear)).first()
+            ended = attempts.where(F.isnotnull("started_at") & ~unclear).selectExpr(
+                *TASK_ATTEMPT, "started_at", "if(first_end >= started_at, first_end, NULL) AS ended_at"
+            )
+            if any_unclear:
+                ended = ended.unionByName(self._look_up_ends(attempts.where(unclear)))
+            in_time = (F.col("ended_at") <= self._deadline).eqNullSafe(True)
+            self._table.apply(ended.withColumn(REMOVED, in_time), batch_id, clock=clock)
+        finally:
+            attempts.unpersist()
+
+    def _look_up_ends(self, attempts: DataFrame) -> DataFrame:
+        ledger = attempts.sparkSession.read.schema(RUN_LEDGER).parquet(self._inbox, recursiveFileLookup=True)
+        ends = ledger.where(f"state IN {FINAL_STATES}").select(*TASK_ATTEMPT, "ts")
+        return (
+            salted_join(ends, attempts, TASK_ATTEMPT)
             .groupBy(*TASK_ATTEMPT, "started_at")
-            .agg(F.expr(f"min(ts) FILTER (WHERE ts >= started_at AND state IN {FINAL_STATES}) AS ended_at"))
+            .agg(F.expr("min(if(ts >= started_at, ts, last_end)) AS ended_at"))
         )
-        in_time = (F.col("ended_at") <= self._deadline).eqNullSafe(True)
-        self._table.apply(attempts.withColumn(REMOVED, in_time), batch_id, clock=clock)

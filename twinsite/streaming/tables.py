@@ -1,4 +1,4 @@
-"""Stored tables that streams keep current at a cost that follows the batch, not the table."""
+"""A stored table that a stream keeps current at a cost that follows the batch, not the table."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from twinsite.errors import UnreadableDataset
 from twinsite.operators.changes import REMOVED, upsert
-from twinsite.operators.skew import salted_join
 from twinsite.operators.timelines import latest_per_key
 from twinsite.sources.datasets import read_dataset, write_verified
 from twinsite.storage import OwnFolders, RecordLog, StoragePath
@@ -57,7 +56,7 @@ class StreamTable:
             changes = changes.withColumn(REMOVED, F.lit(False))
         numbered = changes.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
         path = self._folders.make("batch")
-        numbered.hint("rebalance").write.parquet(path, mode="append")
+        numbered.write.parquet(path, mode="append")
         pending, schema = [*state["pending"], path], numbered.schema.jsonValue()
         self._log.append({**state, "batch_id": batch_id, "pending": pending, "schema": schema, "note": note})
         if len(pending) >= self._fold_every:
@@ -93,28 +92,3 @@ class StreamTable:
         batches = self._spark.read.schema(StructType.fromJson(state["schema"])).parquet(*state["pending"])
         changes = latest_per_key(batches, self._keys, ["_batch_id"]).drop("_batch_id")
         return changes.where(f"NOT {REMOVED}").drop(REMOVED) if base is None else upsert(base, changes, self._keys)
-
-
-class RunHistory:
-    """All events that a stream has seen, for results that a late event can only revise by looking back.
-
-    Keeping a run's events as streaming state would put them in one row, however many there are. Stored
-    here, they are looked at again with the batch operators, which spread a large run over the cluster.
-    """
-
-    def __init__(self, folder: str, keys: Sequence[str]) -> None:
-        self._folder = folder
-        self._keys = list(keys)
-
-    def add(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch, replacing any earlier try at it, and return it as stored."""
-        path = f"{self._folder}/batch-{batch_id}"
-        events.hint("rebalance", "logical_date").write.parquet(path, mode="overwrite")
-        return events.sparkSession.read.schema(events.schema).parquet(path)
-
-    def related_to(self, batch: DataFrame) -> DataFrame:
-        """All stored events that share their keys with one of the batch. Files of other dates are skipped."""
-        first, last = batch.selectExpr("min(logical_date)", "max(logical_date)").first()
-        stored = batch.sparkSession.read.schema(batch.schema).parquet(self._folder, recursiveFileLookup=True)
-        recent = stored.where(F.col("logical_date").between(first, last))
-        return salted_join(recent, batch.select(*self._keys).distinct(), self._keys, "left_semi")
