@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -19,10 +20,15 @@ Query = Callable[..., DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of the query modules. Each takes ``(spark, data_dir)``, and some take options."""
+    """The library's queries. Each takes ``(spark, data_dir)``, and some take options."""
+    return queries_in(rehearsals, reconciliation, runs, files, lineage, forecasts, streaming)
+
+
+def queries_in(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define."""
     return {
         name: function
-        for module in (rehearsals, reconciliation, runs, files, lineage, forecasts, streaming)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

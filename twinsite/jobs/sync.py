@@ -15,6 +15,7 @@ from twinsite.errors import ValidationFailed, WriteRefused
 from twinsite.jobs.guard import Action, check_write, locate, overlap
 from twinsite.operators.compare import compare_copy
 from twinsite.sources.datasets import dataset_path, folder_columns, read_dataset, write_verified
+from twinsite.sources.tables import small_table
 
 _log = logging.getLogger(__name__)
 
@@ -97,7 +98,7 @@ def sync_datasets(spark: SparkSession, datasets: Sequence[DatasetPair], at_once:
     with ThreadPoolExecutor(at_once) as pool:
         outcomes = list(pool.map(copy, range(len(datasets))))
     columns = "dataset string, status string, source_rows bigint, target_rows bigint, column_count int, passed boolean"
-    return spark.createDataFrame(outcomes, columns)
+    return small_table(spark, columns, outcomes)
 
 
 def _preview(rows: DataFrame, count: int) -> list[str]:

@@ -9,9 +9,12 @@ from twinsite.functions.transactions import TRANSACTION_COLUMNS
 from twinsite.operators.bloom import write_bloom_filter
 from twinsite.operators.compare import compare_copy, row_differences
 from twinsite.plans.reconciliation import backlog, estimates, inspection, money, ranges, records
-from twinsite.sources.tables import read_table, read_tables
+from twinsite.sources.datasets import read_dataset
+from twinsite.sources.tables import read_table, read_tables, table_path
 from twinsite.workspace import scratch_folder
 
+_BOTH_SITES = ("primary_transactions", "replica_transactions")
+
 
 def preview_transactions(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The first transactions by id, uncut. Shorter ids come first, so that TXN10000 follows TXN9999."""
@@ -31,7 +34,7 @@ def compare_column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_replica_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that proves the replica equal to its source, or counts what differs."""
-    report = compare_copy(*_transactions(spark, data_dir))
+    report = compare_copy(*(read_dataset(spark, table_path(data_dir, name)) for name in _BOTH_SITES))
     return report.select("source_rows", "target_rows", "missing_rows", "unexpected_rows", "schema_match", "passed")
 
 
@@ -124,4 +127,4 @@ def approx_replica_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _transactions(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "primary_transactions", "replica_transactions")
+    return read_tables(spark, data_dir, *_BOTH_SITES)

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from typing import Any
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from twinsite.errors import ValidationFailed
@@ -18,6 +23,28 @@ RUN_LEDGER = (
     "event_id bigint, job_id bigint, logical_date date, task string, attempt int, state string,"
     " ts timestamp_ntz, record_count bigint, message string"
 )
+JOB_CONFIGS = (
+    "job_id bigint, kind string, upstream_job_id bigint, source_site_id bigint, source_path string,"
+    " target_site_id bigint, target_path string, start_date date"
+)
+FILE_LISTING = (
+    "entry_id bigint, site_id bigint, path string, is_dir boolean, size_bytes bigint, modified_at timestamp_ntz,"
+    " footer_rows bigint, footer_columns array<struct<name:string,data_type:string>>"
+)
+SITES = "site_id bigint, site_name string, site_role string, base_uri string"
+SITE_PROBES = "probe_id bigint, site_id bigint, service string, probed_at timestamp_ntz, response string"
+
+DECLARED_TABLES = {
+    "primary_transactions": TRANSACTIONS,
+    "replica_transactions": TRANSACTIONS,
+    "transaction_changes": CHANGES,
+    "sync_requests": SYNC_REQUESTS,
+    "run_ledger": RUN_LEDGER,
+    "job_configs": JOB_CONFIGS,
+    "file_listing": FILE_LISTING,
+    "sites": SITES,
+    "site_probes": SITE_PROBES,
+}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,8 +53,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with the schema that its files carry."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read a table with its declared columns, which takes no job; any other with those that its files carry."""
+    reader = spark.read.schema(DECLARED_TABLES[name]) if name in DECLARED_TABLES else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -41,3 +69,10 @@ def conform(rows: DataFrame, declared: str) -> DataFrame:
     if differing := differing_columns(schema, rows.schema):
         raise ValidationFailed(f"columns differ from the declared schema: {', '.join(differing)}")
     return rows.select(*schema.names)
+
+
+def small_table(spark: SparkSession, columns: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
+    """Turn a few local rows, such as a job's outcomes, into a DataFrame that needs no Python worker to be read."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
