@@ -62,10 +62,11 @@ def test_descendants_count_once_even_in_cycles(spark, walks, parents):
 def test_groups_are_led_by_their_least_node(spark):
     random = Random(5)
     nodes = random.sample(range(200), 200)
-    edges = [*zip(nodes[:40], nodes[1:41]), *((random.choice(nodes[50:]), random.choice(nodes[50:])) for _ in range(110))]
+    edges = list(zip(nodes[:40], nodes[1:41]))
+    edges += [(random.choice(nodes[50:]), random.choice(nodes[50:])) for _ in range(110)]
     groups = {node: {node} for node in nodes}
     for one, other in edges:
         merged = groups[one] | groups[other]
         groups |= dict.fromkeys(merged, merged)
-    found = connected_groups(frame(spark, "node int", [(node,) for node in nodes]), frame(spark, "one int, other int", edges))
+    found = connected_groups(frame(spark, "node int", zip(nodes)), frame(spark, "one int, other int", edges))
     assert bag(found) == bag((node, min(group)) for node, group in groups.items())

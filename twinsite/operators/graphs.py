@@ -1,9 +1,9 @@
 """Chains, trees and groups of linked nodes, in a number of passes logarithmic in their depth.
 
-Everything rests on pointer doubling: in each pass a node takes over what the node it points at knows,
-and so sees twice as far. No step lists the pairs of a node and its ancestors, which would be quadratic
+Everything rests on pointer jumping: in each pass a node takes over what the nodes ahead of it know, and
+so sees four times as far. No step lists the pairs of a node and its ancestors, which would be quadratic
 in a long chain. Every pass is written to the shared folder, so a lost executor repeats one task. Both
-sides of each join are then plain scans, which lets adaptive execution split a much-used ancestor.
+sides of each join come straight from a shuffle, which lets adaptive execution split a much-used ancestor.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from twinsite.operators.scans import Measure, Span, ordered_scan
 from twinsite.workspace import materialize
 
+# One pass puts this many walks end to end. Four needs half the passes of two, and no more shuffles.
+_LEGS = 4
+
 
 class Walks:
     """The walk from every node along its ``parent`` links, to the end or into a cycle.
@@ -22,9 +25,8 @@ class Walks:
     """
 
     def __init__(self, links: DataFrame) -> None:
-        # A row describes the first 2**pass nodes of a walk: the ``last`` of them, ``steps`` away, the
-        # ``least`` of them, first met ``least_steps`` away, and the node that comes ``next``.
-        self._links = links
+        # A row of pass k describes the first _LEGS**k nodes of a walk: the ``last`` of them, ``steps`` away,
+        # the ``least`` of them, first met ``least_steps`` away, and the node that comes ``next``.
         self._passes = [
             links.selectExpr(
                 "node",
@@ -40,7 +42,7 @@ class Walks:
         while True:
             progress = Observation()
             counts = F.expr("count_if(next IS NOT NULL AND NOT looped) AS open"), F.expr("count_if(looped) AS looped")
-            self._passes.append(materialize(_doubled(self._passes[-1]).observe(progress, *counts), "walks"))
+            self._passes.append(materialize(_lengthened(self._passes[-1]).observe(progress, *counts), "walks"))
             if not progress.get["open"]:
                 break
         self.has_cycles = progress.get["looped"] > 0
@@ -79,41 +81,58 @@ class Walks:
         counts = marks.join(jumps(self._passes[0]), "node").selectExpr(
             "next AS node", "tag", "1L AS descendants", "1L AS max_hops"
         )
-        # A node that knows its descendants up to 2**k steps away hands them to its ancestor 2**k steps up.
         for power, walks in enumerate(self._passes[:-1]):
-            receivers = f"array(struct(node, 0L AS hops), struct(next AS node, {2**power}L AS hops))"
-            counts = (
-                _add_up(counts)
-                .join(jumps(walks), "node", "left")
-                .selectExpr(f"inline({receivers}) AS (receiver, hops)", "tag", "descendants", "max_hops")
-                .where("receiver IS NOT NULL")
-                .selectExpr("receiver AS node", "tag", "descendants", "max_hops + hops AS max_hops")
-            )
+            counts = _handed_up(_add_up(counts), jumps(walks), _LEGS**power)
         if cycles is None:
             return _add_up(counts)
         in_trees = materialize(_add_up(counts), "descendants")
         return in_trees.join(cycles, "node", "left_anti").unionByName(_around_cycles(cycles, in_trees, marks))
 
 
-def _doubled(walks: DataFrame) -> DataFrame:
-    """Extend every unfinished walk by the walk of the node that comes next."""
-    joined = walks.where("next IS NOT NULL").alias("near").join(walks.alias("far"), F.expr("near.next = far.node"), "left")
-    extended = joined.selectExpr(
-        "near.node",
-        "coalesce(far.last, near.last) AS last",
-        "near.steps + coalesce(1 + far.steps, 0) AS steps",
-        "least(near.least, far.least) AS least",
-        "if(far.least < near.least, near.steps + 1 + far.least_steps, near.least_steps) AS least_steps",
-        "far.next",
-        "coalesce(far.dangling, true) AS dangling",
-        # Two halves with the same least node have visited it twice.
-        "coalesce(near.looped OR far.looped OR far.least = near.least, false) AS looped",
+def _lengthened(walks: DataFrame) -> DataFrame:
+    """Extend every unfinished walk by the walks that follow it, until it consists of ``_LEGS`` of them."""
+    ahead = walks.selectExpr("node AS via", "struct(*) AS far")
+    longer = walks
+    for _ in range(_LEGS - 1):
+        # A finished walk looks itself up and ignores the answer; null keys would all go to one task.
+        asking = longer.selectExpr("*", "coalesce(next, node) AS via")
+        joined = asking.join(ahead, "via", "left").selectExpr(*walks.columns, "if(next IS NULL, NULL, far) AS far")
+        longer = joined.selectExpr(
+            "node",
+            "coalesce(far.last, last) AS last",
+            "steps + coalesce(1 + far.steps, 0) AS steps",
+            "least(least, far.least) AS least",
+            "if(far.least < least, steps + 1 + far.least_steps, least_steps) AS least_steps",
+            "far.next",
+            "if(next IS NULL, dangling, coalesce(far.dangling, true)) AS dangling",
+            # Two stretches with the same least node have visited it twice.
+            "(looped OR far.looped OR far.least = least) IS TRUE AS looped",
+        )
+    return longer
+
+
+def _handed_up(counts: DataFrame, jumps: DataFrame, reach: int) -> DataFrame:
+    """Let every node, which knows its descendants up to ``reach`` steps away, tell the ancestors that do not.
+
+    Those are the nodes one, two and more ``jumps`` of that length above it. It keeps its own counts too.
+    """
+    ancestors = jumps.toDF("node", "up_1")
+    for leg in range(2, _LEGS):
+        further = jumps.toDF("via", f"up_{leg}")
+        ancestors = ancestors.join(further, F.expr(f"via = up_{leg - 1}"), "left").drop("via")
+    receivers = ", ".join(f"up_{leg}, {leg * reach}L" for leg in range(1, _LEGS))
+    return (
+        counts.join(ancestors, "node", "left")
+        .selectExpr(f"stack({_LEGS}, node, 0L, {receivers}) AS (receiver, hops)", "tag", "descendants", "max_hops")
+        .where("receiver IS NOT NULL")
+        .selectExpr("receiver AS node", "tag", "descendants", "max_hops + hops AS max_hops")
     )
-    return extended.unionByName(walks.where("next IS NULL"))
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("node", "tag").agg(F.expr("sum(descendants) AS descendants"), F.expr("max(max_hops) AS max_hops"))
+    return counts.groupBy("node", "tag").agg(
+        F.expr("sum(descendants) AS descendants"), F.expr("max(max_hops) AS max_hops")
+    )
 
 
 def _around_cycles(cycles: DataFrame, in_trees: DataFrame, marks: DataFrame) -> DataFrame:
@@ -156,12 +175,13 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     groups = nodes.selectExpr("*", "node AS leader")
     while True:
+        progress = Observation()
         open_edges = edges.where("one != other").selectExpr("greatest(one, other) AS one", "least(one, other) AS other")
-        edges = materialize(open_edges.distinct(), "edges")
-        if edges.isEmpty():
+        edges = materialize(open_edges.distinct().observe(progress, F.expr("count(*) AS edges")), "edges")
+        if not progress.get["edges"]:
             return groups
         ends = edges.selectExpr("stack(2, one, other, other, NULL) AS (node, parent)")
-        roots = Walks(ends.groupBy("node").agg(F.min("parent").alias("parent"))).ends()
+        roots = Walks(materialize(ends.groupBy("node").agg(F.min("parent").alias("parent")), "links")).ends()
         groups = _replace_with_root(groups, "leader", roots)
         edges = _replace_with_root(_replace_with_root(edges, "one", roots), "other", roots)
 
