@@ -6,6 +6,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.support import NOON, bag, booking, change, changes, files_under, frame, stored, transactions
 from twinsite.errors import ValidationFailed, WriteRefused
@@ -51,7 +52,8 @@ def at(seconds):
 
 def events(spark, *rows):
     """Ledger events of the task validate, from (event id, job, state, seconds after noon)."""
-    return frame(spark, RUN_LEDGER, [(n, job, DAY, "validate", 1, state, at(s), None, None) for n, job, state, s in rows])
+    full = [(number, job, DAY, "validate", 1, state, at(seconds), None, None) for number, job, state, seconds in rows]
+    return frame(spark, RUN_LEDGER, full)
 
 
 def test_a_batch_that_is_run_again_is_copied_once(spark, inbox, root):
@@ -69,6 +71,23 @@ def test_a_stream_cannot_write_into_its_own_inbox(spark, inbox):
         ContinuousSync(spark, inbox, f"{inbox}/copy")
 
 
+@pytest.mark.parametrize("build", [IngestTotals, ChangeLog])
+def test_a_job_leaves_the_session_as_it_found_it(spark, inbox, root, build):
+    before = spark.conf.getAll
+    with pytest.raises(KeyboardInterrupt), build(spark, inbox, root).running(processingTime="1 second"):
+        assert spark.streams.active and spark.conf.getAll == before
+        raise KeyboardInterrupt
+    assert not spark.streams.active
+
+
+def test_a_job_that_keeps_running_ends_with_the_error_of_a_failed_stream(spark, inbox, root):
+    # Deliberately corrupt content, made up for the test.
+    Path(inbox, "corrupt.parquet").write_text("not Parquet")
+    with pytest.raises(StreamingQueryException):
+        run_job(ContinuousSync(spark, inbox, root))
+    assert not spark.streams.active
+
+
 def test_totals_survive_a_replay_and_times_decades_apart(spark, inbox, root):
     def timed(text):
         return *booking(1, 1.0)[:4], text
@@ -110,7 +129,8 @@ def test_a_late_event_revises_the_gates_decision(spark, inbox, other_inbox, root
     job = UpstreamGate(spark, inbox, other_inbox, root, frame(spark, "job_id bigint, upstream_job_id bigint", [(2, 1)]))
     request = frame(spark, SYNC_REQUESTS, [(7, 2, DAY, NOON, "manual")])
     assert deliver(job, request, inbox) == bag([(7, "timeout", None, at(600))])
-    assert deliver(job, events(spark, (1, 1, "success", -60), (3, 1, "failed", 600)), other_inbox) == bag([(7, "proceed", 1, NOON)])
+    around_the_request = events(spark, (1, 1, "success", -60), (3, 1, "failed", 600))
+    assert deliver(job, around_the_request, other_inbox) == bag([(7, "proceed", 1, NOON)])
     assert deliver(job, events(spark, (2, 1, None, -30)), other_inbox) == bag([(7, "fail", 3, at(600))])
 
 
@@ -118,14 +138,16 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_end(spark, inbo
     job, attempt = StalledTasks(spark, inbox, root), (1, DAY, "validate", 1, NOON)
     assert not deliver(job, events(spark, (1, 1, "running", 0), (2, 1, "failed", -5), (3, 2, None, 3600)), inbox)
     assert deliver(job, events(spark, (4, 2, None, 3601)), inbox) == bag([(*attempt, None)])
-    assert deliver(job, events(spark, (5, 1, "success", 4000), (6, 1, "failed", 5000)), inbox) == bag([(*attempt, at(4000))])
+    too_late = events(spark, (5, 1, "success", 4000), (6, 1, "failed", 5000))
+    assert deliver(job, too_late, inbox) == bag([(*attempt, at(4000))])
     assert not deliver(job, events(spark, (7, 1, "skipped", 3600)), inbox)
 
 
 def test_a_table_ignores_replays_and_drops_what_folds_have_replaced(spark, root):
     table, expected = StreamTable(spark, root, ["key"], fold_every=2), {}
     for batch_id in range(6):
-        batch = frame(spark, "key int, value int, removed boolean", [(batch_id, 1, False), (batch_id - 2, 1, True), (9, batch_id, False)])
+        rows = [(batch_id, 1, False), (batch_id - 2, 1, True), (9, batch_id, False)]
+        batch = frame(spark, "key int, value int, removed boolean", rows)
         table.apply(batch, batch_id)
         table.apply(batch.selectExpr("key", "-1 AS value", "removed"), batch_id)
         expected = {key: 1 for key in (batch_id - 1, batch_id) if key >= 0} | {9: batch_id}

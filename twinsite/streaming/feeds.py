@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from twinsite.jobs.guard import check_apart
 from twinsite.operators.skew import shuffle_partitions
 
+# How often a job that keeps running looks into its inboxes.
+POLL_INTERVAL = "30 seconds"
+
 _BATCH_BYTES_PER_PARTITION = 128 * 1024 * 1024
 
-# State is kept per id and never expires, so it belongs on disk rather than on the heap. These apply
-# to a query unless the session has made its own choice.
-_STATE_DEFAULTS = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,15 +27,61 @@ _STATE_DEFAULTS = {
 }
 
 
-class StreamingJob(Protocol):
-    """What every job of this package offers."""
+class StreamingJob(ABC):
+    """A job that keeps its output and its progress under ``root``, which must lie apart from its ``inputs``."""
+
+    def __init__(self, spark: SparkSession, root: str, *inputs: str) -> None:
+        check_apart(spark, root, *inputs)
+        self.spark = spark
 
-    def start(self) -> list[StreamingQuery]:
-        """Start the job, or resume it from its stored progress."""
+    @abstractmethod
+    def writers(self) -> list[DataStreamWriter]:
+        """The job's streams, each ready to be started."""
 
+    @abstractmethod
     def result(self) -> DataFrame:
         """Read what the job has stored so far."""
 
+    def state_settings(self) -> dict[str, str]:
+        """Spark settings for the job's state.
+
+        State that is kept per id and never expires belongs on disk rather than on the heap, so that is
+        the default unless the session has made its own choice.
+        """
+        return {name: value for name, value in _STATE_ON_DISK.items() if self.spark.conf.get(name, None) is None}
+
+    @contextmanager
+    def running(self, **trigger: Any) -> Iterator[list[StreamingQuery]]:
+        """Start the job with a trigger, or resume it from its stored progress, and stop it on leaving."""
+        with ExitStack() as stops:
+            queries = []
+            with _session_settings(self.spark, self.state_settings()):
+                for writer in self.writers():
+                    queries.append(writer.trigger(**trigger).start())
+                    stops.callback(queries[-1].stop)
+            yield queries
+
+    def catch_up(self) -> None:
+        """Process every file that lies in the inboxes now, and stop."""
+        with self.running(availableNow=True) as queries:
+            for query in queries:
+                query.awaitTermination()
+
+    def keep_up(self) -> None:
+        """Process files as they arrive, until one of the job's streams fails or is stopped."""
+        with self.running(processingTime=POLL_INTERVAL) as queries:
+            while not any(query.awaitTermination(1) for query in queries):
+                pass
+
+
+def run_job(job: StreamingJob, once: bool = False) -> DataFrame:
+    """Run a job until it is stopped or, with ``once``, until it has caught up; return its result."""
+    if once:
+        job.catch_up()
+    else:
+        job.keep_up()
+    return job.result()
+
 
 def file_stream(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     """Read each Parquet file that appears in or below ``inbox`` once, with a declared schema.
@@ -44,42 +94,27 @@ def file_stream(spark: SparkSession, inbox: str, schema: str) -> DataFrame:
     return reader.option("maxFileAge", "36500d").parquet(inbox)
 
 
-def append_to_dataset(stream: DataFrame, path: str, checkpoint: str) -> StreamingQuery:
+def append_to_dataset(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
     """Append a stream to a Parquet dataset. The sink's commit log makes each batch count exactly once."""
-    return stream.writeStream.start(path, format="parquet", checkpointLocation=checkpoint)
+    return stream.writeStream.format("parquet").options(path=path, checkpointLocation=checkpoint)
 
 
-def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand the new or changed rows of each batch to ``handle``, which may see a batch again after a crash."""
-    settings = stream.sparkSession.conf
-    defaults = {name: value for name, value in _STATE_DEFAULTS.items() if settings.get(name, None) is None}
-    for name, value in defaults.items():
-        settings.set(name, value)
-    try:
-        return stream.writeStream.foreachBatch(handle).start(outputMode="update", checkpointLocation=checkpoint)
-    finally:
-        for name in defaults:
-            settings.unset(name)
-
-
-def drain(queries: list[StreamingQuery]) -> None:
-    """Wait until the queries have processed every file that was in their inboxes before the call."""
-    for query in queries:
-        # The first wait can be ended by a look at the inbox that began before the files were there.
-        query.processAllAvailable()
-        query.processAllAvailable()
+    return stream.writeStream.foreachBatch(handle).outputMode("update").option("checkpointLocation", checkpoint)
 
 
-def run_job(job: StreamingJob, once: bool = False) -> DataFrame:
-    """Run a job until one of its queries ends or, with ``once``, until it has caught up; return its result."""
-    queries = job.start()
+@contextmanager
+def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a moment. A stream that starts meanwhile keeps its own copy of them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
-        if once:
-            drain(queries)
-        else:
-            while not any(query.awaitTermination(1) for query in queries):
-                pass
+        yield
     finally:
-        for query in queries:
-            query.stop()
-    return job.result()
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

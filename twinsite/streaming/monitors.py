@@ -2,44 +2,60 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from twinsite.functions.times import seconds_between
 from twinsite.functions.transactions import booked_at, booking_hour, cents, type_group
-from twinsite.jobs.guard import check_apart
 from twinsite.operators.changes import REMOVED
 from twinsite.operators.compare import both_sides, side_counts
+from twinsite.operators.skew import shuffle_partitions
 from twinsite.sources.tables import CHANGES, TRANSACTIONS
-from twinsite.streaming.feeds import append_to_dataset, file_stream
+from twinsite.streaming.feeds import StreamingJob, append_to_dataset, file_stream
 from twinsite.streaming.tables import StreamTable
 
+_READERS_PER_STATE_STORE = 4
+
+
+class _PeriodTotals(StreamingJob):
+    """A job whose state is a few totals for each stretch of time, however many rows arrive.
+
+    Such state fits the heap, and rows reach it already summed. Every state store writes its own files in
+    every batch, so several reading tasks share one.
+    """
+
+    def state_settings(self) -> dict[str, str]:
+        stores = math.ceil(shuffle_partitions(self.spark) / _READERS_PER_STATE_STORE)
+        return {"spark.sql.shuffle.partitions": str(stores)}
+
 
-class IngestTotals:
+class IngestTotals(_PeriodTotals):
     """Hourly rows and cents of arriving transactions by type. Rows with an unreadable time go to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, inbox: str, root: str) -> None:
-        check_apart(spark, root, inbox)
+        super().__init__(spark, root, inbox)
         self.quarantine = f"{root}/quarantine"
         self._transactions = file_stream(spark, inbox, TRANSACTIONS)
         self._table = StreamTable(spark, f"{root}/totals", ["booking_hour", "type_group"])
 
-    def start(self) -> list[StreamingQuery]:
+    def writers(self) -> list[DataStreamWriter]:
         usable = booked_at().isNotNull()
         totals = (
             self._transactions.where(usable)
             .groupBy(booking_hour().alias("booking_hour"), type_group().alias("type_group"))
             .agg(F.count("*").alias("row_count"), F.sum(cents()).alias("total_cents"))
         )
-        quarantining = append_to_dataset(self._transactions.where(~usable), self.quarantine, f"{self.quarantine}-progress")
-        return [self._table.follow(totals), quarantining]
+        rejects = self._transactions.where(~usable)
+        return [self._table.follow(totals), append_to_dataset(rejects, self.quarantine, f"{self.quarantine}-progress")]
 
     def result(self) -> DataFrame:
         return self._table.read()
 
 
-class ReplicationLag:
+class ReplicationLag(_PeriodTotals):
     """The delay from commit at the primary site to receipt at the secondary, over sliding windows of commit time."""
 
     def __init__(
@@ -51,12 +67,12 @@ class ReplicationLag:
         slide: str = "5 minutes",
         slow_seconds: int = 600,
     ) -> None:
-        check_apart(spark, root, inbox)
+        super().__init__(spark, root, inbox)
         self._feed = file_stream(spark, inbox, CHANGES)
         self._table = StreamTable(spark, root, ["window_start"])
         self._window, self._slide, self._slow_seconds = window, slide, slow_seconds
 
-    def start(self) -> list[StreamingQuery]:
+    def writers(self) -> list[DataStreamWriter]:
         # Clocks differ a little, so a receipt can precede its commit. Decimal sums are exact in any order.
         lag = F.greatest(seconds_between("committed_at", "received_at"), F.lit(0))
         windows = self._feed.groupBy(F.window("committed_at", self._window, self._slide)).agg(
@@ -71,7 +87,7 @@ class ReplicationLag:
         return self._table.read()
 
 
-class UnmatchedIds:
+class UnmatchedIds(StreamingJob):
     """The transaction ids that have shown up at only one site so far.
 
     Two counts per id take the place of a stream-to-stream join, which would keep every row as state and
@@ -79,11 +95,11 @@ class UnmatchedIds:
     """
 
     def __init__(self, spark: SparkSession, primary_inbox: str, replica_inbox: str, root: str) -> None:
-        check_apart(spark, root, primary_inbox, replica_inbox)
+        super().__init__(spark, root, primary_inbox, replica_inbox)
         self._sites = [file_stream(spark, inbox, TRANSACTIONS) for inbox in (primary_inbox, replica_inbox)]
         self._table = StreamTable(spark, root, ["transaction_id"])
 
-    def start(self) -> list[StreamingQuery]:
+    def writers(self) -> list[DataStreamWriter]:
         counts = both_sides(*self._sites).groupBy("transaction_id").agg(*side_counts())
         updates = counts.selectExpr(
             "transaction_id",

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from twinsite.concurrency import concurrently
+from twinsite.errors import InvalidSetting
 from twinsite.functions.values import content_hash
 from twinsite.storage import StoragePath
-from twinsite.streaming.feeds import StreamingJob, drain
+from twinsite.streaming.feeds import StreamingJob
 from twinsite.workspace import scratch_folder
 
 
@@ -18,28 +21,41 @@ def replay(job: StreamingJob, tables: Mapping[str, DataFrame], batches: int = 3)
     """Deliver each table, unchanged, to the inbox that it is listed under, in several batches.
 
     Rows are dealt to the batches by their hash, so they arrive in no order at all: the hardest case for
-    a stream. The job is stopped before the last batch and has to resume from its stored progress.
+    a stream. The job is stopped after the first batch and has to resume from its stored progress.
     """
-    parcels = [_pack(rows, inbox, batches) for inbox, rows in tables.items()]
-    for stint in (range(batches - 1), [batches - 1]):
-        queries: list[StreamingQuery] = []
-        try:
-            for batch in stint:
-                for waiting, inbox in parcels:
-                    (waiting / f"batch={batch}").move_to(inbox / f"delivery-{batch}")
-                queries = queries or job.start()
-                drain(queries)
-        finally:
-            for query in queries:
-                query.stop()
-
-
-def _pack(rows: DataFrame, inbox: str, batches: int) -> tuple[StoragePath, StoragePath]:
+    if batches < 2:
+        raise InvalidSetting(f"a restart needs at least two batches, not {batches}")
+    parcels = concurrently(job.spark, (partial(_pack, rows, batches) for rows in tables.values()))
+
+    def deliver(batch: int) -> None:
+        for waiting, inbox in zip(parcels, tables):
+            (waiting / f"batch={batch}").move_to(StoragePath(job.spark, inbox) / f"delivery-{batch}")
+
+    deliver(0)
+    job.catch_up()
+    deliver(1)
+    with job.running(processingTime="0 seconds") as queries:
+        _drain(queries)
+        for batch in range(2, batches):
+            deliver(batch)
+            _drain(queries)
+
+
+def _drain(queries: list[StreamingQuery]) -> None:
+    """Wait until the queries have processed every file that was in their inboxes before the call."""
+    for query in queries:
+        # The first wait can be ended by a look at the inbox that began before the files were there.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+
+def _pack(rows: DataFrame, batches: int) -> StoragePath:
     """Write all batches to scratch space in one pass, so that delivering one is a single rename."""
     spark = rows.sparkSession
     waiting = StoragePath(spark, scratch_folder(spark, "undelivered")) / "batches"
-    rows.withColumn("batch", F.pmod(content_hash(rows.schema), batches)).write.parquet(str(waiting), partitionBy="batch")
+    dealt = rows.withColumn("batch", F.pmod(content_hash(rows.schema), batches))
+    dealt.write.parquet(str(waiting), partitionBy="batch")
     for batch in range(batches):
         if not (parcel := waiting / f"batch={batch}").exists():
             rows.limit(0).write.parquet(str(parcel))
-    return waiting, StoragePath(spark, inbox)
+    return waiting

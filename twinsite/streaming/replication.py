@@ -3,38 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from twinsite.jobs.guard import check_apart
 from twinsite.operators.changes import net_changes
 from twinsite.operators.fingerprints import fingerprint
 from twinsite.operators.timelines import earliest_per_key
 from twinsite.sources.datasets import read_dataset, verify_dataset
 from twinsite.sources.tables import CHANGES, TRANSACTIONS
-from twinsite.streaming.feeds import append_to_dataset, file_stream
+from twinsite.streaming.feeds import StreamingJob, append_to_dataset, file_stream
 from twinsite.streaming.tables import FOLD_EVERY, StreamTable
 
 
-class ContinuousSync:
+class ContinuousSync(StreamingJob):
     """Appends every transaction file that arrives to the replica exactly once, also across restarts."""
 
     def __init__(self, spark: SparkSession, inbox: str, root: str) -> None:
-        check_apart(spark, root, inbox)
+        super().__init__(spark, root, inbox)
         self.replica = f"{root}/replica"
-        self._spark, self._inbox, self._checkpoint = spark, inbox, f"{root}/progress"
+        self._transactions = file_stream(spark, inbox, TRANSACTIONS)
+        self._checkpoint = f"{root}/progress"
 
-    def start(self) -> list[StreamingQuery]:
-        return [append_to_dataset(file_stream(self._spark, self._inbox, TRANSACTIONS), self.replica, self._checkpoint)]
+    def writers(self) -> list[DataStreamWriter]:
+        return [append_to_dataset(self._transactions, self.replica, self._checkpoint)]
 
     def result(self) -> DataFrame:
-        return read_dataset(self._spark, self.replica)
+        return read_dataset(self.spark, self.replica)
 
     def validate(self, source: DataFrame) -> None:
         """Once the stream is drained: fail unless the replica has exactly the source's schema and rows."""
-        verify_dataset(self._spark, self.replica, source.schema, fingerprint(source))
+        verify_dataset(self.spark, self.replica, source.schema, fingerprint(source))
 
 
-class ChangeMerge:
+class ChangeMerge(StreamingJob):
     """Applies the change feed to a replica, so that late and repeated changes never undo newer ones.
 
     The stream's state remembers each id's latest change, deletes included. A batch therefore passes on
@@ -42,29 +42,29 @@ class ChangeMerge:
     """
 
     def __init__(self, spark: SparkSession, inbox: str, root: str, replica: str, fold_every: int = FOLD_EVERY) -> None:
-        check_apart(spark, root, inbox, replica)
+        super().__init__(spark, root, inbox, replica)
         self._feed = file_stream(spark, inbox, CHANGES)
         self._table = StreamTable(spark, root, ["transaction_id"], replica, fold_every)
 
-    def start(self) -> list[StreamingQuery]:
+    def writers(self) -> list[DataStreamWriter]:
         return [self._table.follow(net_changes(self._feed, "change_id"))]
 
     def result(self) -> DataFrame:
         return self._table.read()
 
 
-class ChangeLog:
+class ChangeLog(StreamingJob):
     """Turns a feed that delivers at least once into a log with each change once: its first delivery.
 
     ``dropDuplicates`` would keep whichever delivery is read first, which depends on the order of files.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, root: str) -> None:
-        check_apart(spark, root, inbox)
+        super().__init__(spark, root, inbox)
         self._feed = file_stream(spark, inbox, CHANGES)
         self._table = StreamTable(spark, root, ["change_id"])
 
-    def start(self) -> list[StreamingQuery]:
+    def writers(self) -> list[DataStreamWriter]:
         return [self._table.follow(earliest_per_key(self._feed, ["change_id"], ["received_at"]))]
 
     def result(self) -> DataFrame:

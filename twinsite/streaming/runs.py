@@ -4,21 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from twinsite.functions.states import FINAL_STATES
 from twinsite.functions.times import plus_seconds
-from twinsite.jobs.guard import check_apart
 from twinsite.operators.changes import REMOVED
 from twinsite.operators.skew import salted_join
 from twinsite.plans.runs.gates import UPSTREAM_RUN, decide_on_arrival, upstream_events, with_upstream
 from twinsite.plans.runs.ledger import TASK_ATTEMPT
 from twinsite.sources.tables import RUN_LEDGER, SYNC_REQUESTS
-from twinsite.streaming.feeds import file_stream, for_each_batch
+from twinsite.streaming.feeds import StreamingJob, file_stream, for_each_batch
 from twinsite.streaming.tables import StreamTable
 
 
-class UpstreamGate:
+class UpstreamGate(StreamingJob):
     """Keeps one decision per sync request, made as soon as its upstream job's state arrives.
 
     A request reads ``timeout`` until a deciding event comes. Streaming state would gather all requests
@@ -27,14 +26,14 @@ class UpstreamGate:
     """
 
     def __init__(self, spark: SparkSession, requests_inbox: str, ledger_inbox: str, root: str, jobs: DataFrame) -> None:
-        check_apart(spark, root, requests_inbox, ledger_inbox)
+        super().__init__(spark, root, requests_inbox, ledger_inbox)
         self._requests = file_stream(spark, requests_inbox, SYNC_REQUESTS)
         self._ledger = file_stream(spark, ledger_inbox, RUN_LEDGER)
         self._jobs = jobs
         self._history = f"{root}/history"
         self._table = StreamTable(spark, root, ["request_id"])
 
-    def start(self) -> list[StreamingQuery]:
+    def writers(self) -> list[DataStreamWriter]:
         requests = with_upstream(self._requests, self._jobs).select("request_id", *UPSTREAM_RUN, "requested_at")
         arrivals = requests.unionByName(upstream_events(self._ledger), allowMissingColumns=True)
         return [for_each_batch(arrivals, self._table.checkpoint, self._decide)]
@@ -50,7 +49,8 @@ class UpstreamGate:
         reader = arrivals.sparkSession.read.schema(arrivals.schema).option("recursiveFileLookup", True)
         batch = reader.parquet(path)
         # The range of dates reaches the scan, which then skips the files of earlier days.
-        recent = reader.parquet(self._history).where(F.col("logical_date").between(dates.get["first"], dates.get["last"]))
+        in_range = F.col("logical_date").between(dates.get["first"], dates.get["last"])
+        recent = reader.parquet(self._history).where(in_range)
         related = salted_join(recent, batch.select(*UPSTREAM_RUN).distinct(), UPSTREAM_RUN, "left_semi").persist()
         try:
             requests = related.where("request_id IS NOT NULL").unionByName(batch.where("upstream_job_id IS NULL"))
@@ -60,7 +60,7 @@ class UpstreamGate:
             related.unpersist()
 
 
-class StalledTasks:
+class StalledTasks(StreamingJob):
     """Keeps an alert for every attempt at a task that started and did not end within ``limit_seconds``.
 
     The clock is the newest event time seen. The table stores it with the attempts that ended late or
@@ -72,14 +72,14 @@ class StalledTasks:
     """
 
     def __init__(self, spark: SparkSession, inbox: str, root: str, limit_seconds: int = 3600) -> None:
-        check_apart(spark, root, inbox)
-        self._spark, self._inbox = spark, inbox
+        super().__init__(spark, root, inbox)
+        self._inbox = inbox
         self._table = StreamTable(spark, root, TASK_ATTEMPT)
         self._deadline = plus_seconds("started_at", limit_seconds)
 
-    def start(self) -> list[StreamingQuery]:
+    def writers(self) -> list[DataStreamWriter]:
         attempts = (
-            file_stream(self._spark, self._inbox, RUN_LEDGER)
+            file_stream(self.spark, self._inbox, RUN_LEDGER)
             .groupBy(*TASK_ATTEMPT)
             .agg(
                 F.expr("min(if(state = 'running', ts, NULL)) AS started_at"),
@@ -91,8 +91,7 @@ class StalledTasks:
         return [for_each_batch(attempts, self._table.checkpoint, self._assess)]
 
     def result(self) -> DataFrame:
-        clock = self._clock()
-        return self._table.read().where(self._deadline < clock)
+        return self._table.read().where(self._deadline < self._clock())
 
     def _clock(self) -> Column:
         return F.lit(self._table.note().get("clock")).cast("timestamp_ntz")

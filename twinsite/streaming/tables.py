@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from twinsite.errors import UnreadableDataset
@@ -29,7 +29,12 @@ class StreamTable:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], initial: str | None = None, fold_every: int = FOLD_EVERY
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        initial: str | None = None,
+        fold_every: int = FOLD_EVERY,
     ) -> None:
         # The progress of the stream lies with its table, so that neither can be reset without the other.
         self.checkpoint = f"{root}/progress"
@@ -41,8 +46,8 @@ class StreamTable:
         self._folders = OwnFolders(StoragePath(spark, root) / "data")
         self._superseded: list[str] = []
 
-    def follow(self, updates: DataFrame) -> StreamingQuery:
-        """Start applying a stream that yields the current row of each key that a batch changes."""
+    def follow(self, updates: DataFrame) -> DataStreamWriter:
+        """A writer that applies a stream which yields the current row of each key that a batch changes."""
         return for_each_batch(updates, self.checkpoint, self.apply)
 
     def apply(self, changes: DataFrame, batch_id: int, **note: Any) -> None:
