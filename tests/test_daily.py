@@ -30,7 +30,8 @@ def test_the_gate_opens_only_for_the_same_dates_success(spark, chain):
     replica = files_under(chain.replica)
     assert chain.sync(TUESDAY) == DayReport(TUESDAY, None, "wait", "none")
     assert chain.run(TUESDAY, None) == DayReport(TUESDAY, "skipped", "fail", "none")
-    assert chain.run(TUESDAY, transactions(spark, NEW), lambda rows: False) == DayReport(TUESDAY, "failed", "fail", "none")
+    rejected = chain.run(TUESDAY, transactions(spark, NEW), accept=lambda rows: False)
+    assert rejected == DayReport(TUESDAY, "failed", "fail", "none")
     assert files_under(chain.replica) == replica
     assert chain.run(TUESDAY, transactions(spark, NEW[1:])) == DayReport(TUESDAY, "success", "proceed", "overwrite")
     assert bag(chain.read_replica()) == bag(NEW[1:])
@@ -90,11 +91,12 @@ def test_a_copy_that_fails_its_validation_is_made_again(spark, chain, monkeypatc
     assert bag(chain.read_replica()) == bag(NEW)
 
 
-def test_an_old_date_cannot_copy_what_a_later_failed_ingest_wrote(spark, chain):
-    chain.ingest(MONDAY, transactions(spark, OLD))
-    chain.ingest(TUESDAY, transactions(spark, NEW), lambda rows: False)
+@pytest.mark.parametrize(("own", "other"), [(MONDAY, TUESDAY), (TUESDAY, MONDAY)], ids=["next day", "backfill"])
+def test_a_date_cannot_copy_what_another_dates_failed_ingest_wrote(spark, chain, own, other):
+    chain.ingest(own, transactions(spark, OLD))
+    chain.ingest(other, transactions(spark, NEW), lambda rows: False)
     with pytest.raises(WriteRefused, match="superseded"):
-        chain.sync(MONDAY)
+        chain.sync(own)
     assert not Path(chain.replica).exists()
 
 

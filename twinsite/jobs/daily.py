@@ -20,7 +20,7 @@ from twinsite.functions.states import GATE_DECISIONS
 from twinsite.jobs.guard import check_apart, check_write
 from twinsite.operators.fingerprints import Fingerprint
 from twinsite.sources.datasets import is_finished, read_dataset, verify_dataset, write_dataset
-from twinsite.sources.journal import RunJournal, journaled_dates
+from twinsite.sources.journal import RunJournal
 
 _log = logging.getLogger(__name__)
 
@@ -67,8 +67,8 @@ class DailyChain:
             if run.state("validate") is None:
                 run.record("validate", "skipped")
             return run.state("validate")
-        _run_task(run, "preflight", lambda: self._check_ingest(rows))
-        _run_task(run, "write", lambda: _write_details(rows, write_dataset(rows, self.primary)))
+        _run_preflight(run, lambda: self._check_ingest(rows))
+        _run_task(run, "write", lambda: self._write_primary(run, rows))
         try:
             self._validate(run, self.primary, run.latest("write"), accept)
         except ValidationFailed as failure:
@@ -88,10 +88,7 @@ class DailyChain:
             return DayReport(logical_date, ingest_state, decision, "none")
 
         _run_task(run, "wait_upstream", dict)
-        if run.state("write") != "success" and run.state("preflight") == "success":
-            # What was safe before the stop need not be safe now.
-            run.record("preflight", None)
-        _run_task(run, "preflight", lambda: self._check_sync(logical_date))
+        _run_preflight(run, lambda: self._check_sync(ingest, logical_date))
         _run_task(run, "write", lambda: {"record_count": self.copy().row_count})
         self._validate(run, self.replica, ingest.latest("write"))
         return DayReport(logical_date, ingest_state, decision, run.latest("preflight")["action"])
@@ -114,10 +111,14 @@ class DailyChain:
         check_apart(self.spark, self.primary, *one_file_per_folder.values())
         return {"action": str(check_write(self.spark, self.primary))}
 
-    def _check_sync(self, logical_date: date) -> dict[str, Any]:
-        for other in journaled_dates(self.spark, self.journal, self.ingest_job_id):
-            if other > logical_date and self._open(self.ingest_job_id, other).latest("write"):
-                raise WriteRefused("superseded", f"the ingest of {other} has since replaced {self.primary}")
+    def _write_primary(self, run: RunJournal, rows: DataFrame) -> dict[str, Any]:
+        run.claim_target()
+        count, fingerprint = write_dataset(rows, self.primary)
+        return {"record_count": count, "fingerprint": fingerprint, "schema": rows.schema.jsonValue()}
+
+    def _check_sync(self, ingest: RunJournal, logical_date: date) -> dict[str, Any]:
+        if (holder := ingest.target_holder()) != logical_date:
+            raise WriteRefused("superseded", f"the ingest of {holder} has since replaced {self.primary}")
         return {"action": str(check_write(self.spark, self.replica, self.primary))}
 
     def _validate(
@@ -139,8 +140,11 @@ class DailyChain:
             raise
 
 
-def _write_details(rows: DataFrame, written: Fingerprint) -> dict[str, Any]:
-    return {"record_count": written.row_count, "fingerprint": written.fingerprint, "schema": rows.schema.jsonValue()}
+def _run_preflight(run: RunJournal, check: Callable[[], dict[str, Any]]) -> None:
+    """Check before every attempt at the write, since what was safe before a stop need not be safe now."""
+    if run.state("write") != "success" and run.state("preflight") == "success":
+        run.record("preflight", None)
+    _run_task(run, "preflight", check)
 
 
 def _run_task(run: RunJournal, task: str, work: Callable[[], dict[str, Any]]) -> None:

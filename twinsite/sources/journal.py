@@ -16,7 +16,10 @@ class RunJournal:
     """The events of one job on one logical date. Opening it begins the run's next attempt."""
 
     def __init__(self, spark: SparkSession, folder: str, job_id: int, logical_date: date) -> None:
-        self._log = RecordLog(StoragePath(spark, folder) / f"job-{job_id}" / logical_date.isoformat())
+        job = StoragePath(spark, folder) / f"job-{job_id}"
+        self._log = RecordLog(job / logical_date.isoformat())
+        # The underscore keeps these records, which are not events, out of the ledger.
+        self._claims = RecordLog(job / "_claims")
         self._events = self._log.records()
         attempt = 1 + max((event["attempt"] for event in self._events), default=0)
         self._run = {"job_id": job_id, "logical_date": logical_date.isoformat(), "attempt": attempt}
@@ -35,11 +38,15 @@ class RunJournal:
         self._log.append(event)
         self._events.append(event)
 
+    def claim_target(self) -> None:
+        """Note, before this run starts to write, that the job's target no longer holds any other date's rows."""
+        self._claims.last()
+        self._claims.append(self._run)
 
-def journaled_dates(spark: SparkSession, folder: str, job_id: int) -> list[date]:
-    """The logical dates for which a job has recorded anything, in order."""
-    runs = (StoragePath(spark, folder) / f"job-{job_id}").entries()
-    return sorted(date.fromisoformat(run.name) for run in runs if run.is_folder)
+    def target_holder(self) -> date | None:
+        """The logical date of the run that last began to write the job's target, if any did."""
+        claim = self._claims.last()
+        return date.fromisoformat(claim["logical_date"]) if claim else None
 
 
 def read_journal(spark: SparkSession, folder: str) -> DataFrame:
