@@ -17,8 +17,10 @@ import pyarrow.parquet as pq
 
 Row = dict[str, Any]
 
-ODD_IDS = ["", "txn0001", "TXN0001 ", "TXN0001\n", "TXN001", "TXN00000063", "TXN０００１", "TXN" + "9" * 18, "TXN" + "9" * 19]
-ACCOUNTS = ["ACCT00042"] * 8 + ["ACCT00001", "ACCT00002", "ACCT123456", "acct00001", "ACCT0001", "ACCT00001\n", "", "😀", None]
+ODD_IDS = ["", "txn0001", "TXN0001 ", "TXN0001\n", "TXN001", "TXN00000063", "TXN０００１"]
+ODD_IDS += ["TXN" + "9" * 18, "TXN" + "9" * 19]
+ACCOUNTS = ["ACCT00042"] * 8 + ["ACCT00001", "ACCT00002", "ACCT123456"]
+ACCOUNTS += ["acct00001", "ACCT0001", "ACCT00001\n", "", "😀", None]
 TYPES = ["DEPOSIT", "WITHDRAWAL", "TRANSFER", "PAYMENT"] * 3 + ["payment", " DEPOSIT", "", None]
 AMOUNTS = [10_000.0, 500_000.0, 20_000.1, 12_345.67] * 4 + [
     *(9_999.99, 500_000.01, 10_000.125, -10_000.125, 20_000.003, 0.0, 1e12, -1e12, 1.1e12, 1e300),
@@ -26,7 +28,8 @@ AMOUNTS = [10_000.0, 500_000.0, 20_000.1, 12_345.67] * 4 + [
 ]
 TIMES = ["2025-06-01 00:00:00", "2025-06-13 23:59:59", *(f"2025-06-05 10:{minute:02d}:00" for minute in range(20))] + [
     # 02:30 on this day does not exist in New York.
-    *("2025-03-09 02:30:00", "2025-06-14 00:00:00", "1969-12-31 23:59:59", "2024-02-29 01:00:00", "9999-12-31 23:59:59"),
+    "2025-03-09 02:30:00",
+    *("2025-06-14 00:00:00", "1969-12-31 23:59:59", "2024-02-29 01:00:00", "9999-12-31 23:59:59"),
     *("2025-02-29 01:00:00", "2025-06-05 24:00:00", "2025-06-05 23:59:60", "2025-6-5 10:00:00", "2025-06-05T10:00:00"),
     *("2025-06-05 10:00:00\n", " 2025-06-05 10:00:00", "2025-06-05 10:00:00.0", "2025-06-05", "", None),
 ]
@@ -35,7 +38,8 @@ STATES = ["running"] * 5 + ["success"] * 5 + ["failed"] * 2 + ["skipped", "upstr
 MESSAGES = ["Disk 12 full", " disk 7 FULL \nat line 3", "É ٣\tx\r\n", "#", "  ", "\nlate", "Unknown", "", None]
 RESPONSES = ["ok"] * 3 + ["safemode is on", "<b>\nSafemode is on</b>", "", None, None]
 DAYS = [date(2025, 6, 13)] * 4 + [date(2025, 6, 12), date(2025, 6, 6), date(2025, 5, 17), date(2025, 3, 9)]
-OFFSETS = [0, 0.000001, 0.5, 10, 29.999999, 30, 31, 59, 60, 60.5, 90, 300, 600, 600.000001, 660, 661, 3600, 3601, 50_400, 90_000]
+OFFSETS = [0, 0.000001, 0.5, 10, 29.999999, 30, 31, 59, 60, 60.5, 90, 300, 600, 600.000001, 660, 661]
+OFFSETS += [3600, 3601, 50_400, 90_000]
 JOBS = 40
 
 
@@ -107,8 +111,8 @@ class _Tables:
         }
 
     def deliveries(self, change_id: int) -> list[Row]:
-        starts = [datetime(2025, 6, 12, 10), datetime(2025, 6, 13, 11, 50), datetime(2025, 3, 9, 2), datetime(1969, 12, 31, 23, 59)]
-        committed = self.pick(starts) + timedelta(seconds=self.pick(OFFSETS))
+        start = self.pick(["2025-06-12 10:00", "2025-06-13 11:50", "2025-03-09 02:00", "1969-12-31 23:59"])
+        committed = datetime.fromisoformat(start) + timedelta(seconds=self.pick(OFFSETS))
         return [
             {
                 "change_id": change_id,
@@ -122,6 +126,7 @@ class _Tables:
 
     def receipt(self, receipt_id: int) -> Row:
         legs = [{"ledger_code": 1, "amount": float("nan")}, {"ledger_code": None, "amount": 1.0}]
+        payees = [{"name": "x", "town": None}, {"name": None, "town": "x"}, {"name": None, "town": None}, None]
         return {
             "receipt_id": receipt_id,
             "transaction_id": self.pick([self.transaction_id(), self.transaction_id(), "TXN7777", None]),
@@ -131,7 +136,7 @@ class _Tables:
             "fee": self.pick([Decimal("1.50"), Decimal("-0.01"), None]),
             "fx_rate": self.pick([1.5, float("nan"), None]),
             "printed": self.pick([True, False, None]),
-            "payee": self.pick([{"name": "x", "town": None}, {"name": None, "town": "x"}, {"name": None, "town": None}, None]),
+            "payee": self.pick(payees),
             "legs": self.pick([legs, legs[::-1], [None], [{"ledger_code": None, "amount": None}], [], None]),
             "tags": self.pick([[("a", "1"), ("b", None)], [("b", None), ("a", "1")], [("a", "1")], [], None]),
             "seal": self.pick([b"\x00", b"\xff\x00", b"", None]),
@@ -188,8 +193,8 @@ class _Tables:
 
     def entry(self, entry_id: int) -> Row:
         def column() -> Row | None:
-            named = {"name": self.pick(["id", "id", "ID", "é", None]), "data_type": self.pick(["int", "int", "text", None])}
-            return named if self.chance(0.9) else None
+            name, data_type = self.pick(["id", "id", "ID", "é", None]), self.pick(["int", "int", "text", None])
+            return {"name": name, "data_type": data_type} if self.chance(0.9) else None
 
         return {
             "entry_id": entry_id,

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward_tables import write_awkward_tables
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from twinsite.operators import scans, skew
 from twinsite.session import build_session
 
@@ -19,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs never repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, to which no result may be sensitive.
             "spark.sql.session.timeZone": "America/New_York",
@@ -52,6 +54,11 @@ def awkward_tables(tmp_path_factory: pytest.TempPathFactory, small_tables: str)
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), small_tables, seed=1)
 
 
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory: pytest.TempPathFactory, small_tables: str) -> str:
+    return write_empty_tables(tmp_path_factory.mktemp("empty"), small_tables)
+
+
 @pytest.fixture
 def everything_is_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make a handful of rows take the salted and sliced routes that hot keys take at scale."""

@@ -11,23 +11,15 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from twinsite.sources.tables import CHANGES, TRANSACTIONS
+from twinsite.sources.tables import small_table as frame
 
 NAN = float("nan")
 NOON = datetime(2025, 6, 12, 12)
 
 
-def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence[Any]]) -> DataFrame:
-    schema = StructType.fromDDL(columns)
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
 def booking(number: int, amount: float | None = 20_000.0, day: int = 5) -> tuple:
     """A well-formed transaction, made up for the tests."""
     return f"TXN{number:04d}", "ACCT00001", "DEPOSIT", amount, f"2025-06-{day:02d} 09:00:00"
@@ -39,8 +31,8 @@ def transactions(spark: SparkSession, rows: Iterable[Sequence[Any]]) -> DataFram
 
 def change(change_id: int, kind: str, row: tuple, committed: float, received: float | None = None) -> tuple:
     """A delivery of a change, with its times in seconds after ``NOON``."""
-    times = (NOON + timedelta(seconds=offset) for offset in (committed, committed + 1 if received is None else received))
-    return change_id, kind, *row, *times
+    offsets = committed, committed + 1 if received is None else received
+    return change_id, kind, *row, *(NOON + timedelta(seconds=offset) for offset in offsets)
 
 
 def changes(spark: SparkSession, rows: Iterable[Sequence[Any]]) -> DataFrame:

@@ -48,6 +48,29 @@ def test_the_daily_chain_fails_when_its_gate_stays_closed(run):
     assert code == 1 and "skipped" in complaint
 
 
+def test_a_separately_scheduled_sync_asks_to_be_retried_until_the_ingest_is_done(run):
+    options = "--primary ~/primary --replica ~/replica --journal ~/journal --logical-date 2025-06-10"
+    assert run(f"daily-sync {options}")[0] == 75
+    assert json.loads(run(f"daily-ingest {options}")[1])["ingest_state"] == "success"
+    assert json.loads(run(f"daily-sync {options}")[1])["target_action"] == "new"
+
+
+def test_two_sites_find_and_mend_a_difference_by_exchanging_files(run):
+    run("ingest --rows 300 --seed 1 --base-uri ~ --folder / --file-name source")
+    copy = json.loads(run("sync-staged --source ~/source --replica ~/replica")[1])["path"]
+    run("ingest --rows 310 --seed 1 --base-uri ~ --folder / --file-name source")
+    run("day-manifest --dataset ~/source --manifest ~/ours")
+    run(f"day-manifest --dataset {copy} --manifest ~/theirs")
+    code, complaint = run("compare-manifests --source-manifest ~/ours --target-manifest ~/theirs")
+    assert code == 1 and "the sites differ" in complaint
+
+    run("range-manifest --replica ~/replica --manifest ~/ranges")
+    assert json.loads(run("make-patch --source ~/source --manifest ~/ranges --patch ~/patch")[1])["patch_rows"] == 11
+    mended = json.loads(run("apply-patch --replica ~/replica --patch ~/patch")[1])["path"]
+    run(f"day-manifest --dataset {mended} --manifest ~/mended")
+    assert run("compare-manifests --source-manifest ~/ours --target-manifest ~/mended")[0] == 0
+
+
 def test_a_versioned_replica_is_managed_across_runs(run):
     run("ingest --rows 5 --seed 1 --base-uri ~ --folder / --file-name source")
     for line in ["sync-staged --source ~/source --consistent", "compact", "roll-back"]:
@@ -62,7 +85,8 @@ def test_a_stream_can_be_run_until_it_has_caught_up(run):
 
 
 def test_a_query_takes_its_options_and_stores_its_result(spark, run, small_tables, tmp_path):
-    assert run(f"query replica_staleness --data-dir {small_tables} --period 2025-06-01/2025-06-02 --output ~/out")[0] == 0
+    options = f"--data-dir {small_tables} --period 2025-06-01/2025-06-02 --output ~/out"
+    assert run(f"query replica_staleness {options}")[0] == 0
     assert spark.read.parquet(str(tmp_path / "out")).select("report_date").distinct().count() == 2
 
 

@@ -64,4 +64,5 @@ def test_columns_are_matched_by_name(spark):
 )
 def test_another_schema_is_reported_instead_of_compared(spark, copied, differing):
     source = frame(spark, "a int, b int", [(1, 2)])
-    assert tuple(compare_copy(source, source.selectExpr(*copied)).first()) == (False, differing, 1, 1, None, None, False)
+    report = compare_copy(source, source.selectExpr(*copied)).first()
+    assert tuple(report) == (False, differing, 1, 1, None, None, False)

@@ -21,3 +21,12 @@ def test_on_the_sample_tables(spark, small_tables, name):
 @pytest.mark.usefixtures("everything_is_large")
 def test_on_awkward_tables_with_hot_keys(spark, awkward_tables, name):
     assert_matches_sql(QUERIES[name](spark, awkward_tables), DEFINITIONS[name], awkward_tables)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_tables, name):
+    result = QUERIES[name](spark, empty_tables)
+    if name in DEFINITIONS:
+        assert_matches_sql(result, DEFINITIONS[name], empty_tables)
+    else:
+        assert result.isEmpty()

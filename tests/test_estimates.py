@@ -24,8 +24,8 @@ def tables(request) -> str:
 
 @pytest.fixture(scope="module")
 def sides(tables) -> dict[str, Counter]:
-    names = {"source": "primary", "target": "replica"}
-    return {side: bag(pq.read_table(f"{tables}/{name}_transactions.parquet").to_pylist()) for side, name in names.items()}
+    files = {"source": "primary_transactions.parquet", "target": "replica_transactions.parquet"}
+    return {side: bag(pq.read_table(f"{tables}/{file}").to_pylist()) for side, file in files.items()}
 
 
 def day_of(row) -> str:
@@ -53,7 +53,8 @@ def test_fingerprints_match_exactly_on_the_days_that_do(spark, tables, sides):
 
 
 def test_distinct_counts_are_within_five_percent(spark, tables, sides):
-    exact = {(side, day): group for side, rows in sides.items() for day, group in {**grouped(rows, day_of), "all": rows}.items()}
+    exact = {(side, day): group for side, rows in sides.items() for day, group in grouped(rows, day_of).items()}
+    exact |= {(side, "all"): rows for side, rows in sides.items()}
     report = queries.approx_distinct_by_day(spark, tables).collect()
     assert sorted(row[:2] for row in report) == sorted(exact)
     for row in report:
@@ -107,18 +108,20 @@ def test_overlap_is_close_and_exact_at_its_ends(spark, tables, sides):
 
 def test_overlap_holds_once_the_sketches_are_full(spark):
     def sketches(first, last, tasks):
-        rows = spark.range(first, last, numPartitions=tasks).selectExpr("id", "'2025-06-01 00:00:00' AS transaction_timestamp")
-        return estimates.content_sketches(rows)
+        rows = spark.range(first, last, numPartitions=tasks)
+        return estimates.content_sketches(rows.selectExpr("id", "'2025-06-01 00:00:00' AS transaction_timestamp"))
 
     source = sketches(0, 200_000, 1)
     assert len(source.first().sketch) <= 256 * 1024
     assert estimates.overlap_by_day(source, sketches(0, 200_000, 7)).first().similarity == 1
-    assert estimates.overlap_by_day(source, sketches(100_000, 400_000, 3)).first().similarity == pytest.approx(0.25, abs=0.03)
+    shifted = estimates.overlap_by_day(source, sketches(100_000, 400_000, 3))
+    assert shifted.first().similarity == pytest.approx(0.25, abs=0.03)
 
 
 def test_the_audit_samples_whole_ids_fairly(spark, tables, sides):
     source, target = (grouped(rows, lambda row: row[0]) for rows in sides.values())
-    exact = bag((key, source[key].total(), target[key].total(), source[key] == target[key]) for key in {*source, *target})
+    ids = {*source, *target}
+    exact = bag((key, source[key].total(), target[key].total(), source[key] == target[key]) for key in ids)
     sample = bag(queries.sampled_replica_audit(spark, tables))
     assert sample <= exact
     for matches in (True, False):
@@ -127,6 +130,8 @@ def test_the_audit_samples_whole_ids_fairly(spark, tables, sides):
 
 
 def test_the_sample_follows_the_seed_and_not_the_file_split(spark):
+    def sample(side, seed):
+        return bag(records.audit_sample(side, side, "transaction_id", 0.1, seed))
+
     rows = generate_transactions(spark, 500)
-    samples = [bag(records.audit_sample(side, side, "transaction_id", 0.1, seed)) for side, seed in [(rows, 1), (rows.repartition(5), 1), (rows, 2)]]
-    assert samples[0] == samples[1] != samples[2]
+    assert sample(rows, 1) == sample(rows.repartition(5), 1) != sample(rows, 2)

@@ -44,7 +44,8 @@ def ingest_history(spark, *jobs):
             run, began = (job_id, START + timedelta(day), "write", 1), datetime(2025, 5, 1 + day, 10)
             events.append((len(events), *run, "running", began, None, None))
             events.append((len(events), *run, "success", began + timedelta(seconds=seconds), count, None))
-    return frame(spark, RUN_LEDGER, events * 2), frame(spark, "job_id bigint, kind string", [(n, "ingest") for n in range(len(jobs))])
+    ingests = [(job_id, "ingest") for job_id in range(len(jobs))]
+    return frame(spark, RUN_LEDGER, events * 2), frame(spark, "job_id bigint, kind string", ingests)
 
 
 def test_write_durations_beat_the_training_median(spark, medium_tables):
@@ -65,8 +66,14 @@ def test_the_duration_model_finds_each_sites_line_despite_hung_writes(spark):
 
     past = [(site, START, site, rows, seconds(site, rows)) for site in (1, 4) for rows in range(0, 400_000, 2000)]
     model = DurationModel.fit(frame(spark, WRITES, [*past, (1, START, 1, 10, 90_000.0), (1, START, 1, None, 5.0)]))
-    asked = [(1, START, 1, 10**6, None), (4, START, 4, 10**6, None), (8, START, None, 10**6, None), (9, START + timedelta(1), 7, None, None)]
-    slow, fast, between, blind = (row.predicted_seconds for row in sorted(model.predict(frame(spark, WRITES, asked)).collect()))
+    asked = [
+        (1, START, 1, 10**6, None),
+        (4, START, 4, 10**6, None),
+        (8, START, None, 10**6, None),
+        (9, START + timedelta(1), 7, None, None),
+    ]
+    answers = sorted(model.predict(frame(spark, WRITES, asked)).collect())
+    slow, fast, between, blind = (row.predicted_seconds for row in answers)
     assert (slow, fast) == pytest.approx((seconds(1, 10**6), seconds(4, 10**6)), rel=0.01)
     assert fast < between < slow and 10 < blind < 410
 
@@ -75,7 +82,8 @@ def test_failure_risks_rank_failed_requests_first(spark, medium_tables):
     result = queries.predict_sync_failure(spark, medium_tables).toPandas()
     with database(medium_tables) as connection:
         labels = connection.sql(
-            """SELECT request_id, (job_id, logical_date) IN (SELECT (job_id, logical_date) FROM run_ledger WHERE state = 'failed')
+            """SELECT request_id,
+                      (job_id, logical_date) IN (SELECT (job_id, logical_date) FROM run_ledger WHERE state = 'failed')
                FROM sync_requests WHERE logical_date >= '2025-06-07'"""
         )
         assert bag(zip(result.request_id, result.failed)) == bag(labels.fetchall())
@@ -87,8 +95,10 @@ def test_count_forecasts_beat_repeating_the_last_count(spark, medium_tables):
     result = queries.forecast_record_counts(spark, medium_tables).toPandas()
     with database(medium_tables) as connection:
         last_counts = connection.sql(
-            """SELECT job_id, arg_max(record_count, (logical_date, ts, event_id)) FROM run_ledger JOIN job_configs USING (job_id)
-               WHERE kind = 'ingest' AND task = 'write' AND state = 'success' AND record_count > 0 AND logical_date < '2025-06-07'
+            """SELECT job_id, arg_max(record_count, (logical_date, ts, event_id))
+               FROM run_ledger JOIN job_configs USING (job_id)
+               WHERE kind = 'ingest' AND task = 'write' AND state = 'success' AND record_count > 0
+                 AND logical_date < '2025-06-07'
                GROUP BY job_id HAVING count(DISTINCT logical_date) >= 7"""
         )
         last = dict(last_counts.fetchall())
@@ -104,7 +114,8 @@ def test_a_forecast_sees_through_outliers_and_gaps(spark):
     growing = [(int(1e6 * 1.02**day), 9) for day in range(13)]
     growing[3], growing[7], growing[11] = (None, 9), (5, 9), (growing[11][0] * 2, 9)
     tomorrow = START + timedelta(12)
-    result = growth.forecast_counts(*ingest_history(spark, growing, [(500, 9)] * 7, [(500, 9)] * 6), Period(tomorrow, tomorrow))
+    ledger, jobs = ingest_history(spark, growing, [(500, 9)] * 7, [(500, 9)] * 6)
+    result = growth.forecast_counts(ledger, jobs, Period(tomorrow, tomorrow))
     assert sorted(result.select("job_id", "actual_count", "predicted_count").collect()) == [
         (0, growing[12][0], pytest.approx(growing[12][0], rel=1e-4)),
         (1, None, pytest.approx(500)),

@@ -34,7 +34,8 @@ def test_a_time_in_a_daylight_saving_gap_stays_where_it_is(spark):
 
 
 def test_cents_take_halves_away_from_zero_and_ignore_damage(spark):
-    expected = {0.125: 13, -0.125: -13, 0.124: 12, 19.99: 1999, 1e12: 10**14, 1.1e12: 0, float("-inf"): 0, NAN: 0, None: 0}
+    expected = {0.125: 13, -0.125: -13, 0.124: 12, 19.99: 1999, 1e12: 10**14}
+    expected |= dict.fromkeys([1.1e12, float("-inf"), NAN, None], 0)
     assert evaluate(spark, "amount double", expected, cents()) == list(expected.values())
 
 

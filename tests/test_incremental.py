@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import NAN, NOON, bag, booking, change, changes, files_under, stored, transactions
 from twinsite.errors import InvalidSetting, WriteRefused
@@ -15,7 +16,8 @@ from twinsite.storage import StoragePath
 
 
 def test_appending_leaves_old_files_alone_and_a_rerun_adds_nothing(spark, tmp_path):
-    source = stored(transactions(spark, [booking(1, 1.0), booking(2), booking(2), booking(2, NAN)]), tmp_path / "source")
+    rows = [booking(1, 1.0), booking(2), booking(2), booking(2, NAN)]
+    source = stored(transactions(spark, rows), tmp_path / "source")
     target = stored(transactions(spark, [booking(1)]), tmp_path / "target")
     old_files = files_under(target)
     assert append_new_ids(spark, source, target).row_count == 3
@@ -53,7 +55,12 @@ def test_only_differing_days_are_touched(spark, tmp_path):
 
     source = stored(transactions(spark, new), tmp_path / "new")
     assert bag(rewrite_changed_days(spark, source, target)) == bag(
-        [("2025-06-01", "kept", 1, 1), ("2025-06-02", "rewritten", 1, 1), ("2025-06-03", "removed", 1, 0), ("undated", "added", 0, 2)]
+        [
+            ("2025-06-01", "kept", 1, 1),
+            ("2025-06-02", "rewritten", 1, 1),
+            ("2025-06-03", "removed", 1, 0),
+            ("undated", "added", 0, 2),
+        ]
     )
     assert kept and files_under(f"{target}/booking_day=2025-06-01") == kept
     assert bag(spark.read.parquet(target).drop("booking_day")) == bag(new)
@@ -72,6 +79,17 @@ def test_a_target_in_the_other_layout_is_refused(spark, tmp_path):
         append_new_ids(spark, source, stored(rows, tmp_path / "by_type", partitionBy="transaction_type"))
 
 
+@pytest.mark.parametrize("name", ["archive", "x/..", None])
+def test_a_subfolder_that_names_no_day_is_not_emptied(spark, tmp_path, name):
+    rows = transactions(spark, [booking(1)])
+    foreign = rows.withColumn("booking_day", F.lit(name).cast("string"))
+    target = stored(foreign, tmp_path / "target", partitionBy="booking_day")
+    before = files_under(target)
+    with pytest.raises(WriteRefused, match="names no day"):
+        rewrite_changed_days(spark, stored(rows, tmp_path / "source"), target)
+    assert files_under(target) == before
+
+
 @pytest.fixture
 def survivors(spark, tmp_path) -> tuple[str, str]:
     """A replica taken at noon, and a feed with changes on and beside the boundaries of the next minute."""

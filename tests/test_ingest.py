@@ -47,12 +47,22 @@ def test_rows_depend_on_the_seed_and_on_nothing_else(spark):
 
 def test_ingest_replaces_the_dataset_in_full(spark, tmp_path):
     reports = [ingest_generated(spark, rows, 1, f"file:{tmp_path}/", "/bank/", "t.parquet") for rows in (100, 7, 0)]
-    assert [(report.action, report.row_count) for report in reports] == [("new", 100), ("overwrite", 7), ("overwrite", 0)]
+    assert [report.action for report in reports] == ["new", "overwrite", "overwrite"]
+    assert [report.row_count for report in reports] == [100, 7, 0]
     assert conform(spark.read.parquet(str(tmp_path / "bank/t.parquet")), TRANSACTIONS).isEmpty()
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"rows": -1}, {"rows": None}, {"seed": None}, {"base_uri": ""}, {"folder": None}, {"file_name": "/"}, {"file_name": ".."}]
+    "wrong",
+    [
+        {"rows": -1},
+        {"rows": None},
+        {"seed": None},
+        {"base_uri": ""},
+        {"folder": None},
+        {"file_name": "/"},
+        {"file_name": ".."},
+    ],
 )
 def test_ingest_fails_on_a_missing_setting(spark, tmp_path, wrong):
     settings = {"rows": 1, "seed": 1, "base_uri": str(tmp_path), "folder": "bank", "file_name": "t"}

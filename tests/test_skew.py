@@ -33,7 +33,8 @@ def lopsided(spark):
 def random_rows():
     random = Random(0)
     places = random.sample(range(-500, 500), 300)
-    return [(random.choice(["hot"] * 4 + [None] * 3 + [f"k{place % 20}"]), place, random.choice([None, -2, 1, 7])) for place in places]
+    common = ["hot"] * 4 + [None] * 3
+    return [(random.choice([*common, f"k{place % 20}"]), place, random.choice([None, -2, 1, 7])) for place in places]
 
 
 def test_only_a_key_that_fills_a_partition_is_hot(spark, lopsided):

@@ -22,7 +22,9 @@ def test_every_sample_table_survives_the_trip(spark, small_tables, tmp_path):
     files = sorted(Path(small_tables).glob("*.parquet"))
     report = sync_datasets(spark, [DatasetPair(file.stem, str(file), str(tmp_path / file.stem)) for file in files])
     originals = {file.stem: pq.read_table(file) for file in files}
-    assert bag(report) == bag((name, "copied", t.num_rows, t.num_rows, t.num_columns, True) for name, t in originals.items())
+    assert bag(report) == bag(
+        (name, "copied", table.num_rows, table.num_rows, table.num_columns, True) for name, table in originals.items()
+    )
     for name, original in originals.items():
         assert bag(pq.read_table(tmp_path / name).to_pylist()) == bag(original.to_pylist())
 
@@ -59,7 +61,8 @@ def test_the_preview_shows_five_rows_uncut(spark, tmp_path):
         ("{root}/bank/source", " ", "present", "missing_setting"),
     ],
 )
-def test_a_refusal_names_its_cause_and_changes_no_file(spark, source, tmp_path, source_path, target_path, status, cause):
+@pytest.mark.usefixtures("source")
+def test_a_refusal_names_its_cause_and_changes_no_file(spark, tmp_path, source_path, target_path, status, cause):
     (tmp_path / "link").symlink_to(tmp_path / "bank")
     (tmp_path / "hollow/_temporary").mkdir(parents=True)
     (tmp_path / "hollow/_temporary/part-0.parquet").touch()
@@ -139,3 +142,14 @@ def test_one_bad_dataset_does_not_stop_the_list(spark, source, tmp_path):
     assert statuses == ["missing_source", "failed", "conflicting_target", "conflicting_target", "copied"]
     assert not (tmp_path / "a").exists() and not (tmp_path / "b").exists()
     assert files_under(old_replica) == before
+
+
+def test_a_target_that_holds_another_entrys_source_is_refused(spark, source, tmp_path):
+    other = stored(transactions(spark, [booking(9)]), tmp_path / "other")
+    pairs = [
+        DatasetPair("onto a source", other, f"{tmp_path}/bank"),
+        DatasetPair("onto itself", f"{tmp_path}/self", f"{tmp_path}/self"),
+        DatasetPair("sound", source, f"{tmp_path}/bank_copy"),
+    ]
+    statuses = [row.status for row in sync_datasets(spark, pairs).collect()]
+    assert statuses == ["conflicting_target", "same_path", "copied"]

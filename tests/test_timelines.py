@@ -21,7 +21,8 @@ def test_as_of_join_equals_brute_force(spark, strictly_before):
     def neighbours(key, at):
         own = [(ts, number) for event_key, ts, number in events if key is not None and event_key == key]
         past = [event for event in own if event[0] < at or (event[0] == at and not strictly_before)]
-        return max(past, default=None), min((event for event in own if event not in past and event[1] > 40), default=None)
+        awaited = [event for event in own if event not in past and event[1] > 40]
+        return max(past, default=None), min(awaited, default=None)
 
     joined = as_of_join(
         frame(spark, "number int, key int, at int", rows),
@@ -47,10 +48,11 @@ def test_overlap_join_equals_brute_force(spark):
 
     def intervals():
         starts = (NOON + timedelta(seconds=random.randrange(0, 3000, 10)) for _ in range(80))
-        return [(random.randrange(2), at, at + timedelta(seconds=random.choice([0, 0.5, 10, 10, 50, 2000]))) for at in starts]
+        lengths = [0, 0.5, 10, 10, 50, 2000]
+        return [(random.randrange(2), at, at + timedelta(seconds=random.choice(lengths))) for at in starts]
 
     left, right = intervals(), intervals()
-    pairs = ((*one, *other[1:], min(one[2], other[2]) - max(one[1], other[1])) for one in left for other in right if one[0] == other[0])
+    pairs = ((key, a, b, c, d, min(b, d) - max(a, c)) for key, a, b in left for other, c, d in right if key == other)
     joined = overlap_join(
         frame(spark, "key int, a timestamp_ntz, b timestamp_ntz", left),
         frame(spark, "key int, c timestamp_ntz, d timestamp_ntz", right),

@@ -2,7 +2,8 @@
 
 A command's options are the parameters of its function, so the two cannot drift apart. Options may also
 be read from a file, one per line, given as ``@settings.txt``. The exit code is 0 on success, 1 if a job
-is refused or fails its validation, and 2 if a setting is missing or malformed.
+is refused or fails its validation, 2 if a setting is missing or malformed, and 75 if the job should be
+tried again later.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from twinsite import commands
 from twinsite.catalog import all_queries
-from twinsite.errors import InvalidSetting, TwinsiteError
+from twinsite.errors import InvalidSetting, NotReady, TwinsiteError
 from twinsite.functions.times import Period
 from twinsite.session import build_session
 
 _SHOWN_ROWS = 50
+_EXIT_CODES = {InvalidSetting: 2, NotReady: 75}
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Period: Period.parse}
 
 
@@ -43,7 +45,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     except TwinsiteError as error:
         print(f"error: {error}", file=sys.stderr)
-        return 2 if isinstance(error, InvalidSetting) else 1
+        return _EXIT_CODES.get(type(error), 1)
     finally:
         if spark is None:
             session.stop()
@@ -59,7 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
     by_name = queries.add_subparsers(required=True, metavar="QUERY")
     for name, function in all_queries().items():
         command = _add_command(by_name, name, function)
-        command.add_argument("--output", help="a new Parquet folder for the whole result; else its first rows are shown")
+        command.add_argument("--output", help="a new Parquet folder for the result; else its first rows are shown")
     return parser
 
 

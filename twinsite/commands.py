@@ -8,10 +8,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsite.errors import InvalidSetting, ValidationFailed, WriteRefused
-from twinsite.jobs import compaction, guard, incremental, ingest, publish, recovery, sync
+from twinsite.errors import InvalidSetting, NotReady, ValidationFailed, WriteRefused
+from twinsite.jobs import compaction, guard, incremental, ingest, publish, recovery, repair, sync
 from twinsite.jobs.daily import DailyChain, DayReport
 from twinsite.operators.compare import compare_copy
+from twinsite.plans.reconciliation.ranges import compare_day_manifests, write_day_manifest
 from twinsite.sources.datasets import DatasetStatus, dataset_status, read_dataset
 from twinsite.sources.generator import generate_transactions
 from twinsite.sources.versions import Version, VersionedDataset
@@ -33,15 +34,46 @@ def daily(
     The ingest stores the dataset at --delivery, and is skipped if there is none. Without that option it
     generates --rows transactions, seeded by the date.
     """
+    chain = DailyChain(spark, primary, replica, journal)
+    return _past_the_gate(chain.run(logical_date, _days_rows(chain, logical_date, delivery, rows)))
+
+
+def daily_ingest(
+    spark: SparkSession,
+    logical_date: date,
+    primary: str,
+    replica: str,
+    journal: str,
+    delivery: str | None = None,
+    rows: int = 100,
+) -> dict[str, Any]:
+    """Run only the first half of the daily chain, for schedules on which ingest and sync are separate jobs."""
+    chain = DailyChain(spark, primary, replica, journal)
+    state = chain.ingest(logical_date, _days_rows(chain, logical_date, delivery, rows))
+    if state == "failed":
+        raise ValidationFailed(f"the ingest of {logical_date} failed its validation")
+    return {"logical_date": logical_date, "ingest_state": state}
+
+
+def daily_sync(spark: SparkSession, logical_date: date, primary: str, replica: str, journal: str) -> DayReport:
+    """Run only the second half of the daily chain. It is refused until that date's ingest has succeeded."""
+    return _past_the_gate(DailyChain(spark, primary, replica, journal).sync(logical_date))
+
+
+def _days_rows(chain: DailyChain, logical_date: date, delivery: str | None, rows: int) -> DataFrame | None:
     if delivery is None:
-        transactions = generate_transactions(spark, rows, logical_date.toordinal())
-    else:
-        guard.check_apart(spark, primary, delivery)
-        delivered = dataset_status(spark, delivery) is DatasetStatus.PRESENT
-        transactions = read_dataset(spark, delivery) if delivered else None
-    report = DailyChain(spark, primary, replica, journal).run(logical_date, transactions)
+        return generate_transactions(chain.spark, rows, logical_date.toordinal())
+    guard.check_apart(chain.spark, chain.primary, delivery)
+    guard.check_apart(chain.spark, chain.replica, delivery)
+    delivered = dataset_status(chain.spark, delivery) is DatasetStatus.PRESENT
+    return read_dataset(chain.spark, delivery) if delivered else None
+
+
+def _past_the_gate(report: DayReport) -> DayReport:
+    if report.decision == "wait":
+        raise NotReady(f"the ingest of {report.logical_date} has not finished")
     if report.decision != "proceed":
-        raise WriteRefused("gate_closed", f"the ingest of {logical_date} is {report.ingest_state}")
+        raise WriteRefused("gate_closed", f"the ingest of {report.logical_date} is {report.ingest_state}")
     return report
 
 
@@ -49,7 +81,8 @@ def sync_all(spark: SparkSession, sources: list[str], targets: list[str], at_onc
     """Copy each source to the target in the same place of the list. One bad source does not stop the rest."""
     if len(sources) != len(targets):
         raise InvalidSetting(f"there are {len(sources)} sources but {len(targets)} targets")
-    report = sync.sync_datasets(spark, [sync.DatasetPair(source, source, target) for source, target in zip(sources, targets)], at_once)
+    pairs = [sync.DatasetPair(source, source, target) for source, target in zip(sources, targets)]
+    report = sync.sync_datasets(spark, pairs, at_once)
     if failures := [f"{row.dataset} ({row.status})" for row in report.where("NOT passed").collect()]:
         raise ValidationFailed(f"{len(failures)} of {len(sources)} datasets were not copied: {', '.join(failures)}")
     return report
@@ -98,6 +131,31 @@ def validate(spark: SparkSession, source: str, target: str) -> dict[str, Any]:
     return report
 
 
+def day_manifest(spark: SparkSession, dataset: str, manifest: str) -> None:
+    """Store the row count and fingerprint of each booking day of one site's transactions."""
+    guard.check_write(spark, manifest, dataset)
+    write_day_manifest(read_dataset(spark, dataset), manifest)
+
+
+def compare_manifests(spark: SparkSession, source_manifest: str, target_manifest: str) -> DataFrame:
+    """Compare two sites' day manifests, and fail unless they agree on every day."""
+    days = compare_day_manifests(spark, source_manifest, target_manifest)
+    differing, earliest = days.where("NOT matches").selectExpr("count(*)", "min(booking_day)").first()
+    if differing:
+        raise ValidationFailed(f"the sites differ on {differing} booking days, first on {earliest}")
+    return days
+
+
+def range_manifest(spark: SparkSession, replica: str, manifest: str) -> None:
+    """At the secondary site: store the fingerprints of a versioned replica that a patch is made from."""
+    repair.write_range_manifest(VersionedDataset(spark, replica), manifest)
+
+
+def apply_patch(spark: SparkSession, replica: str, patch: str, retain: int = 2) -> Version:
+    """At the secondary site: mend a versioned replica with a patch."""
+    return repair.apply_patch(VersionedDataset(spark, replica, retain), patch)
+
+
 def stream_sync(spark: SparkSession, inbox: str, root: str, once: bool = False) -> DataFrame:
     """Copy each arriving transaction file to <root>/replica exactly once."""
     return run_job(replication.ContinuousSync(spark, inbox, root), once)
@@ -123,7 +181,9 @@ def stream_lag(spark: SparkSession, inbox: str, root: str, once: bool = False) -
     return run_job(monitors.ReplicationLag(spark, inbox, root), once)
 
 
-def stream_unmatched(spark: SparkSession, primary_inbox: str, replica_inbox: str, root: str, once: bool = False) -> DataFrame:
+def stream_unmatched(
+    spark: SparkSession, primary_inbox: str, replica_inbox: str, root: str, once: bool = False
+) -> DataFrame:
     """Keep the list of transaction ids that only one site has."""
     return run_job(monitors.UnmatchedIds(spark, primary_inbox, replica_inbox, root), once)
 
@@ -135,7 +195,9 @@ def stream_gate(
     return run_job(runs.UpstreamGate(spark, requests_inbox, ledger_inbox, root, read_dataset(spark, job_configs)), once)
 
 
-def stream_stalled(spark: SparkSession, inbox: str, root: str, limit_seconds: int = 3600, once: bool = False) -> DataFrame:
+def stream_stalled(
+    spark: SparkSession, inbox: str, root: str, limit_seconds: int = 3600, once: bool = False
+) -> DataFrame:
     """Keep an alert for every task that does not end in time."""
     return run_job(runs.StalledTasks(spark, inbox, root, limit_seconds), once)
 
@@ -151,7 +213,14 @@ COMMANDS = {
     "sync-new-ids": incremental.append_new_ids,
     "sync-days": incremental.rewrite_changed_days,
     "daily": daily,
+    "daily-ingest": daily_ingest,
+    "daily-sync": daily_sync,
     "validate": validate,
+    "day-manifest": day_manifest,
+    "compare-manifests": compare_manifests,
+    "range-manifest": range_manifest,
+    "make-patch": repair.write_patch,
+    "apply-patch": apply_patch,
     "merge-changes": merge_changes,
     "compact": compact,
     "versions": versions,

@@ -19,6 +19,10 @@ class WriteRefused(TwinsiteError):
         self.cause = cause
 
 
+class NotReady(TwinsiteError):
+    """What a job waits for has not happened yet. Nothing is wrong; run it again later."""
+
+
 class UnreadableDataset(TwinsiteError):
     """A dataset cannot be read whole: it is unfinished, expired or laid out inconsistently."""
 

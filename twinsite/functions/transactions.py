@@ -18,6 +18,7 @@ MAX_AMOUNT = 500_000
 BOOKING_PERIOD = Period(date(2025, 6, 1), date(2025, 6, 13))
 
 UNDATED = "undated"
+NO_SERIAL = -1
 
 # An amount beyond this is damage rather than money, and would swamp every total it entered.
 _LARGEST_PLAUSIBLE_AMOUNT = 1e12
@@ -64,6 +65,11 @@ def serial() -> Column:
     return F.expr(f"if(transaction_id RLIKE r'{_SERIAL_PATTERN}', try_cast(substr(transaction_id, 4) AS bigint), NULL)")
 
 
+def serial_range(width: int) -> Column:
+    """The first of the ``width`` serials among which the row's lies, or ``NO_SERIAL`` if it has none."""
+    return F.coalesce(F.call_function("div", serial(), F.lit(width)) * width, F.lit(NO_SERIAL))
+
+
 def column_is_valid(period: Period = BOOKING_PERIOD) -> dict[str, Column]:
     """For each transaction column, whether its value is well formed. Never null."""
     amount = F.col("amount")

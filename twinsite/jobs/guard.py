@@ -18,6 +18,9 @@ from twinsite.functions.paths import PATTERN_CHARACTERS
 from twinsite.sources.datasets import DatasetStatus, dataset_status
 from twinsite.storage import StoragePath
 
+# A file system and the segments of a path in it, as :meth:`StoragePath.identity` resolves them.
+Location = tuple[str, ...]
+
 
 class Action(StrEnum):
     """What a job does, or would do, to its target."""
@@ -36,7 +39,7 @@ class SyncPlan:
     cause: str | None = None
 
 
-def locate(spark: SparkSession, path: str | None) -> tuple[str, ...]:
+def locate(spark: SparkSession, path: str | None) -> Location:
     """Resolve a path to its real location; refuse one that does not name a single dataset."""
     if not path or not path.strip():
         raise WriteRefused("missing_setting", "a path is not set")
@@ -51,7 +54,7 @@ def locate(spark: SparkSession, path: str | None) -> tuple[str, ...]:
     return location
 
 
-def overlap(source: tuple[str, ...], target: tuple[str, ...]) -> str | None:
+def overlap(source: Location, target: Location) -> str | None:
     """Name the way in which two locations overlap, or return None if they are apart."""
     if source == target:
         return "same_path"

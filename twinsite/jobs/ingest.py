@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsite.concurrency import concurrently
 from twinsite.errors import ValidationFailed
 from twinsite.functions.times import Period
 from twinsite.functions.transactions import BOOKING_PERIOD, column_is_valid
@@ -75,12 +77,17 @@ def ingest_validated(
     check_apart(spark, quarantine, raw, primary)
     delivered = conform(read_dataset(spark, raw), TRANSACTIONS)
     judged = with_reject_reason(delivered, period).persist(StorageLevel.MEMORY_AND_DISK)
+    steps = [
+        partial(write_verified, judged.where("reject_reason IS NULL").drop("reject_reason"), primary),
+        partial(write_verified, judged.where("reject_reason IS NOT NULL"), quarantine),
+        delivered.count,
+    ]
     try:
-        rejected = write_verified(judged.where("reject_reason IS NOT NULL"), quarantine)
-        stored = write_verified(judged.where("reject_reason IS NULL").drop("reject_reason"), primary)
+        # All rows are judged before the old primary dataset goes, so an unreadable delivery costs nothing.
+        judged.write.save(format="noop", mode="overwrite")
+        stored, rejected, delivered_rows = concurrently(spark, steps)
     finally:
         judged.unpersist()
-    delivered_rows = delivered.count()
     if stored.row_count + rejected.row_count != delivered_rows:
         raise ValidationFailed(
             f"{stored.row_count} stored and {rejected.row_count} quarantined rows do not add up to {delivered_rows}"

@@ -14,7 +14,8 @@ WITH checked AS (
                 WHEN NOT amount_ok THEN 'bad_amount' WHEN NOT time_ok THEN 'bad_time' END AS fault
     FROM checked
 )
-SELECT * EXCLUDE (fault), coalesce(fault, CASE WHEN row_number() OVER same_id > 1 THEN 'repeated_id' END) AS reject_reason
+SELECT * EXCLUDE (fault),
+       coalesce(fault, CASE WHEN row_number() OVER same_id > 1 THEN 'repeated_id' END) AS reject_reason
 FROM faulted
 WINDOW same_id AS (
     PARTITION BY transaction_id, fault ORDER BY transaction_timestamp, account_number, transaction_type, amount

@@ -64,7 +64,9 @@ def merged_after_failover(primary: DataFrame, replica: DataFrame, feed: DataFram
     return kept.unionByName(gained.selectExpr("*", "'replica' AS origin"))
 
 
-def fail_back(spark: SparkSession, primary: str, replica: str, changes: str, target: str, *, traced: bool = False) -> int:
+def fail_back(
+    spark: SparkSession, primary: str, replica: str, changes: str, target: str, *, traced: bool = False
+) -> int:
     """Write the merged primary dataset to a path apart from all inputs, and return its verified row count.
 
     ``traced`` keeps ``origin`` in the stored rows.

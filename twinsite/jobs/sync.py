@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from twinsite.concurrency import concurrently
 from twinsite.errors import ValidationFailed, WriteRefused
-from twinsite.jobs.guard import Action, check_write, locate, overlap
+from twinsite.jobs.guard import Action, Location, check_write, locate, overlap
 from twinsite.operators.compare import compare_copy
 from twinsite.sources.datasets import dataset_path, folder_columns, read_dataset, write_verified
 from twinsite.sources.tables import small_table
@@ -80,7 +81,6 @@ def sync_datasets(spark: SparkSession, datasets: Sequence[DatasetPair], at_once:
     """
     entangled = _entangled(spark, datasets)
 
-    @inheritable_thread_target(spark)
     def copy(place: int) -> tuple:
         name, source, target = datasets[place]
         try:
@@ -95,8 +95,7 @@ def sync_datasets(spark: SparkSession, datasets: Sequence[DatasetPair], at_once:
             _log.exception("Failed to copy %s", name)
             return name, "failed", None, None, None, False
 
-    with ThreadPoolExecutor(at_once) as pool:
-        outcomes = list(pool.map(copy, range(len(datasets))))
+    outcomes = concurrently(spark, (partial(copy, place) for place in range(len(datasets))), at_once)
     columns = "dataset string, status string, source_rows bigint, target_rows bigint, column_count int, passed boolean"
     return small_table(spark, columns, outcomes)
 
@@ -117,8 +116,16 @@ def _entangled(spark: SparkSession, datasets: Sequence[DatasetPair]) -> set[int]
                 located[place] = locate(spark, path)
             except Exception:
                 _log.debug("Could not resolve %s; its own copy will report why", path)
-    return {
-        place
-        for place, target in targets.items()
-        if any(other != place and overlap(path, target) for other, path in [*sources.items(), *targets.items()])
-    }
+    paths = [*sources.values(), *targets.values()]
+    paths_at = Counter(paths)
+    paths_below = Counter(folder for path in paths for folder in _folders_above(path))
+
+    def foreign_overlaps(place: int, target: Location) -> int:
+        own = 2 if place in sources and overlap(sources[place], target) else 1
+        return paths_below[target] + sum(paths_at[path] for path in [*_folders_above(target), target]) - own
+
+    return {place for place, target in targets.items() if foreign_overlaps(place, target)}
+
+
+def _folders_above(location: Location) -> list[Location]:
+    return [location[:length] for length in range(1, len(location))]

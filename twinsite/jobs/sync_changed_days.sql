@@ -8,7 +8,8 @@ WITH sides AS (
            CAST(sum(s) AS BIGINT) AS s, CAST(sum(t) AS BIGINT) AS t
     FROM sides GROUP BY ALL
 ), dated AS (
-    SELECT CASE WHEN strftime(try_strptime(transaction_timestamp, '%c'), '%c') = transaction_timestamp AND transaction_timestamp >= '0001'
+    SELECT CASE WHEN strftime(try_strptime(transaction_timestamp, '%c'), '%c') = transaction_timestamp
+          AND transaction_timestamp >= '0001'
                 THEN left(transaction_timestamp, 10) ELSE 'undated' END AS booking_day, s, t
     FROM tally
 )

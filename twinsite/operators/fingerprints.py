@@ -18,7 +18,7 @@ from twinsite.functions.values import content_hash
 ROW_HASH = "_row_hash"
 
 # A hash is summed in four 16-bit pieces, so a bigint holds each sum for up to 2**47 rows.
-HASH_PIECES = tuple(f"(shiftright({ROW_HASH}, {shift}) & 65535)" for shift in (0, 16, 32, 48))
+_HASH_PIECES = tuple(f"(shiftright({ROW_HASH}, {shift}) & 65535)" for shift in (0, 16, 32, 48))
 
 
 class Fingerprint(NamedTuple):
@@ -64,6 +64,15 @@ def compare_fingerprints(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def same_content(ours: str, theirs: str) -> Column:
+    """An aggregate over ``ROW_HASH``: whether the rows that meet one SQL condition equal those that meet another.
+
+    Only the difference of the two fingerprints is summed, which halves what each group has to shuffle.
+    """
+    sign = f"(int({ours}) - int({theirs}))"
+    return F.expr(" AND ".join(f"sum({sign} * {piece}) = 0" for piece in ("1", *_HASH_PIECES)))
+
+
 def _summary() -> list[Column]:
-    sums = ", ".join(f"hex(sum({piece}))" for piece in HASH_PIECES)
+    sums = ", ".join(f"hex(sum({piece}))" for piece in _HASH_PIECES)
     return [F.expr("count(*) AS row_count"), F.expr(f"concat_ws('-', hex(count(*)), {sums}) AS fingerprint")]

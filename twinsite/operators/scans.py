@@ -75,7 +75,8 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> p
 
 def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table) -> DataFrame:
     """Add ``_slice``, the number of its group's cuts at or before the row, and whether the group ``_is_cut``."""
-    table = rows.sparkSession.createDataFrame(cuts, rows.selectExpr(_group(keys), f"array({_position(order)}) AS _cuts").schema)
+    schema = rows.selectExpr(_group(keys), f"array({_position(order)}) AS _cuts").schema
+    table = rows.sparkSession.createDataFrame(cuts, schema)
     if keys:
         located = rows.selectExpr("*", _group(keys)).join(F.broadcast(table), "_group", "left")
     else:
@@ -89,7 +90,9 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut
     return located.selectExpr(*rows.columns, "_slice", "_cuts IS NOT NULL AS _is_cut")
 
 
-def _scan_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+def _scan_slices(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
+) -> DataFrame:
     """Combine each measure within the row's own slice with the same measure over the totals of the others."""
     group, part = [*keys, "_is_cut"], [*keys, "_slice"]
     totals, far, near, combined = [], [], [], {}

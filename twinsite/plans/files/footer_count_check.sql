@@ -1,7 +1,8 @@
 -- Files and footer rows of each sync's source and target.
 WITH locations AS (
     SELECT job_id, kind, side, site_id,
-           CASE WHEN site_id IS NOT NULL THEN nullif(rtrim(regexp_replace('/' || path, '/+', '/', 'g'), '/'), '') END AS path
+           CASE WHEN site_id IS NOT NULL
+                THEN nullif(rtrim(regexp_replace('/' || path, '/+', '/', 'g'), '/'), '') END AS path
     FROM (SELECT job_id, kind, 'source' AS side, source_site_id AS site_id, source_path AS path FROM job_configs
           UNION ALL
           SELECT job_id, kind, 'target', target_site_id, target_path FROM job_configs)

@@ -20,6 +20,11 @@ def conflicting_job_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return settings.conflicting_targets(read_table(spark, data_dir, "job_configs"))
 
 
+def contested_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each job whose output other jobs overwrite, or that overwrites theirs, with the number of those jobs."""
+    return settings.target_contention(read_table(spark, data_dir, "job_configs"))
+
+
 def plan_syncs_from_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of all syncs: what each would find at its source and target, and what it would do."""
     planned = footers.plan_syncs(_inventory(spark, data_dir))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from twinsite.functions.paths import PATTERN_CHARACTERS, lies_inside, segments
 from twinsite.operators.skew import salted_join, shuffle_partitions
-from twinsite.plans.files.locations import SIDES, configured_path, with_ancestors
+from twinsite.plans.files.locations import LOCATION, SIDES, configured_path, with_ancestors
 from twinsite.plans.runs.ledger import sync_jobs
 
 # This many jobs on one target make half a million pairs, which is worth spreading over the cluster.
@@ -37,12 +37,14 @@ def audit_paths(jobs: DataFrame, sites: DataFrame) -> DataFrame:
 def conflicting_targets(jobs: DataFrame) -> DataFrame:
     """The pairs of jobs whose targets are the ``same`` or ``nested``, so that one overwrites the other's output.
 
-    Targets meet only their own ancestors, so no pair is formed that is not a conflict.
+    Targets meet only their own ancestors, so no pair is formed that is not a conflict. The list itself
+    grows with the square of the jobs on one target; :func:`target_contention` gives their number instead.
     """
     targets = _targets(jobs)
     outer = targets.selectExpr("job_id AS outer_job_id", "site_id", "path AS ancestor")
     # A few input rows can make many pairs, so they are spread before the join however small they are.
-    inner = with_ancestors(targets.repartition(shuffle_partitions(jobs.sparkSession), "job_id"), "path").where("depth > 0")
+    spread = targets.repartition(shuffle_partitions(jobs.sparkSession), "job_id")
+    inner = with_ancestors(spread, "path").where("depth > 0")
     return (
         salted_join(inner, outer, ["site_id", "ancestor"], min_rows=_CROWDED_TARGET_JOBS)
         .where("ancestor != path OR outer_job_id < job_id")
@@ -56,6 +58,27 @@ def conflicting_targets(jobs: DataFrame) -> DataFrame:
     )
 
 
+def target_contention(jobs: DataFrame) -> DataFrame:
+    """Each job with a conflict, and how many others write the same target, one around it and one inside it.
+
+    Jobs are counted per target before targets meet, so the work is linear however crowded a target is.
+    """
+    targets = _targets(jobs)
+    writers = targets.groupBy(*LOCATION).agg(F.count("*").alias("writers"))
+    above = with_ancestors(writers, "path").where("depth > 0 AND ancestor != path")
+    nested = salted_join(above, writers.toDF("site_id", "ancestor", "outer_writers"), ["site_id", "ancestor"])
+    both_ends = "stack(2, path, outer_writers, 0L, ancestor, 0L, writers) AS (path, outer_jobs, inner_jobs)"
+    kinds = ("same_jobs", "outer_jobs", "inner_jobs")
+    rivals = (
+        writers.selectExpr(*LOCATION, "writers - 1 AS same_jobs")
+        .unionByName(nested.selectExpr("site_id", both_ends), allowMissingColumns=True)
+        .groupBy(*LOCATION)
+        .agg(*(F.zeroifnull(F.sum(kind)).alias(kind) for kind in kinds))
+        .where(F.greatest(*kinds) > 0)
+    )
+    return salted_join(targets, rivals, LOCATION).select(*targets.columns, *kinds)
+
+
 def _targets(jobs: DataFrame) -> DataFrame:
     targets = jobs.select("job_id", F.col("target_site_id").alias("site_id"), configured_path("target").alias("path"))
     return targets.where("path IS NOT NULL")

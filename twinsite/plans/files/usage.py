@@ -59,9 +59,8 @@ def orphans(listing: DataFrame, jobs: DataFrame, older_than: datetime) -> DataFr
 
     folders = with_ancestors(files.select("site_id", "parent").distinct(), "parent")
     owned_folders = salted_join(folders, named.toDF("site_id", "ancestor"), ["site_id", "ancestor"], "left_semi")
-    stray = salted_join(
-        files.where(~is_temporary), owned_folders.select("site_id", "parent").distinct(), ["site_id", "parent"], "left_anti"
-    )
+    owned = owned_folders.select("site_id", "parent").distinct()
+    stray = salted_join(files.where(~is_temporary), owned, ["site_id", "parent"], "left_anti")
     unowned = salted_join(stray, named.toDF("site_id", "normal"), ["site_id", "normal"], "left_anti")
 
     reported = ["entry_id", "site_id", "path", "size_bytes"]

@@ -103,7 +103,8 @@ def _site_lines(writes: DataFrame) -> DataFrame:
 def _on_line(writes: DataFrame, lines: DataFrame, rows: Column) -> DataFrame:
     """Add ``on_line``: the seconds that the line of the write's site gives for this many rows."""
     lined = writes.join(lines.where("NOT overall").drop("overall"), "site_id", "left")
-    seconds = F.coalesce(F.col("line.overhead") + F.col("line.per_row") * rows.cast("double"), F.lit(_UNINFORMED_SECONDS))
+    fitted = F.col("line.overhead") + F.col("line.per_row") * rows.cast("double")
+    seconds = F.coalesce(fitted, F.lit(_UNINFORMED_SECONDS))
     return lined.withColumn("line", F.coalesce("line", _overall(lines, "line"))).withColumn(
         "on_line", F.greatest(seconds, F.lit(_SHORTEST_SECONDS))
     )

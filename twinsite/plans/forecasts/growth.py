@@ -68,7 +68,8 @@ def suspect_snapshots(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
         F.collect_list(F.expr(f"if(record_count > 0, {_POINT}, NULL)")).over(recent).alias("points"),
         F.collect_list(F.log("seconds")).over(recent).alias("times"),
     )
-    long_enough = {name: F.expr(f"if(size({name}) >= {_FEWEST_RECENT_RUNS}, {name}, NULL)") for name in ("points", "times")}
+    long_enough = {name: F.when(F.size(name) >= _FEWEST_RECENT_RUNS, F.col(name)) for name in ("points", "times")}
+    time_deviation = _median("transform(times, t -> abs(t - usual_time))")
     expected = (
         _with_trend(histories.withColumns(long_enough))
         .selectExpr("*", f"{_ON_TREND} AS expected_count", f"{_median('times')} AS usual_time")
@@ -76,7 +77,7 @@ def suspect_snapshots(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
             "*",
             "exp(usual_time) AS expected_seconds",
             f"{_tolerance('deviation', _TOLERATED_SIZE_FACTOR)} AS size_factor",
-            f"{_tolerance(_median('transform(times, t -> abs(t - usual_time))'), _TOLERATED_TIME_FACTOR)} AS time_factor",
+            f"{_tolerance(time_deviation, _TOLERATED_TIME_FACTOR)} AS time_factor",
         )
     )
     reason = """CASE WHEN record_count IS NULL THEN 'uncounted'

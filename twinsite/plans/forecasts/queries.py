@@ -18,9 +18,10 @@ FORECAST_PERIOD = Period(date(2025, 6, 7), date(2025, 6, 13))
 
 def predict_write_duration(spark: SparkSession, data_dir: str, first_date: date = FORECAST_PERIOD.first) -> DataFrame:
     """The actual and the predicted duration of every write from a date on."""
-    writes = materialize(durations.successful_writes(*read_tables(spark, data_dir, "run_ledger", "job_configs")), "writes")
-    past, upcoming = _split(writes, first_date)
-    return durations.DurationModel.fit(past).predict(upcoming).select(*RUN, "attempt", "actual_seconds", "predicted_seconds")
+    writes = durations.successful_writes(*read_tables(spark, data_dir, "run_ledger", "job_configs"))
+    past, upcoming = _split(materialize(writes, "writes"), first_date)
+    predicted = durations.DurationModel.fit(past).predict(upcoming)
+    return predicted.select(*RUN, "attempt", "actual_seconds", "predicted_seconds")
 
 
 def predict_sync_failure(spark: SparkSession, data_dir: str, first_date: date = FORECAST_PERIOD.first) -> DataFrame:

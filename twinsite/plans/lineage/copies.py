@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from twinsite.operators.graphs import Walks, connected_groups
 from twinsite.operators.skew import salted_join
 from twinsite.operators.timelines import as_of_join, latest_per_key
-from twinsite.plans.files.locations import LOCATION, job_locations
+from twinsite.plans.files.locations import LOCATION, job_locations, location_contents
 from twinsite.plans.runs.ledger import EVENT_ORDER, RUN, WRITTEN, sync_jobs
 from twinsite.workspace import materialize
 
@@ -21,19 +21,54 @@ def grouped_locations(jobs: DataFrame) -> DataFrame:
     named = job_locations(jobs).where("path IS NOT NULL AND (side = 'target' OR kind = 'sync')")
     # A location goes by the least job that names it. Two that share this job are linked by it anyway.
     locations = materialize(named.groupBy(*LOCATION).agg(F.min("job_id").alias("node")), "locations")
-    links = salted_join(named, locations, LOCATION).groupBy("job_id").agg(F.min("node").alias("one"), F.max("node").alias("other"))
+    ends = F.min("node").alias("one"), F.max("node").alias("other")
+    links = salted_join(named, locations, LOCATION).groupBy("job_id").agg(*ends)
     return materialize(connected_groups(locations, links).selectExpr(*LOCATION, "leader AS group_id"), "copy-groups")
 
 
 def copy_groups(jobs: DataFrame) -> DataFrame:
     """Each location's group of copies with its size and sites; the loss of one site wipes out a ``single_site`` one."""
     grouped = grouped_locations(jobs)
-    sizes = grouped.groupBy("group_id").agg(F.expr("count(*) AS locations"), F.expr("count(DISTINCT site_id) AS site_count"))
+    sizes = grouped.groupBy("group_id").agg(
+        F.expr("count(*) AS locations"), F.expr("count(DISTINCT site_id) AS site_count")
+    )
     return salted_join(grouped, sizes, ["group_id"]).selectExpr(
         *LOCATION, "group_id", "locations", "site_count", "site_count = 1 AS single_site"
     )
 
 
+def spare_copies(jobs: DataFrame, listing: DataFrame) -> DataFrame:
+    """For each stored dataset, the copy to restore it from if its site were lost; nulls if it would be gone.
+
+    That is the most recently written location of its group at another site whose files are all readable.
+    The best copies of the two best sites serve a whole group, so no two of its locations are ever paired.
+    """
+    stored = grouped_locations(jobs).join(location_contents(listing).where("files > 0"), list(LOCATION))
+    stored = materialize(stored, "stored-copies")
+    finalists = (
+        stored.where("unreadable = 0")
+        .groupBy("group_id", "site_id")
+        .agg(F.expr("max(struct(newest_at, site_id, path, row_count, bytes)) AS copy"))
+        .groupBy("group_id")
+        # The list has one entry per site.
+        .agg(F.expr("slice(sort_array(collect_list(copy), false), 1, 2) AS best"))
+    )
+    return (
+        salted_join(stored, finalists, ["group_id"], "left")
+        .withColumn("spare", F.expr("get(best, if(get(best, 0).site_id = site_id, 1, 0))"))
+        .selectExpr(
+            *LOCATION,
+            "row_count",
+            "newest_at",
+            "spare.site_id AS spare_site_id",
+            "spare.path AS spare_path",
+            "spare.row_count AS spare_rows",
+            "spare.bytes AS spare_bytes",
+            "spare.newest_at AS spare_newest_at",
+        )
+    )
+
+
 def data_origins(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
     """Trace each sync's latest write back to the ingest whose rows it holds.
 
@@ -41,7 +76,9 @@ def data_origins(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
     That links every write to an earlier one, and the links are followed to their end.
     """
     successes = ledger.where(WRITTEN).select(*RUN, *EVENT_ORDER).distinct()
-    roles = jobs.selectExpr("job_id", "kind = 'sync' AS is_copy", "if(kind = 'sync', upstream_job_id, NULL) AS read_job_id")
+    roles = jobs.selectExpr(
+        "job_id", "kind = 'sync' AS is_copy", "if(kind = 'sync', upstream_job_id, NULL) AS read_job_id"
+    )
     writes = materialize(successes.join(roles, "job_id"), "writes")
 
     steps = as_of_join(

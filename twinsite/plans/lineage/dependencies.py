@@ -44,7 +44,9 @@ def blast_radius(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
     marks = validated.union(jobs.selectExpr("job_id", "'any'"))
     counts = materialize(_upstream_walks(jobs).count_descendants(marks), "downstream")
     downstream = counts.where("tag = 'any'").selectExpr("node AS job_id", "descendants", "max_hops")
-    served = counts.where("tag != 'any'").selectExpr("node AS job_id", "try_cast(tag AS date) AS logical_date", "descendants AS served")
+    served = counts.where("tag != 'any'").selectExpr(
+        "node AS job_id", "try_cast(tag AS date) AS logical_date", "descendants AS served"
+    )
     return (
         broken.join(downstream, "job_id", "left")
         .join(served, list(RUN), "left")

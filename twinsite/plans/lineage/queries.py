@@ -24,6 +24,11 @@ def dataset_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.copy_groups(read_table(spark, data_dir, "job_configs"))
 
 
+def plan_site_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every stored dataset, the copy at another site to restore it from if its own site were lost."""
+    return copies.spare_copies(*read_tables(spark, data_dir, "job_configs", "file_listing"))
+
+
 def replica_data_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest run whose data each replica holds, through any number of copies."""
     return copies.data_origins(*read_tables(spark, data_dir, "run_ledger", "job_configs"))

@@ -23,7 +23,8 @@ def backlog_by_minute(feed: DataFrame) -> DataFrame:
     away when it closes, and a running sum over those turning points gives the count. The oldest pending
     change is the oldest of those that close later: one that opens later cannot be older than it.
     """
-    deliveries = earliest_per_key(feed.select("change_id", "received_at", "committed_at"), ["change_id"], ["received_at"])
+    times = feed.select("change_id", "received_at", "committed_at")
+    deliveries = earliest_per_key(times, ["change_id"], ["received_at"])
     spans = deliveries.select(
         _minute_from("committed_at").alias("opens"), _minute_from("received_at").alias("closes"), "committed_at"
     ).where("opens < closes")
@@ -42,7 +43,8 @@ def backlog_by_minute(feed: DataFrame) -> DataFrame:
     ).where("pending_changes > 0")
     # Day by day first, so that a change that is years late does not become one huge list of minutes.
     days = stretches.selectExpr("*", f"explode(sequence(minute, next_turn - 1, {_MINUTES_PER_DAY}L)) AS day_start")
-    minutes = days.selectExpr("*", f"explode(sequence(day_start, least(day_start + {_MINUTES_PER_DAY}, next_turn) - 1)) AS at")
+    day_end = f"least(day_start + {_MINUTES_PER_DAY}, next_turn) - 1"
+    minutes = days.selectExpr("*", f"explode(sequence(day_start, {day_end})) AS at")
     return minutes.select(
         plus_seconds(moment(_ORIGIN), F.col("at") * 60).alias("moment"), "pending_changes", "oldest_committed_at"
     )

@@ -80,7 +80,8 @@ def ids_missing_from(source: DataFrame, summary: str) -> DataFrame:
 def content_sketches(transactions: DataFrame) -> DataFrame:
     """One site's row count and a theta sketch of its distinct rows, per booking day."""
     sketch = F.theta_sketch_agg(content_hash(transactions.schema), _THETA_BITS)
-    return transactions.groupBy(booking_day().alias("booking_day")).agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
+    days = transactions.groupBy(booking_day().alias("booking_day"))
+    return days.agg(F.count("*").alias("row_count"), sketch.alias("sketch"))
 
 
 def overlap_by_day(source_sketches: DataFrame, target_sketches: DataFrame) -> DataFrame:

@@ -74,7 +74,9 @@ def column_profiles(source: DataFrame, target: DataFrame) -> DataFrame:
         value, nothing = F.col(quoted(field.name)), F.lit(None)
         text, number = (nothing, value) if isinstance(field.dataType, (FloatType, DoubleType)) else (value, nothing)
         return F.struct(
-            F.lit(field.name).alias("column_name"), text.cast("string").alias("text"), number.cast("double").alias("number")
+            F.lit(field.name).alias("column_name"),
+            text.cast("string").alias("text"),
+            number.cast("double").alias("number"),
         )
 
     cells = both_sides(source, target).select("in_source", F.inline(F.array(*map(cell, source.schema))))

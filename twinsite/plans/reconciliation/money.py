@@ -16,7 +16,7 @@ def control_totals(source: DataFrame, target: DataFrame) -> DataFrame:
     """Rows and cents of both sides by booking day and type, with subtotals and a grand total named ``all``."""
     details = (
         both_sides(source, target)
-        .select(booking_day().alias("booking_day"), type_group().alias("type_group"), cents().alias("cents"), "in_source")
+        .withColumns({"booking_day": booking_day(), "type_group": type_group(), "cents": cents()})
         .groupBy("booking_day", "type_group")
         .agg(*side_counts(), *_side_cents())
     )
@@ -96,4 +96,7 @@ def failover_losses(primary: DataFrame, replica: DataFrame) -> DataFrame:
 
 
 def _side_cents() -> list[Column]:
-    return [F.expr("sum(if(in_source, cents, 0)) AS source_cents"), F.expr("sum(if(in_source, 0, cents)) AS target_cents")]
+    return [
+        F.expr("sum(if(in_source, cents, 0)) AS source_cents"),
+        F.expr("sum(if(in_source, 0, cents)) AS target_cents"),
+    ]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from twinsite.concurrency import concurrently
 from twinsite.functions.transactions import TRANSACTION_COLUMNS
 from twinsite.operators.bloom import write_bloom_filter
 from twinsite.operators.compare import compare_copy, row_differences
@@ -42,14 +45,15 @@ def validate_replica_fingerprints(spark: SparkSession, data_dir: str) -> DataFra
     """Whether the sites agree on each booking day, decided from a small manifest that each writes alone."""
     folder = scratch_folder(spark, "manifests")
     manifests = f"{folder}/source", f"{folder}/target"
-    for transactions, manifest in zip(_transactions(spark, data_dir), manifests):
-        ranges.write_day_manifest(transactions, manifest)
+    sites = zip(_transactions(spark, data_dir), manifests)
+    concurrently(spark, (partial(ranges.write_day_manifest, *site) for site in sites))
     return ranges.compare_day_manifests(spark, *manifests)
 
 
 def validate_nested_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts that differ between the sites, at any depth, with the columns in which they do."""
-    return records.record_differences(*read_tables(spark, data_dir, "primary_receipts", "replica_receipts"), "receipt_id")
+    primary, replica = read_tables(spark, data_dir, "primary_receipts", "replica_receipts")
+    return records.record_differences(primary, replica, "receipt_id")
 
 
 def replica_row_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +66,11 @@ def replica_id_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.key_differences(*_transactions(spark, data_dir), "transaction_id")
 
 
+def explain_replica_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction id that differs between the sites, and whether merging the change feed would mend it."""
+    return records.drift_causes(*read_tables(spark, data_dir, *_BOTH_SITES, "transaction_changes"))
+
+
 def sampled_replica_audit(spark: SparkSession, data_dir: str, fraction: float = 0.05, seed: int = 42) -> DataFrame:
     """A spot check of the replica on a repeatable sample of transaction ids."""
     return records.audit_sample(*_transactions(spark, data_dir), "transaction_id", fraction, seed)

@@ -8,21 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinsite.errors import InvalidSetting
-from twinsite.functions.transactions import booking_day, serial
+from twinsite.functions.transactions import NO_SERIAL, booking_day, serial, serial_range
 from twinsite.operators.compare import both_sides
 from twinsite.operators.fingerprints import compare_fingerprints, fingerprints
 from twinsite.operators.timelines import episodes
 from twinsite.workspace import materialize
 
 RANGE_WIDTHS = (1_000_000, 10_000, 100)
-NO_SERIAL = -1
 
 _MANIFEST_COLUMNS = "booking_day string, row_count bigint, fingerprint string"
 
 
 def write_day_manifest(transactions: DataFrame, path: str) -> None:
-    """Store one site's row count and fingerprint per booking day. It needs nothing from the other site."""
-    fingerprints(transactions, booking_day=booking_day()).write.parquet(path, mode="overwrite")
+    """Store one site's row count and fingerprint per booking day in a new folder, without the other site."""
+    fingerprints(transactions, booking_day=booking_day()).write.parquet(path)
 
 
 def compare_day_manifests(spark: SparkSession, source_manifest: str, target_manifest: str) -> DataFrame:
@@ -65,7 +64,7 @@ def drifted_ranges(source: DataFrame, target: DataFrame, widths: Sequence[int] =
     narrowest = min(widths)
     if narrowest < 1 or any(width % narrowest for width in widths):
         raise InvalidSetting(f"the widths must be positive multiples of the narrowest: {widths}")
-    start = F.coalesce(F.call_function("div", serial(), F.lit(narrowest)) * narrowest, F.lit(NO_SERIAL))
+    start = serial_range(narrowest)
     finest = compare_fingerprints(fingerprints(source, start=start), fingerprints(target, start=start))
     return (
         finest.withColumn("range_width", F.explode(F.lit(list(widths)).cast("array<bigint>")))

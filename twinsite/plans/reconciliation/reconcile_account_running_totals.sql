@@ -8,7 +8,8 @@ WITH sides AS (
            CASE WHEN abs(amount) <= 1e12 THEN CAST(round(amount * 100) AS BIGINT) ELSE 0 END AS cents
     FROM sides
     WHERE account_number IS NOT NULL
-      AND strftime(try_strptime(transaction_timestamp, '%c'), '%c') = transaction_timestamp AND transaction_timestamp >= '0001'
+      AND strftime(try_strptime(transaction_timestamp, '%c'), '%c') = transaction_timestamp
+      AND transaction_timestamp >= '0001'
 )
 SELECT DISTINCT account_number, booked_at,
        CAST(sum(cents * s) OVER so_far AS BIGINT) AS source_cents,

@@ -4,7 +4,8 @@ WITH sides AS (
     UNION ALL BY NAME
     SELECT *, 0 AS s, 1 AS t FROM replica_transactions
 ), bookings AS (
-    SELECT CASE WHEN strftime(try_strptime(transaction_timestamp, '%c'), '%c') = transaction_timestamp AND transaction_timestamp >= '0001'
+    SELECT CASE WHEN strftime(try_strptime(transaction_timestamp, '%c'), '%c') = transaction_timestamp
+          AND transaction_timestamp >= '0001'
                 THEN left(transaction_timestamp, 10) ELSE 'undated' END AS day,
            CASE WHEN transaction_type IN ('DEPOSIT', 'WITHDRAWAL', 'TRANSFER', 'PAYMENT')
                 THEN transaction_type ELSE 'other' END AS kind,

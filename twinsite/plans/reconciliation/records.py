@@ -6,54 +6,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from twinsite.errors import InvalidSetting, ValidationFailed
+from twinsite.functions.transactions import TRANSACTION_COLUMNS
 from twinsite.functions.values import content_hash
-from twinsite.operators.compare import both_sides, differing_columns, side_counts, tally_rows
+from twinsite.operators.changes import REMOVED, net_changes
+from twinsite.operators.compare import both_sides, differing_columns, side_counts
+from twinsite.operators.fingerprints import ROW_HASH, same_content
 from twinsite.operators.skew import salted_join
 from twinsite.workspace import materialize
 
 
 def compare_by_key(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """Per key: its rows on each side, whether it ``matches``, and whether it has the ``same_rows`` at least.
+    """Per key: its rows on each side, and whether it ``matches``: both hold the same rows equally often.
 
-    A key matches if both sides hold the same rows for it equally often. The first shuffle is by whole
-    row, so a key with very many rows is spread out and arrives at the second as a few partial counts.
+    Rows are reduced to their hashes and summed before the one shuffle, which also shrinks a hot key.
     """
-    return (
-        tally_rows(source, target)
-        .groupBy(key)
-        .agg(
-            F.expr("sum(source_copies) AS source_rows"),
-            F.expr("sum(target_copies) AS target_rows"),
-            F.expr("bool_and(source_copies = target_copies) AS matches"),
-            F.expr("bool_and(source_copies > 0 AND target_copies > 0) AS same_rows"),
-        )
-    )
+    hashed = (side.select(key, content_hash(side.schema).alias(ROW_HASH)) for side in (source, target))
+    matches = same_content("in_source", "NOT in_source").alias("matches")
+    return both_sides(*hashed).groupBy(key).agg(*side_counts(), matches)
 
 
 def key_differences(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Classify each key whose rows differ as ``missing``, ``unexpected``, ``miscounted`` or ``changed``.
 
     A key may have several rows on a side. ``changed_columns`` names the columns whose set of values for
-    the key differs; only the rows of changed keys, usually few, are taken apart to find them.
+    the key differs. Only the rows of differing keys that both sides have, usually few, are taken apart.
     """
+    differing = materialize(compare_by_key(source, target, key).where("NOT matches"), "differing-keys")
+    shared = differing.where("source_rows > 0 AND target_rows > 0").select(key)
+    changed = _changed_columns(salted_join(both_sides(source, target), shared, [key], "left_semi"), key)
     status = """CASE WHEN target_rows = 0 THEN 'missing' WHEN source_rows = 0 THEN 'unexpected'
-                     WHEN same_rows THEN 'miscounted' ELSE 'changed' END AS status"""
-    compared = compare_by_key(source, target, key).where("NOT matches")
-    differing = materialize(compared.selectExpr(key, status, "source_rows", "target_rows"), "differing-keys")
-
-    columns = [name for name in source.columns if name != key]
-    changed = salted_join(both_sides(source, target), differing.where("status = 'changed'").select(key), [key], "left_semi")
-    one_sided_values = (
-        changed.groupingSets([(key, name) for name in columns], key, *columns)
+                     WHEN changed_columns IS NULL THEN 'miscounted' ELSE 'changed' END AS status"""
+    return differing.join(changed, key, "left").selectExpr(key, status, "source_rows", "target_rows", "changed_columns")
+
+
+def _changed_columns(sides: DataFrame, key: str) -> DataFrame:
+    """The keys with a row that only one side has, each with the columns in which a value is one-sided too."""
+    columns = [name for name in sides.columns if name not in (key, "in_source")]
+    one_sided = (
+        sides.groupingSets([(key, *columns), *((key, name) for name in columns)], key, *columns)
         .agg(
-            F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns)).alias("column_name"),
+            F.array_compact(F.array(*(F.when(F.grouping(name) == 0, name) for name in columns))).alias("compared"),
             F.expr("min(in_source) = max(in_source) AS one_sided"),
         )
         .where("one_sided")
     )
-    names = F.concat_ws(",", *(F.when(F.bool_or(F.col("column_name") == name), name) for name in columns))
-    return differing.join(one_sided_values.groupBy(key).agg(names.alias("names")), key, "left").selectExpr(
-        *differing.columns, "if(status = 'changed', coalesce(names, ''), NULL) AS changed_columns"
+    names = (F.when(F.bool_or(F.col("compared") == F.lit([name])), name) for name in columns)
+    return one_sided.groupBy(key).agg(F.concat_ws(",", *names).alias("changed_columns"))
+
+
+def drift_causes(primary: DataFrame, replica: DataFrame, feed: DataFrame) -> DataFrame:
+    """Tell lag from damage: each transaction id that differs between the sites, with its ``cause``.
+
+    ``pending_change`` means that the id's latest change, named in ``change_id``, makes the sites agree, so
+    merging the feed is enough. With ``incomplete_feed`` they would still differ after it, and of an
+    ``unexplained`` id the feed knows nothing; those two need a repair or a failback.
+    """
+    row_hash = content_hash(primary.select(*TRANSACTION_COLUMNS).schema).alias(ROW_HASH)
+
+    def hashed(rows: DataFrame, place: str, *carried: str) -> DataFrame:
+        return rows.select("transaction_id", row_hash, F.expr(f"{place} AS place"), *carried)
+
+    latest = hashed(net_changes(feed, "change_id"), f"if({REMOVED}, 'deleted', 'feed')", "change_id")
+    cause = """CASE WHEN change_id IS NULL THEN 'unexplained' WHEN mended THEN 'pending_change'
+                    ELSE 'incomplete_feed' END AS cause"""
+    return (
+        hashed(primary, "'primary'")
+        .union(hashed(replica, "'replica'"))
+        .unionByName(latest, allowMissingColumns=True)
+        .groupBy("transaction_id")
+        .agg(
+            F.expr("count_if(place = 'primary') AS source_rows"),
+            F.expr("count_if(place = 'replica') AS target_rows"),
+            F.expr("max(change_id) AS change_id"),
+            same_content("place = 'primary'", "place = 'replica'").alias("matches"),
+            same_content("place = 'primary'", "place = 'feed'").alias("mended"),
+        )
+        .where("NOT matches")
+        .selectExpr("transaction_id", "source_rows", "target_rows", "change_id", cause)
     )
 
 
@@ -68,7 +97,9 @@ def record_differences(source: DataFrame, target: DataFrame, key: str) -> DataFr
         raise ValidationFailed(f"records cannot be compared, the sides differ in {', '.join(differing)}")
     fields = sorted((field for field in source.schema if field.name != key), key=lambda field: field.name)
     hashes = [content_hash([field]).alias(f"hash_{place}") for place, field in enumerate(fields)]
-    varying = (F.when(F.expr(f"min(hash_{place}) != max(hash_{place})"), field.name) for place, field in enumerate(fields))
+    varying = (
+        F.when(F.expr(f"min(hash_{place}) != max(hash_{place})"), field.name) for place, field in enumerate(fields)
+    )
     compared = (
         both_sides(source.select(key, *hashes), target.select(key, *hashes))
         .groupBy(key)
@@ -88,17 +119,19 @@ def audit_sample(source: DataFrame, target: DataFrame, key: str, fraction: float
     if not 0 < fraction <= 1:
         raise InvalidSetting(f"the sampled fraction must be above 0 and at most 1, not {fraction}")
     drawn = f"xxhash64({seed:d}L, {key}) <= {int(fraction * 2**64) - 2**63 - 1}L"
-    return compare_by_key(source.where(drawn), target.where(drawn), key).drop("same_rows")
+    return compare_by_key(source.where(drawn), target.where(drawn), key)
 
 
 def orphan_receipts(receipts: DataFrame, replica: DataFrame, primary: DataFrame) -> DataFrame:
     """Receipts whose transaction the replica lacks; ``recoverable`` if the next sync would bring it."""
+    linked = receipts.select("receipt_id", "transaction_id").where("transaction_id IS NOT NULL")
+    # While the receipts' ids fit a broadcast, Spark applies the semi-join in the scans and shuffles only those.
     whereabouts = (
         both_sides(primary.select("transaction_id"), replica.select("transaction_id"))
         .groupBy("transaction_id")
         .agg(F.expr("bool_and(in_source) AS only_in_primary"))
+        .join(linked.select("transaction_id").distinct(), "transaction_id", "left_semi")
     )
-    linked = receipts.select("receipt_id", "transaction_id").where("transaction_id IS NOT NULL")
     return (
         salted_join(linked, whereabouts, ["transaction_id"], "left")
         .where("only_in_primary IS NOT FALSE")

@@ -11,7 +11,8 @@ WITH compared AS (
                CASE WHEN bool_or(p.payee IS DISTINCT FROM r.payee) THEN 'payee' END,
                CASE WHEN bool_or(p.printed IS DISTINCT FROM r.printed) THEN 'printed' END,
                CASE WHEN bool_or(p.seal IS DISTINCT FROM r.seal) THEN 'seal' END,
-               CASE WHEN bool_or(list_sort(map_entries(p.tags)) IS DISTINCT FROM list_sort(map_entries(r.tags))) THEN 'tags' END,
+               CASE WHEN bool_or(list_sort(map_entries(p.tags)) IS DISTINCT FROM list_sort(map_entries(r.tags)))
+                    THEN 'tags' END,
                CASE WHEN bool_or(p.transaction_id IS DISTINCT FROM r.transaction_id) THEN 'transaction_id' END,
                CASE WHEN bool_or(p.value_date IS DISTINCT FROM r.value_date) THEN 'value_date' END
            ) AS names

@@ -26,7 +26,8 @@ def with_upstream(requests: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def upstream_events(ledger: DataFrame) -> DataFrame:
     """The events that a gate looks at: those of the task that ends a run."""
-    return ledger.where("task = 'validate'").selectExpr("job_id AS upstream_job_id", "logical_date", *EVENT_ORDER, "state")
+    validations = ledger.where("task = 'validate'")
+    return validations.selectExpr("job_id AS upstream_job_id", "logical_date", *EVENT_ORDER, "state")
 
 
 def decide_as_of(
@@ -97,7 +98,8 @@ def decide_on_arrival(requests: DataFrame, events: DataFrame, timeout: int = GAT
     asked = requests.select("request_id", *UPSTREAM_RUN, "requested_at")
     around = as_of_join(asked, events, UPSTREAM_RUN, "requested_at", EVENT_ORDER, "event", next_where=_IS_FINAL)
     deadline = plus_seconds("requested_at", timeout)
-    deciding = F.when(F.expr(f"event.{_IS_FINAL}"), F.col("event")).when(F.col("next_event.ts") <= deadline, F.col("next_event"))
+    next_in_time = F.when(F.col("next_event.ts") <= deadline, F.col("next_event"))
+    deciding = F.when(F.expr(f"event.{_IS_FINAL}"), F.col("event")).otherwise(next_in_time)
     return around.withColumn("deciding", deciding).select(
         "request_id",
         F.coalesce(gate_decision(F.col("deciding.state")), F.lit("timeout")).alias("decision"),

@@ -34,10 +34,10 @@ def task_attempts(ledger: DataFrame) -> DataFrame:
     )
 
 
-def timed_writes(ledger: DataFrame) -> DataFrame:
-    """The attempts at a write, good or bad, that have a start and a later end."""
+def timed_writes(ledger: DataFrame, *carried: str) -> DataFrame:
+    """The attempts at a write, good or bad, that have a start and a later end, with the ``carried`` columns."""
     attempts = task_attempts(ledger.where("task = 'write'"))
-    return attempts.where("started_at < ended_at").select(*RUN, "attempt", "started_at", "ended_at")
+    return attempts.where("started_at < ended_at").select(*RUN, "attempt", "started_at", "ended_at", *carried)
 
 
 def logged_counts(ledger: DataFrame) -> DataFrame:

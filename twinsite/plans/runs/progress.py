@@ -16,8 +16,9 @@ SYNC_INTERVAL_SECONDS = 86_400
 
 def resume_points(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
     """The unfinished runs, each with the first task whose latest state is not success."""
+    states = (f"max(if(task = '{task}', struct(ts, event_id, state), NULL)).state AS {task}" for task in SYNC_TASKS)
     runs = ledger.groupBy(*RUN).agg(
-        *(F.expr(f"max(if(task = '{task}', struct(ts, event_id, state), NULL)).state AS {task}") for task in SYNC_TASKS),
+        *map(F.expr, states),
         F.expr("max(attempt) + 1 AS next_attempt"),
         F.expr("max(ts) AS last_event_at"),
     )
@@ -66,7 +67,9 @@ def missed_stretches(jobs: DataFrame, ledger: DataFrame, period: Period) -> Data
         (F.lead("logical_date").over(Window.partitionBy("job_id").orderBy("logical_date")) - 1).alias("last_date"),
     )
     return gaps.where("first_date <= last_date").select(
-        "*", F.expr("datediff(last_date, first_date) + 1 AS missed_days"), (F.col("last_date") == period.last).alias("ongoing")
+        "*",
+        F.expr("datediff(last_date, first_date) + 1 AS missed_days"),
+        (F.col("last_date") == period.last).alias("ongoing"),
     )
 
 

@@ -38,6 +38,16 @@ def site_peak_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.daily_peak_writes(*read_tables(spark, data_dir, "run_ledger", "job_configs"))
 
 
+def failures_by_site_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often tasks fail while their target site's storage is ready, in safe mode or unreachable."""
+    return sites.failure_rates_by_health(*read_tables(spark, data_dir, "run_ledger", "job_configs", "site_probes"))
+
+
+def route_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copies, rows and busy seconds between each pair of sites per day, to size the links between them."""
+    return sites.daily_route_volumes(*read_tables(spark, data_dir, "run_ledger", "job_configs"))
+
+
 def run_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unfinished runs, and the task at which each must be restarted."""
     return progress.resume_points(*read_tables(spark, data_dir, "run_ledger", "job_configs"))

@@ -1,7 +1,9 @@
 -- The age of each sync's last validation at the end of every due day.
 WITH due (job_id, report_date) AS (
     SELECT job_id,
-           CAST(unnest(generate_series(greatest(start_date, DATE '2025-05-17'), DATE '2025-06-13', INTERVAL 1 DAY)) AS DATE)
+           CAST(unnest(generate_series(
+               greatest(start_date, DATE '2025-05-17'), DATE '2025-06-13', INTERVAL 1 DAY
+           )) AS DATE)
     FROM job_configs WHERE kind = 'sync'
 )
 SELECT d.job_id, report_date, max(ts) AS last_good_at,

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from twinsite.functions.times import seconds_between
 from twinsite.operators.scans import Measure, ordered_scan
 from twinsite.operators.timelines import as_of_join, episodes
-from twinsite.plans.runs.ledger import timed_writes
+from twinsite.plans.runs.ledger import sync_jobs, timed_writes
 
 # What the status page of a storage service says while it accepts no writes.
 SAFE_MODE_NOTICE = "Safemode is on"
@@ -41,7 +42,9 @@ def readiness(requests: DataFrame, jobs: DataFrame, probes: DataFrame) -> DataFr
         "request_id", "requested_at", f"stack({len(_CHECKS)}, {needs}) AS (check_name, site_id, service)"
     )
     probed = as_of_join(checks, probe_health(probes), _SERVICE, "requested_at", _PROBE_ORDER, "probe")
-    outcomes = (f"coalesce(max(if(check_name = '{check}', probe.health, NULL)), 'unknown') AS {check}" for check in _CHECKS)
+    outcomes = (
+        f"coalesce(max(if(check_name = '{check}', probe.health, NULL)), 'unknown') AS {check}" for check in _CHECKS
+    )
     all_ready = " AND ".join(f"{check} = 'ready'" for check in _CHECKS)
     return probed.groupBy("request_id").agg(*map(F.expr, outcomes)).selectExpr("*", f"{all_ready} AS may_start")
 
@@ -67,15 +70,34 @@ def downtime_windows(probes: DataFrame) -> DataFrame:
     )
 
 
+def failure_rates_by_health(ledger: DataFrame, jobs: DataFrame, probes: DataFrame) -> DataFrame:
+    """Per target site and task, how often tasks failed under each ``storage_health`` that the latest probe showed.
+
+    A high rate while the storage is ``ready`` points at the jobs; one only in safe mode points at the site.
+    """
+    endings = (
+        ledger.where("state IN ('success', 'failed')")
+        .select("event_id", "job_id", "task", "state", "ts")
+        .distinct()
+        .join(_target_sites(jobs), "job_id")
+    )
+    storage = probe_health(probes).where("service = 'storage'").drop("service")
+    return (
+        as_of_join(endings, storage, ["site_id"], "ts", _PROBE_ORDER, "probe")
+        .groupBy("site_id", "task", F.expr("coalesce(probe.health, 'unknown') AS storage_health"))
+        .agg(F.expr("count(*) AS endings"), F.expr("count_if(state = 'failed') AS failures"))
+        .selectExpr("*", "failures / endings AS failure_rate")
+    )
+
+
 def daily_peak_writes(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per site and date: the writes that started, the most that were active at once, and when that first was.
 
     Every write adds one at its start and takes one away at its end; the running sum is the load.
     """
-    sites = jobs.selectExpr("job_id", "target_site_id AS site_id").where("site_id IS NOT NULL")
     turns = (
         timed_writes(ledger)
-        .join(sites, "job_id")
+        .join(_target_sites(jobs), "job_id")
         .selectExpr("site_id", "stack(2, started_at, 1, ended_at, -1) AS (at, step)")
         .groupBy("site_id", "at")
         .agg(F.expr("sum(step) AS step"), F.expr("count_if(step > 0) AS starts"))
@@ -87,3 +109,26 @@ def daily_peak_writes(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
         .agg(F.expr("sum(starts) AS started_writes"), F.expr("min(struct(-active AS calm, at)) AS peak"))
         .selectExpr("site_id", "write_date", "started_writes", "-peak.calm AS peak_writes", "peak.at AS peak_at")
     )
+
+
+def daily_route_volumes(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per pair of sites and date: the copies that started, the rows that arrived, and the seconds spent on them.
+
+    A failed copy brings no rows but keeps the link busy all the same, so its seconds count.
+    """
+    route = ["source_site_id", "target_site_id"]
+    return (
+        timed_writes(ledger, "succeeded_at", "record_count")
+        .join(sync_jobs(jobs).select("job_id", *route).dropna(), "job_id")
+        .groupBy(*route, F.expr("date(started_at) AS copy_date"))
+        .agg(
+            F.expr("count(*) AS copies"),
+            F.expr("count_if(succeeded_at IS NULL) AS failed_copies"),
+            F.expr("sum(if(succeeded_at IS NOT NULL AND record_count > 0, record_count, 0)) AS copied_rows"),
+            F.sum(seconds_between("started_at", "ended_at")).cast("double").alias("busy_seconds"),
+        )
+    )
+
+
+def _target_sites(jobs: DataFrame) -> DataFrame:
+    return jobs.selectExpr("job_id", "target_site_id AS site_id").where("site_id IS NOT NULL")

@@ -1,7 +1,8 @@
 -- Nearest-rank percentiles of the durations of successful task attempts.
 WITH durations AS (
     SELECT job_id, task,
-           (epoch_us(max(ts) FILTER (state = 'success')) - epoch_us(min(ts) FILTER (state = 'running'))) / 1e6 AS seconds
+           (epoch_us(max(ts) FILTER (state = 'success'))
+            - epoch_us(min(ts) FILTER (state = 'running'))) / 1e6 AS seconds
     FROM run_ledger GROUP BY job_id, logical_date, task, attempt HAVING seconds >= 0
 ), grouped AS (
     SELECT target_site_id, kind, task, count(*) AS attempts, list(seconds ORDER BY seconds) AS ascending
