@@ -26,7 +26,8 @@ def quoted(name: str) -> str:
 
 def groupable(field: StructField) -> Column:
     """A stand-in for the column that can be grouped, and is equal exactly when the values are."""
-    return F.expr(_canonical(quoted(field.name), field.dataType))
+    value = quoted(field.name)
+    return F.expr(f"if(isnull({value}), NULL, {_canonical(value, field.dataType)})")
 
 
 def content_hash(fields: Iterable[StructField]) -> Column:
