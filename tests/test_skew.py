@@ -89,6 +89,14 @@ def test_ordered_scan_equals_brute_force(spark, keys):
     assert bag(result) == bag((*row, *(measured(row, *measure) for measure in wanted)) for row in rows)
 
 
+@pytest.mark.usefixtures("everything_is_large")
+def test_cuts_from_another_table_do_not_change_a_scan(spark):
+    rows = frame(spark, "key string, place int, value int", random_rows())
+    unlike = rows.selectExpr("key", "place * 3 + 100 AS place").where("key IS NOT NULL")
+    scanned = ordered_scan(rows, ["key"], ["place"], cut_from=unlike, total=Measure("sum", "value"))
+    assert bag(scanned) == bag(rows.selectExpr("*", "sum(value) OVER (PARTITION BY key ORDER BY place)"))
+
+
 @pytest.mark.parametrize(
     "operator",
     [

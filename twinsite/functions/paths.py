@@ -18,12 +18,15 @@ def segments(path: Column | str) -> Column:
 
 def normal_path(path: Column | str) -> Column:
     """The path with exactly one slash before each segment. Empty text if it has no segment."""
-    return F.array_join(F.array_prepend(segments(path), ""), "/")
+    text = as_column(path)
+    # Listed paths are nearly always normal already, and seeing that is far cheaper than rebuilding them.
+    is_normal = text.startswith("/") & ~text.endswith("/") & ~text.contains("//")
+    return F.when(is_normal, text).otherwise(F.array_join(F.array_prepend(segments(text), ""), "/"))
 
 
 def path_depth(normal: Column | str) -> Column:
     """The number of segments of a normal path."""
-    return F.length(normal) - F.length(F.replace(normal, F.lit("/")))
+    return F.octet_length(normal) - F.octet_length(F.replace(normal, F.lit("/")))
 
 
 def leading_path(normal: Column | str, depth: Column | str) -> Column:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from twinsite.errors import InvalidSetting
 from twinsite.functions.values import as_column
 
+EPOCH = date(1970, 1, 1)
+
 
 @dataclass(frozen=True)
 class Period:

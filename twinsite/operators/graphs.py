@@ -188,4 +188,4 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _replace_with_root(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.selectExpr(f"node AS {column}", "root"), column, "left")
-    return joined.withColumn(column, F.coalesce("root", column)).drop("root")
+    return joined.withColumn(column, F.coalesce("root", column)).select(*rows.columns)

@@ -28,6 +28,8 @@ CUTS_PER_PARTITION = 16
 # A group that draws fewer cuts than this is a fraction of one partition's work, and is left whole.
 _FEWEST_CUTS = 4
 
+_SLICE = ["_group", "_slice"]
+
 
 class Span(Enum):
     """The rows of its group that a row's measure covers."""
@@ -47,76 +49,93 @@ class Measure:
     span: Span = Span.SO_FAR
 
 
-def ordered_scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure) -> DataFrame:
+def ordered_scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut_from: DataFrame | None = None, **measures: Measure
+) -> DataFrame:
     """Add each measure as a column, as a window over ``keys`` in ascending ``order`` would.
 
     Without keys, all rows form one group. Rows that tie in ``order`` cannot be cut apart, so combine or
-    deduplicate them first. The input is read up to three times; materialize one that is costly to make.
+    deduplicate them first. The input is read up to three times. If it is costly to make, materialize it,
+    or name in ``cut_from`` a cheaper table with much the same keys and positions to draw the cuts from.
     """
     valued = rows.selectExpr("*", *(f"{measure.value} AS _own_{name}" for name, measure in measures.items()))
-    cuts = _cut_points(rows, keys, order)
+    cuts = _cut_points(rows if cut_from is None else cut_from.select(*keys, *order).distinct(), keys, order)
     if keys and not cuts.num_rows:
         windows = (f"{_over(name, measure, keys, order, measure.span)} AS {name}" for name, measure in measures.items())
         return valued.selectExpr(*rows.columns, *windows)
-    return _scan_slices(_with_slices(valued, keys, order, cuts), keys, order, measures).select(*rows.columns, *measures)
+
+    schema = rows.selectExpr(_key(keys), f"array({_position(order)}) AS _cuts", "0 AS _group").schema
+    cut_groups = rows.sparkSession.createDataFrame(cuts, schema.toNullable())
+    sliced = _with_slices(valued, keys, order, cut_groups, max(map(len, cuts["_cuts"]), default=1))
+    part = ["_task", *keys, "_slice"]
+    near = (f"{_over(name, measure, part, order, measure.span)} AS _near_{name}" for name, measure in measures.items())
+    return (
+        _dealt_to_tasks(sliced, keys)
+        .selectExpr("*", *near)
+        .join(F.broadcast(_over_other_slices(sliced, cut_groups, measures)), _SLICE, "left")
+        .selectExpr(*rows.columns, *(f"{_combined(name, measure)} AS {name}" for name, measure in measures.items()))
+    )
 
 
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table:
-    """For each large group: the hash of its keys, and the sorted list of positions at which to cut it."""
-    lots = rows.selectExpr(f"xxhash64({', '.join([*keys, *order])}) AS lot", _group(keys), f"{_position(order)} AS cut")
+    """For each large group: its ``_key``, the sorted positions of its ``_cuts``, and a ``_group`` number."""
+    lots = rows.selectExpr(f"xxhash64({', '.join([*keys, *order])}) AS lot", _key(keys), f"{_position(order)} AS cut")
     drawn = (
         lots.where(f"lot <= {2**64 // ROWS_PER_SLICE - 2**63 - 1}L")
         .orderBy("lot")
         .limit(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
     )
-    per_group = drawn.groupBy("_group").agg(F.expr("sort_array(collect_set(cut)) AS _cuts"))
-    return per_group.where(f"size(_cuts) >= {_FEWEST_CUTS}").toArrow()
+    per_group = drawn.groupBy("_key").agg(F.expr("sort_array(collect_set(cut)) AS _cuts"))
+    cuts = per_group.where(f"size(_cuts) >= {_FEWEST_CUTS}").toArrow()
+    return cuts.append_column("_group", pa.array(range(cuts.num_rows), pa.int32()))
 
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: pa.Table) -> DataFrame:
-    """Add ``_slice``, the number of its group's cuts at or before the row, and whether the group ``_is_cut``."""
-    schema = rows.selectExpr(_group(keys), f"array({_position(order)}) AS _cuts").schema
-    table = rows.sparkSession.createDataFrame(cuts, schema)
+def _with_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], cut_groups: DataFrame, most_cuts: int
+) -> DataFrame:
+    """Add the row's ``_group``, null if that is left whole, and its ``_slice``: the cuts at or before it."""
     if keys:
-        located = rows.selectExpr("*", _group(keys)).join(F.broadcast(table), "_group", "left")
+        located = rows.selectExpr("*", _key(keys)).join(F.broadcast(cut_groups), "_key", "left")
     else:
-        located = rows.withColumn("_cuts", table.select("_cuts").scalar())
+        located = rows.withColumns({"_cuts": cut_groups.select("_cuts").scalar(), "_group": F.lit(0)})
 
     # A binary search, unrolled so that it stays in generated code and the list of cuts is never copied.
-    located = located.selectExpr("*", "0 AS _slice")
-    for power in reversed(range(max(map(len, cuts["_cuts"]), default=1).bit_length())):
-        step = f"_slice + if(get(_cuts, _slice + {2**power - 1}) <= {_position(order)}, {2**power}, 0)"
+    located = located.selectExpr("*", f"{_position(order)} AS _position", "0 AS _slice")
+    for power in reversed(range(most_cuts.bit_length())):
+        step = f"_slice + if(get(_cuts, _slice + {2**power - 1}) <= _position, {2**power}, 0)"
         located = located.withColumn("_slice", F.expr(step))
-    return located.selectExpr(*rows.columns, "_slice", "_cuts IS NOT NULL AS _is_cut")
+    return located.select(*rows.columns, *_SLICE)
 
 
-def _scan_slices(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
-) -> DataFrame:
-    """Combine each measure within the row's own slice with the same measure over the totals of the others."""
-    group, part = [*keys, "_is_cut"], [*keys, "_slice"]
-    totals, far, near, combined = [], [], [], {}
+def _dealt_to_tasks(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give a group's slices to one ``_task`` after another. Hashing them would pile several onto one."""
+    tasks = shuffle_partitions(sliced.sparkSession)
+    task = f"int(pmod(bigint(hash({', '.join(keys) or '0'})) + _slice, {tasks})) AS _task"
+    return sliced.selectExpr("*", task).repartitionById(tasks, "_task")
+
+
+def _over_other_slices(sliced: DataFrame, cut_groups: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
+    """For every slice of a group that is cut: each measure over the totals of the slices that its span covers."""
+    totals, far = [], []
     for name, measure in measures.items():
-        other_slices = Span.BEFORE if measure.span is Span.SO_FAR else measure.span
+        span = Span.BEFORE if measure.span is Span.SO_FAR else measure.span
         totals.append(F.expr(f"{measure.function}(_own_{name}) AS _own_{name}"))
-        far.append(f"{_over(name, measure, group, ['_slice'], other_slices)} AS _far_{name}")
-        near.append(f"{_over(name, measure, part, order, measure.span)} AS _near_{name}")
-        combined[name] = F.expr(_combine(measure, f"_near_{name}", f"_far_{name}"))
+        far.append(f"{_over(name, measure, ['_group'], ['_slice'], span)} AS _far_{name}")
 
-    # Structs are equal when their null members are, so groups with a null key find their totals too.
-    slice_key = f"struct({', '.join(part)}) AS _slice_key"
-    carried = sliced.where("_is_cut").groupBy(*group, "_slice").agg(*totals).selectExpr(slice_key, *far)
-    # Asked for outright: Spark would take input that is partitioned by the keys alone to be spread enough.
-    scanned = sliced.repartition(*part).selectExpr("*", *near).selectExpr("*", slice_key)
-    return scanned.join(F.broadcast(carried), "_slice_key", "left").withColumns(combined)
+    # Rows without a value add nothing. Saying so lets Spark skip a whole branch of a union that has none.
+    counting = sliced.where("_group IS NOT NULL").where(" OR ".join(f"_own_{name} IS NOT NULL" for name in measures))
+    every_slice = cut_groups.selectExpr("_group", "explode(sequence(0, size(_cuts))) AS _slice")
+    slices = counting.unionByName(every_slice, allowMissingColumns=True).groupBy(*_SLICE).agg(*totals)
+    return slices.selectExpr(*_SLICE, *far)
 
 
-def _group(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys) or '0'}) AS _group"
+def _key(keys: Sequence[str]) -> str:
+    # Structs are equal when their null members are, so a group with a null key is cut like any other.
+    return f"struct({', '.join(keys) or '0'}) AS _key"
 
 
 def _position(order: Sequence[str]) -> str:
-    return f"struct({', '.join(order)})"
+    return order[0] if len(order) == 1 else f"struct({', '.join(order)})"
 
 
 def _over(name: str, measure: Measure, partition: Sequence[str], order: Sequence[str], span: Span) -> str:
@@ -129,7 +148,8 @@ def _over(name: str, measure: Measure, partition: Sequence[str], order: Sequence
     return f"{measure.function}(_own_{name}) OVER ({window})"
 
 
-def _combine(measure: Measure, near: str, far: str) -> str:
+def _combined(name: str, measure: Measure) -> str:
+    near, far = f"_near_{name}", f"_far_{name}"
     if measure.span is Span.WHOLE:
         return f"coalesce({far}, {near})"
     if measure.function == "sum":

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsite.functions.times import moment, seconds_between
+from twinsite.functions.times import EPOCH, moment, seconds_between
 from twinsite.operators.scans import Measure, Span, ordered_scan
 
 
@@ -93,7 +92,7 @@ def overlap_join(
     width = int(lengths.toDF("seconds").agg(F.avg("seconds")).first()[0] or 0) + 1
 
     def cell(time: Column | str) -> Column:
-        return F.floor(seconds_between(moment(date(1970, 1, 1)), time).cast("bigint") / width)
+        return F.floor(seconds_between(moment(EPOCH), time).cast("bigint") / width)
 
     def in_cells(rows: DataFrame, start: str, end: str) -> DataFrame:
         return rows.where(f"{start} < {end}").withColumn("_cell", F.explode(F.sequence(cell(start), cell(end))))

@@ -43,8 +43,9 @@ def spare_copies(jobs: DataFrame, listing: DataFrame) -> DataFrame:
     That is the most recently written location of its group at another site whose files are all readable.
     The best copies of the two best sites serve a whole group, so no two of its locations are ever paired.
     """
-    stored = grouped_locations(jobs).join(location_contents(listing).where("files > 0"), list(LOCATION))
-    stored = materialize(stored, "stored-copies")
+    grouped = grouped_locations(jobs)
+    contents = location_contents(listing, grouped).where("files > 0")
+    stored = materialize(grouped.join(contents, list(LOCATION)), "stored-copies")
     finalists = (
         stored.where("unreadable = 0")
         .groupBy("group_id", "site_id")

@@ -21,6 +21,7 @@ def version_history(feed: DataFrame) -> DataFrame:
         changes,
         ["transaction_id"],
         ["committed_at", "change_id"],
+        cut_from=feed,
         version=Measure("sum", "if(is_delete, 0, 1)"),
         successor=Measure("min", "struct(committed_at, change_id, is_delete)", Span.AFTER),
     )

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsite.functions.times import moment, plus_seconds, seconds_between
+from twinsite.functions.times import EPOCH, moment, plus_seconds, seconds_between
 from twinsite.operators.scans import Measure, Span, ordered_scan
 from twinsite.operators.timelines import earliest_per_key
 from twinsite.workspace import materialize
 
-_ORIGIN = date(1970, 1, 1)
 _MINUTES_PER_DAY = 1440
 
 
@@ -46,10 +43,10 @@ def backlog_by_minute(feed: DataFrame) -> DataFrame:
     day_end = f"least(day_start + {_MINUTES_PER_DAY}, next_turn) - 1"
     minutes = days.selectExpr("*", f"explode(sequence(day_start, {day_end})) AS at")
     return minutes.select(
-        plus_seconds(moment(_ORIGIN), F.col("at") * 60).alias("moment"), "pending_changes", "oldest_committed_at"
+        plus_seconds(moment(EPOCH), F.col("at") * 60).alias("moment"), "pending_changes", "oldest_committed_at"
     )
 
 
 def _minute_from(time: str) -> Column:
     """The number of the first whole minute at or after a time."""
-    return F.ceil(seconds_between(moment(_ORIGIN), time) / 60).cast("bigint")
+    return F.ceil(seconds_between(moment(EPOCH), time) / 60).cast("bigint")

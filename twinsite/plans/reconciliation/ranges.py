@@ -11,12 +11,14 @@ from twinsite.errors import InvalidSetting
 from twinsite.functions.transactions import NO_SERIAL, booking_day, serial, serial_range
 from twinsite.operators.compare import both_sides
 from twinsite.operators.fingerprints import compare_fingerprints, fingerprints
-from twinsite.operators.timelines import episodes
+from twinsite.operators.scans import Measure, Span, ordered_scan
 from twinsite.workspace import materialize
 
 RANGE_WIDTHS = (1_000_000, 10_000, 100)
 
 _MANIFEST_COLUMNS = "booking_day string, row_count bigint, fingerprint string"
+# The serials in one bigint: one per bit, with the sign left free so that no arithmetic on it overflows.
+_WORD = 63
 
 
 def write_day_manifest(transactions: DataFrame, path: str) -> None:
@@ -33,26 +35,40 @@ def compare_day_manifests(spark: SparkSession, source_manifest: str, target_mani
 def missing_serial_ranges(source: DataFrame, target: DataFrame) -> DataFrame:
     """Runs of the source's serials that the target lacks. A number that the source skips breaks no run.
 
-    Serials are packed 64 to a word before the shuffle. Neighbouring serials lie in the same files, so
-    this shrinks the shuffle by nearly that factor.
+    Serials are packed into words of bits before the shuffle. Neighbouring serials lie in the same files,
+    so only about one row in sixty is shuffled and sorted. A run is named by the copied serial that ends it.
     """
     serials = both_sides(source.select(serial().alias("serial")), target.select(serial().alias("serial")))
     words = (
-        serials.selectExpr("shiftright(serial, 6) AS word", "shiftleft(1L, int(serial & 63)) AS bit", "in_source")
-        .groupBy("word")
-        .agg(F.expr("bit_or(if(in_source, bit, 0)) AS held"), F.expr("bit_or(if(in_source, 0, bit)) AS copied"))
+        serials.selectExpr("in_source", "serial", f"int(serial % {_WORD}) AS bit")
+        .groupBy(F.expr("serial - bit AS base"))
+        .agg(
+            F.expr("bit_or(shiftleft(bigint(in_source), bit)) AS held"),
+            F.expr("bit_or(shiftleft(bigint(NOT in_source), bit)) AS at_target"),
+        )
         .where("held != 0")
-        .selectExpr("word", "held", "held & ~copied AS lacking")
+        .selectExpr("base", "held & at_target AS copied", "held & ~at_target AS lacking")
     )
-    # A word that lacks nothing only matters as the end of a run, and one row says that.
-    marks = (
-        materialize(words, "serial-words")
-        .selectExpr("*", "explode(sequence(0, if(lacking = 0, 0, 63))) AS bit")
-        .where("lacking = 0 OR getbit(held, bit) = 1")
-        .selectExpr("word * 64 + bit AS serial", "getbit(lacking, bit) = 1 AS missing")
+    in_later_word = Measure("min", f"base + {_lowest_bit('copied')}", Span.AFTER)
+    in_own_word = f"base + bit + {_lowest_bit('shiftright(copied, bit)')}"
+    return (
+        ordered_scan(materialize(words, "serial-words"), [], ["base"], next_copied=in_later_word)
+        .where("lacking != 0")
+        .selectExpr("*", f"explode(sequence(0, {_WORD - 1})) AS bit")
+        .where("getbit(lacking, bit) = 1")
+        .groupBy(F.expr(f"coalesce({in_own_word}, next_copied) AS ended_by"))
+        .agg(
+            F.expr("min(base + bit) AS first_serial"),
+            F.expr("max(base + bit) AS last_serial"),
+            F.expr("count(*) AS missing_serials"),
+        )
+        .drop("ended_by")
     )
-    ends = F.min("serial").alias("first_serial"), F.max("serial").alias("last_serial")
-    return episodes(marks, [], ["serial"], "missing", *ends, F.count("*").alias("missing_serials")).drop("ended_by")
+
+
+def _lowest_bit(word: str) -> str:
+    """The place of the lowest bit that is set in a word, or null if none is."""
+    return f"if({word} = 0, NULL, bit_count(({word} & -{word}) - 1))"
 
 
 def drifted_ranges(source: DataFrame, target: DataFrame, widths: Sequence[int] = RANGE_WIDTHS) -> DataFrame:
