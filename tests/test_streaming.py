@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support import NOON, bag, booking, change, changes, files_under, frame, stored, transactions
 from twinsite.errors import ValidationFailed, WriteRefused
@@ -134,6 +135,14 @@ def test_a_late_event_revises_the_gates_decision(spark, inbox, other_inbox, root
     assert deliver(job, events(spark, (2, 1, None, -30)), other_inbox) == bag([(7, "fail", 3, at(600))])
 
 
+def test_the_gate_finds_an_old_days_events_among_those_of_later_days(spark, inbox, other_inbox, root):
+    job = UpstreamGate(spark, inbox, other_inbox, root, frame(spark, "job_id bigint, upstream_job_id bigint", [(2, 1)]))
+    next_day = events(spark, (2, 1, "failed", 0)).withColumn("logical_date", F.lit(DAY + timedelta(1)))
+    assert not deliver(job, events(spark, (1, 1, "success", 0)).union(next_day), other_inbox)
+    request = frame(spark, SYNC_REQUESTS, [(7, 2, DAY, NOON, "manual")])
+    assert deliver(job, request, inbox) == bag([(7, "proceed", 1, NOON)])
+
+
 def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_end(spark, inbox, root):
     job, attempt = StalledTasks(spark, inbox, root), (1, DAY, "validate", 1, NOON)
     assert not deliver(job, events(spark, (1, 1, "running", 0), (2, 1, "failed", -5), (3, 2, None, 3600)), inbox)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Held while a job's settings are in the session, so that jobs started from several threads do not mix theirs.
+_STARTING = Lock()
+
 
 class StreamingJob(ABC):
     """A job that keeps its output and its progress under ``root``, which must lie apart from its ``inputs``."""
@@ -55,7 +59,7 @@ class StreamingJob(ABC):
         """Start the job with a trigger, or resume it from its stored progress, and stop it on leaving."""
         with ExitStack() as stops:
             queries = []
-            with _session_settings(self.spark, self.state_settings()):
+            with _STARTING, _session_settings(self.spark, self.state_settings()):
                 for writer in self.writers():
                     queries.append(writer.trigger(**trigger).start())
                     stops.callback(queries[-1].stop)

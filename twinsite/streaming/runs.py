@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from twinsite.functions.states import FINAL_STATES
-from twinsite.functions.times import plus_seconds
+from twinsite.functions.times import EPOCH, plus_seconds
 from twinsite.operators.changes import REMOVED
 from twinsite.operators.skew import salted_join
 from twinsite.plans.runs.gates import UPSTREAM_RUN, decide_on_arrival, upstream_events, with_upstream
 from twinsite.plans.runs.ledger import TASK_ATTEMPT
 from twinsite.sources.tables import RUN_LEDGER, SYNC_REQUESTS
+from twinsite.storage import StoragePath
 from twinsite.streaming.feeds import StreamingJob, file_stream, for_each_batch
 from twinsite.streaming.tables import StreamTable
 
@@ -30,7 +33,7 @@ class UpstreamGate(StreamingJob):
         self._requests = file_stream(spark, requests_inbox, SYNC_REQUESTS)
         self._ledger = file_stream(spark, ledger_inbox, RUN_LEDGER)
         self._jobs = jobs
-        self._history = f"{root}/history"
+        self._history = StoragePath(spark, root) / "history"
         self._table = StreamTable(spark, root, ["request_id"])
 
     def writers(self) -> list[DataStreamWriter]:
@@ -42,15 +45,7 @@ class UpstreamGate(StreamingJob):
         return self._table.read()
 
     def _decide(self, arrivals: DataFrame, batch_id: int) -> None:
-        path, dates = f"{self._history}/batch-{batch_id}", Observation()
-        bounds = F.min("logical_date").alias("first"), F.max("logical_date").alias("last")
-        arrivals.observe(dates, *bounds).write.parquet(path, mode="overwrite")
-
-        reader = arrivals.sparkSession.read.schema(arrivals.schema).option("recursiveFileLookup", True)
-        batch = reader.parquet(path)
-        # The range of dates reaches the scan, which then skips the files of earlier days.
-        in_range = F.col("logical_date").between(dates.get["first"], dates.get["last"])
-        recent = reader.parquet(self._history).where(in_range)
+        batch, recent = self._remember(arrivals, batch_id)
         related = salted_join(recent, batch.select(*UPSTREAM_RUN).distinct(), UPSTREAM_RUN, "left_semi").persist()
         try:
             requests = related.where("request_id IS NOT NULL").unionByName(batch.where("upstream_job_id IS NULL"))
@@ -59,6 +54,19 @@ class UpstreamGate(StreamingJob):
         finally:
             related.unpersist()
 
+    def _remember(self, arrivals: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Add a batch to the history. Return it as stored, and the history of the dates that it spans.
+
+        Batches are filed under their last logical date, so those of earlier days are not even listed.
+        """
+        bounds = arrivals.agg(F.min("logical_date"), F.max("logical_date")).first()
+        first, last = (bound or EPOCH for bound in bounds)
+        path = f"{self._history}/{last}/batch-{batch_id}"
+        arrivals.write.parquet(path, mode="overwrite")
+        days = [f"{self._history}/{day.name}" for day in self._history.entries() if day.name >= str(first)]
+        reader = arrivals.sparkSession.read.schema(arrivals.schema).option("recursiveFileLookup", True)
+        return reader.parquet(path), reader.parquet(*days).where(F.col("logical_date").between(first, last))
+
 
 class StalledTasks(StreamingJob):
     """Keeps an alert for every attempt at a task that started and did not end within ``limit_seconds``.
@@ -101,20 +109,21 @@ class StalledTasks(StreamingJob):
         attempts.persist()
         try:
             newest = F.greatest(F.max("newest"), self._clock()).cast("string")
-            clock, any_unclear = attempts.agg(newest, F.bool_or(unclear)).first()
+            clock, first_unclear_date = attempts.agg(newest, F.min(F.when(unclear, F.col("logical_date")))).first()
             ended = attempts.where(F.isnotnull("started_at") & ~unclear).selectExpr(
                 *TASK_ATTEMPT, "started_at", "if(first_end >= started_at, first_end, NULL) AS ended_at"
             )
-            if any_unclear:
-                ended = ended.unionByName(self._look_up_ends(attempts.where(unclear)))
+            if first_unclear_date:
+                ended = ended.unionByName(self._look_up_ends(attempts.where(unclear), first_unclear_date))
             in_time = (F.col("ended_at") <= self._deadline).eqNullSafe(True)
             self._table.apply(ended.withColumn(REMOVED, in_time), batch_id, clock=clock)
         finally:
             attempts.unpersist()
 
-    def _look_up_ends(self, attempts: DataFrame) -> DataFrame:
+    def _look_up_ends(self, attempts: DataFrame, first_date: date) -> DataFrame:
         ledger = attempts.sparkSession.read.schema(RUN_LEDGER).parquet(self._inbox, recursiveFileLookup=True)
-        ends = ledger.where(f"state IN {FINAL_STATES}").select(*TASK_ATTEMPT, "ts")
+        recent = ledger.where(F.col("logical_date") >= first_date)
+        ends = recent.where(f"state IN {FINAL_STATES}").select(*TASK_ATTEMPT, "ts")
         return (
             salted_join(ends, attempts, TASK_ATTEMPT)
             .groupBy(*TASK_ATTEMPT, "started_at")
