@@ -133,7 +133,7 @@ def validate(spark: SparkSession, source: str, target: str) -> dict[str, Any]:
 
 def day_manifest(spark: SparkSession, dataset: str, manifest: str) -> None:
     """Store the row count and fingerprint of each booking day of one site's transactions."""
-    guard.check_write(spark, manifest, dataset)
+    guard.check_new(spark, manifest, dataset)
     write_day_manifest(read_dataset(spark, dataset), manifest)
 
 

@@ -83,6 +83,12 @@ def check_write(spark: SparkSession, target: str, *sources: str) -> Action:
     return Action.OVERWRITE if StoragePath(spark, target).exists() else Action.NEW
 
 
+def check_new(spark: SparkSession, target: str, *sources: str) -> None:
+    """Refuse what :func:`check_write` refuses, and also a target that exists."""
+    if check_write(spark, target, *sources) is not Action.NEW:
+        raise WriteRefused("target_exists", f"{target} is already there")
+
+
 def plan_sync(spark: SparkSession, source: str, target: str) -> SyncPlan:
     """Dry run: what a sync between the two paths would find and do. Changes nothing and refuses quietly."""
     status = None
