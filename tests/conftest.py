@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
-from twinsite.operators import scans, skew
+from tests.support import treat_everything_as_large
 from twinsite.session import build_session
 
 
@@ -17,9 +17,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "twinsite tests",
         {
-            "spark.master": "local[*]",
+            # A failed task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs never repay the optimizing compiler.
+            # Thousands of tiny, similar jobs: keep their generated code, and skip the optimizing compiler.
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, to which no result may be sensitive.
@@ -61,6 +63,4 @@ def empty_tables(tmp_path_factory: pytest.TempPathFactory, small_tables: str) ->
 
 @pytest.fixture
 def everything_is_large(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Make a handful of rows take the salted and sliced routes that hot keys take at scale."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
-    monkeypatch.setattr(scans, "ROWS_PER_SLICE", 3)
+    treat_everything_as_large(monkeypatch)

@@ -11,8 +11,10 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from twinsite.operators import scans, skew
 from twinsite.sources.tables import CHANGES, TRANSACTIONS
 from twinsite.sources.tables import small_table as frame
 
@@ -80,6 +82,12 @@ def files_under(folder: Path | str) -> dict[str, tuple[int, int]]:
     return {str(file): (file.stat().st_size, file.stat().st_mtime_ns) for file in files}
 
 
+def treat_everything_as_large(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Make a handful of rows take the salted and sliced routes that hot keys take at scale."""
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
+    monkeypatch.setattr(scans, "ROWS_PER_SLICE", 3)
+
+
 def largest_partition_share(rows: DataFrame) -> float:
     sizes = Counter(rows.selectExpr("*", "spark_partition_id() AS partition").toArrow()["partition"].to_pylist())
     return max(sizes.values()) / sizes.total()

@@ -1,10 +1,13 @@
-"""Every query that has a plain SQL definition returns what that definition says."""
+"""Every query returns what its plain SQL definition says: on the sample tables, on awkward ones and on empty ones."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, treat_everything_as_large
 from twinsite.catalog import all_queries
 from twinsite.definitions import sql_definitions
 
@@ -12,21 +15,53 @@ DEFINITIONS = sql_definitions()
 QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_on_the_sample_tables(spark, small_tables, name):
-    assert_matches_sql(QUERIES[name](spark, small_tables), DEFINITIONS[name], small_tables)
+@pytest.fixture(scope="class")
+def checks(request, spark, tables) -> Iterator[dict[str, Future]]:
+    """The checks of the class's selected tests, under way side by side: a tiny query keeps one core busy at most."""
+
+    def check(name: str) -> None:
+        result = QUERIES[name](spark, tables)
+        if name in DEFINITIONS:
+            assert_matches_sql(result, DEFINITIONS[name], tables)
+        else:
+            assert result.isEmpty()
+
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(check, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnTheSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def tables(cls, small_tables) -> str:
+        return small_tables
+
+    @pytest.mark.parametrize("name", DEFINITIONS)
+    def test_query_matches_its_definition(self, checks, name):
+        checks[name].result()
+
+
+class TestOnAwkwardTablesWithHotKeys:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def tables(cls, awkward_tables) -> Iterator[str]:
+        with pytest.MonkeyPatch.context() as monkeypatch:
+            treat_everything_as_large(monkeypatch)
+            yield awkward_tables
 
+    @pytest.mark.parametrize("name", DEFINITIONS)
+    def test_query_matches_its_definition(self, checks, name):
+        checks[name].result()
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-@pytest.mark.usefixtures("everything_is_large")
-def test_on_awkward_tables_with_hot_keys(spark, awkward_tables, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_tables), DEFINITIONS[name], awkward_tables)
 
+class TestOnEmptyTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def tables(cls, empty_tables) -> str:
+        return empty_tables
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_tables, name):
-    result = QUERIES[name](spark, empty_tables)
-    if name in DEFINITIONS:
-        assert_matches_sql(result, DEFINITIONS[name], empty_tables)
-    else:
-        assert result.isEmpty()
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query_matches_its_definition_or_is_empty(self, checks, name):
+        checks[name].result()

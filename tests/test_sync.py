@@ -5,12 +5,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from tests.support import NAN, bag, booking, files_under, frame, session_settings, stored, transactions
 from twinsite.errors import UnreadableDataset, ValidationFailed, WriteRefused
 from twinsite.jobs.guard import SyncPlan, plan_sync
 from twinsite.jobs.sync import DatasetPair, sync_between_sites, sync_dataset, sync_datasets
-from twinsite.sources.datasets import read_dataset, verify_dataset, write_dataset
+from twinsite.operators.fingerprints import fingerprint
+from twinsite.sources.datasets import read_dataset, verify_dataset, write_dataset, write_verified
 
 
 @pytest.fixture
@@ -126,6 +128,16 @@ def test_reading_back_notices_damage(spark, source, tmp_path, damage, complaint)
         verify_dataset(spark, target, rows.schema, written)
 
 
+def test_a_task_that_dies_after_writing_is_neither_stored_nor_counted_twice(spark, tmp_path):
+    def die_in_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows, target = spark.range(50_000, numPartitions=2), str(tmp_path / "target")
+    assert write_verified(rows.mapInArrow(die_in_the_first_attempt, rows.schema), target) == fingerprint(rows)
+
+
 def test_one_bad_dataset_does_not_stop_the_list(spark, source, tmp_path):
     # Deliberately corrupt content, made up for the test.
     (tmp_path / "corrupt.parquet").write_text("not Parquet")
