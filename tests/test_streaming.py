@@ -162,3 +162,13 @@ def test_a_table_ignores_replays_and_drops_what_folds_have_replaced(spark, root)
         expected = {key: 1 for key in (batch_id - 1, batch_id) if key >= 0} | {9: batch_id}
         assert bag(StreamTable(spark, root, ["key"]).read()) == bag(expected.items())
     assert len(list(Path(root, "data").iterdir())) == 4
+
+
+def test_a_trickle_of_changes_does_not_rewrite_a_large_base(spark, root, tmp_path):
+    base = stored(spark.range(50_000).selectExpr("id AS key", "xxhash64(id) AS value"), tmp_path / "base")
+    table = StreamTable(spark, root, ["key"], base, fold_every=2)
+    for batch_id, row in enumerate([(1, 0, True), (2, 0, True), (2, 7, False), (3, 8, False)]):
+        table.apply(frame(spark, "key bigint, value bigint, removed boolean", [row]), batch_id)
+    assert bag(table.read().where("key IN (1, 2, 3)")) == bag([(2, 7), (3, 8)]) and table.read().count() == 49_999
+    written, adopted = (sum(size for size, _ in files_under(folder).values()) for folder in (root, base))
+    assert written < adopted / 10

@@ -49,6 +49,10 @@ class StoragePath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def entries(self) -> Iterator[Entry]:
         """Yield what the folder holds, lazily, so that a caller can stop at the first match."""
         if not self.exists():

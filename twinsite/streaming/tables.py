@@ -18,13 +18,15 @@ from twinsite.storage import OwnFolders, RecordLog, StoragePath
 from twinsite.streaming.feeds import for_each_batch
 
 FOLD_EVERY = 16
+# Stored rows are rewritten only once what came after them has reached this share of their size.
+_WORTH_REWRITING = 0.25
 
 
 class StreamTable:
     """A table under ``root`` whose rows a stream upserts and deletes by key.
 
     A batch is stored beside the table's base and takes effect for readers, whole, with one log record.
-    Only every ``fold_every`` batches are they folded into a new base. ``initial`` names a dataset to
+    When ``fold_every`` batches have piled up, they are folded together. ``initial`` names a dataset to
     start from; it is read where it lies and never changed.
     """
 
@@ -65,7 +67,7 @@ class StreamTable:
         pending, schema = [*state["pending"], path], numbered.schema.jsonValue()
         self._log.append({**state, "batch_id": batch_id, "pending": pending, "schema": schema, "note": note})
         if len(pending) >= self._fold_every:
-            self.fold()
+            self._fold()
 
     def read(self) -> DataFrame:
         """The table as of the last batch applied."""
@@ -75,15 +77,27 @@ class StreamTable:
         """What was noted with the last batch applied."""
         return self._state()["note"]
 
-    def fold(self) -> None:
-        """Merge the stored batches into a new base. What that replaces stays for readers until the next fold."""
+    def _fold(self) -> None:
+        """Merge the newest batches, and with them all that is not much larger than they are, the base included.
+
+        A huge base is thus not rewritten for a trickle of changes. What a fold replaces stays for readers
+        until the next one.
+        """
         state = self._state()
-        base = self._folders.make("base")
-        write_verified(self._rows(state), base)
-        self._log.append({**state, "base": base, "pending": []})
+        layers = [state["base"], *state["pending"]]
+        sizes = [StoragePath(self._spark, path).size() if path else 0 for path in layers]
+        outgrown = (place for place, size in enumerate(sizes) if sum(sizes[place + 1 :]) >= size * _WORTH_REWRITING)
+        oldest = next(outgrown, len(layers) - 2)
+        merged = self._folders.make("fold")
+        if oldest == 0:
+            write_verified(self._rows(state), merged)
+            self._log.append({**state, "base": merged, "pending": []})
+        else:
+            write_verified(self._latest_changes(state, layers[oldest:]), merged)
+            self._log.append({**state, "pending": [*layers[1:oldest], merged]})
         for path in self._superseded:
             self._folders.release(path)
-        self._superseded = [state["base"], *state["pending"]]
+        self._superseded = layers[oldest:]
 
     def _state(self) -> dict[str, Any]:
         return self._log.last() or {"batch_id": -1, "base": self._initial, "pending": [], "note": {}}
@@ -94,6 +108,9 @@ class StreamTable:
             if base is None:
                 raise UnreadableDataset("the stream has not stored a batch yet")
             return base
-        batches = self._spark.read.schema(StructType.fromJson(state["schema"])).parquet(*state["pending"])
-        changes = latest_per_key(batches, self._keys, ["_batch_id"]).drop("_batch_id")
+        changes = self._latest_changes(state, state["pending"]).drop("_batch_id")
         return changes.where(f"NOT {REMOVED}").drop(REMOVED) if base is None else upsert(base, changes, self._keys)
+
+    def _latest_changes(self, state: dict[str, Any], batches: Sequence[str]) -> DataFrame:
+        stored = self._spark.read.schema(StructType.fromJson(state["schema"])).parquet(*batches)
+        return latest_per_key(stored, self._keys, ["_batch_id"])
