@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -37,6 +38,12 @@ def test_the_gate_opens_only_for_the_same_dates_success(spark, chain):
     assert bag(chain.read_replica()) == bag(NEW[1:])
 
 
+def test_the_gate_gives_up_on_an_overdue_ingest_and_a_rerun_waits_anew(chain):
+    impatient = replace(chain, gate_timeout_seconds=1e-6)
+    decisions = [gate.sync(MONDAY).decision for gate in (chain, chain, impatient, impatient)]
+    assert decisions == ["wait", "wait", "fail", "wait"]
+
+
 def test_a_finished_date_writes_nothing(spark, chain, tmp_path):
     report = chain.run(MONDAY, transactions(spark, OLD))
     before = files_under(tmp_path)

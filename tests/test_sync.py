@@ -76,6 +76,13 @@ def test_a_refusal_names_its_cause_and_changes_no_file(spark, tmp_path, source_p
     assert files_under(tmp_path) == before
 
 
+def test_a_source_whose_write_died_in_its_commit_is_refused(spark, source, tmp_path):
+    Path(source, "_SUCCESS").unlink()
+    assert plan_sync(spark, source, str(tmp_path / "target")) == SyncPlan("present", "new")
+    Path(source, "_temporary").mkdir()
+    assert plan_sync(spark, source, str(tmp_path / "target")) == SyncPlan("present", "refused", "unfinished_source")
+
+
 def test_a_dry_run_accepts_a_sibling_with_a_longer_name_but_not_the_root(spark, source):
     assert plan_sync(spark, source, f"{source}_copy") == SyncPlan("present", "new")
     assert plan_sync(spark, source, "file:///").cause == "root_path"

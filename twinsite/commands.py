@@ -56,7 +56,10 @@ def daily_ingest(
 
 
 def daily_sync(spark: SparkSession, logical_date: date, primary: str, replica: str, journal: str) -> DayReport:
-    """Run only the second half of the daily chain. It is refused until that date's ingest has succeeded."""
+    """Run only the second half of the daily chain, once that date's ingest has succeeded.
+
+    Until then it ends with exit code 75, to be tried again. After ten minutes of that it fails.
+    """
     return _past_the_gate(DailyChain(spark, primary, replica, journal).sync(logical_date))
 
 
@@ -73,7 +76,7 @@ def _past_the_gate(report: DayReport) -> DayReport:
     if report.decision == "wait":
         raise NotReady(f"the ingest of {report.logical_date} has not finished")
     if report.decision != "proceed":
-        raise WriteRefused("gate_closed", f"the ingest of {report.logical_date} is {report.ingest_state}")
+        raise WriteRefused("gate_closed", f"the ingest of {report.logical_date} is {report.ingest_state or 'overdue'}")
     return report
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from twinsite.errors import UnreadableDataset, ValidationFailed, WriteRefused
-from twinsite.functions.states import GATE_DECISIONS
+from twinsite.functions.states import GATE_DECISIONS, GATE_TIMEOUT_SECONDS
 from twinsite.jobs.guard import check_apart, check_write
 from twinsite.operators.fingerprints import Fingerprint
 from twinsite.sources.datasets import is_finished, read_dataset, verify_dataset, write_dataset
@@ -47,6 +47,7 @@ class DailyChain:
     journal: str
     ingest_job_id: int = 1
     sync_job_id: int = 2
+    gate_timeout_seconds: float = GATE_TIMEOUT_SECONDS
 
     def __post_init__(self) -> None:
         check_apart(self.spark, self.replica, self.primary, self.journal)
@@ -76,11 +77,17 @@ class DailyChain:
         return run.state("validate")
 
     def sync(self, logical_date: date) -> DayReport:
-        """Copy the primary dataset over the replica, if and only if that date's ingest was validated."""
+        """Copy the primary dataset over the replica, if and only if that date's ingest was validated.
+
+        While the ingest is unfinished, the decision is ``wait`` and the caller should ask again. It turns
+        into ``fail`` once that has gone on for ``gate_timeout_seconds``.
+        """
         ingest = self._open(self.ingest_job_id, logical_date)
         run = self._open(self.sync_job_id, logical_date)
         ingest_state = ingest.state("validate")
         decision = GATE_DECISIONS.get(ingest_state, "wait")
+        if decision == "wait" and run.seconds_running("wait_upstream") >= self.gate_timeout_seconds:
+            decision = "fail"
         if decision != "proceed":
             waiting = "failed" if decision == "fail" else "running"
             if run.state("wait_upstream") != waiting:

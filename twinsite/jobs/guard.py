@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from twinsite.errors import WriteRefused
 from twinsite.functions.paths import PATTERN_CHARACTERS
-from twinsite.sources.datasets import DatasetStatus, dataset_status
+from twinsite.sources.datasets import DatasetStatus, dataset_status, is_half_written
 from twinsite.storage import StoragePath
 
 # A file system and the segments of a path in it, as :meth:`StoragePath.identity` resolves them.
@@ -74,12 +74,14 @@ def check_apart(spark: SparkSession, target: str, *others: str) -> None:
 
 
 def check_write(spark: SparkSession, target: str, *sources: str) -> Action:
-    """Refuse a write that lacks a source or would harm one; else say whether the target is new."""
+    """Refuse a write that lacks a whole source or would harm one; else say whether the target is new."""
     check_apart(spark, target, *sources)
     for source in sources:
         status = dataset_status(spark, source)
         if status is not DatasetStatus.PRESENT:
             raise WriteRefused(f"{status}_source", f"there is no data at {source}")
+        if is_half_written(spark, source):
+            raise WriteRefused("unfinished_source", f"the last write of {source} has not been committed")
     return Action.OVERWRITE if StoragePath(spark, target).exists() else Action.NEW
 
 

@@ -84,7 +84,7 @@ def ingest_validated(
     ]
     try:
         # All rows are judged before the old primary dataset goes, so an unreadable delivery costs nothing.
-        judged.write.save(format="noop", mode="overwrite")
+        judged.count()
         stored, rejected, delivered_rows = concurrently(spark, steps)
     finally:
         judged.unpersist()

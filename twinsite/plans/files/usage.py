@@ -11,12 +11,10 @@ from twinsite.functions.paths import normal_path, parent_path, segments
 from twinsite.functions.times import moment
 from twinsite.operators.skew import salted_join
 from twinsite.plans.files.locations import job_locations, with_ancestors
+from twinsite.sources.datasets import UNCOMMITTED_FOLDER
 
 SMALL_FILE_BYTES = 1024 * 1024
 
-# The folder in which Spark keeps the output of a write until it is committed.
-_UNCOMMITTED = "_temporary"
-
 
 def folder_totals(listing: DataFrame, small_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Files, bytes, small files and the newest change under every folder of every site, at any depth.
@@ -54,7 +52,7 @@ def orphans(listing: DataFrame, jobs: DataFrame, older_than: datetime) -> DataFr
         .select("entry_id", "site_id", "path", "size_bytes", normal_path("path").alias("normal"))
         .withColumn("parent", parent_path("normal"))
     )
-    is_temporary = F.array_contains(segments("path"), _UNCOMMITTED)
+    is_temporary = F.array_contains(segments("path"), UNCOMMITTED_FOLDER)
     named = job_locations(jobs).where("path IS NOT NULL").select("site_id", "path").distinct()
 
     folders = with_ancestors(files.select("site_id", "parent").distinct(), "parent")

@@ -14,8 +14,9 @@ from twinsite.operators.compare import differing_columns
 from twinsite.operators.fingerprints import Fingerprint, fingerprint, observe_fingerprint
 from twinsite.storage import StoragePath
 
-# Spark's names for the marker of a finished write, and for the subfolder of null values.
+# Spark's names for the marker of a finished write, and for the subfolders of uncommitted files and of nulls.
 SUCCESS_MARKER = "_SUCCESS"
+UNCOMMITTED_FOLDER = "_temporary"
 NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -52,6 +53,11 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return location.is_file() or (location / SUCCESS_MARKER).exists()
 
 
+def is_half_written(spark: SparkSession, path: str) -> bool:
+    """Whether an overwrite is visibly under way, or died. Other tools' datasets lack the marker but are whole."""
+    return not is_finished(spark, path) and (StoragePath(spark, path) / UNCOMMITTED_FOLDER).exists()
+
+
 def folder_columns(spark: SparkSession, path: str) -> list[str]:
     """The columns that the dataset keeps in ``name=value`` subfolders, outermost first.
 

@@ -31,9 +31,15 @@ class RunJournal:
     def state(self, task: str) -> str | None:
         return self.latest(task).get("state")
 
+    def seconds_running(self, task: str) -> float:
+        """How long the task has been running, also across processes; 0 if it is in another state."""
+        if self.state(task) != "running":
+            return 0
+        return (_now() - datetime.fromisoformat(self.latest(task)["ts"])).total_seconds()
+
     def record(self, task: str, state: str | None, **details: Any) -> None:
         """Store a change of state. The state None clears a task, so that the next attempt runs it again."""
-        now = datetime.now(UTC).replace(tzinfo=None).isoformat()
+        now = _now().isoformat()
         event = {"event_id": time.time_ns(), **self._run, "task": task, "state": state, "ts": now, **details}
         self._log.append(event)
         self._events.append(event)
@@ -52,3 +58,7 @@ class RunJournal:
 def read_journal(spark: SparkSession, folder: str) -> DataFrame:
     """All events under a journal folder as a run ledger, ready for the reports on runs."""
     return spark.read.json(folder, schema=RUN_LEDGER, recursiveFileLookup=True)
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
