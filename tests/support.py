@@ -86,6 +86,7 @@ def treat_everything_as_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Make a handful of rows take the salted and sliced routes that hot keys take at scale."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
     monkeypatch.setattr(scans, "ROWS_PER_SLICE", 3)
+    monkeypatch.setattr(scans, "SAMPLED_PER_CUT", 2)
 
 
 def largest_partition_share(rows: DataFrame) -> float:

@@ -4,8 +4,8 @@ A plain window sorts each group in one task, which fails for an account, a site
 third of all rows. Here a large group is cut into slices along its order. Every slice is scanned on its
 own, and what it needs to know of the others comes from a small table of slice totals.
 
-The cut points are the rows with the lowest hashes. That is a uniform sample, so slices follow the data
-however it is bunched, and the result is the same wherever they fall. There are at most
+The cut points come from the rows with the lowest hashes. That is a uniform sample, so slices follow the
+data however it is bunched, and the result is the same wherever they fall. There are at most
 ``CUTS_PER_PARTITION`` cuts per shuffle partition, which bounds both tables that are broadcast.
 """
 
@@ -17,7 +17,7 @@ from enum import Enum
 from typing import Literal
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from twinsite.operators.skew import shuffle_partitions
@@ -25,6 +25,8 @@ from twinsite.operators.skew import shuffle_partitions
 # Large groups are cut about this often until the limit on cuts is reached; from then on slices grow.
 ROWS_PER_SLICE = 16_384
 CUTS_PER_PARTITION = 16
+# Cutting at only one in this many sampled rows evens out the chance gaps between them.
+SAMPLED_PER_CUT = 8
 # A group that draws fewer cuts than this is a fraction of one partition's work, and is left whole.
 _FEWEST_CUTS = 4
 
@@ -80,12 +82,17 @@ def ordered_scan(
 def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> pa.Table:
     """For each large group: its ``_key``, the sorted positions of its ``_cuts``, and a ``_group`` number."""
     lots = rows.selectExpr(f"xxhash64({', '.join([*keys, *order])}) AS lot", _key(keys), f"{_position(order)} AS cut")
-    drawn = (
-        lots.where(f"lot <= {2**64 // ROWS_PER_SLICE - 2**63 - 1}L")
-        .orderBy("lot")
-        .limit(CUTS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    highest_lot = min(2**64 * SAMPLED_PER_CUT // ROWS_PER_SLICE, 2**64) - 2**63 - 1
+    # Each partition trims its own share of the lots, since on a huge table they are too many for one task.
+    share = Window.partitionBy(F.pmod("lot", shuffle_partitions(rows.sparkSession))).orderBy("lot")
+    evenly_spaced = f"filter(sort_array(collect_set(cut)), (cut, place) -> (place + 1) % {SAMPLED_PER_CUT} = 0)"
+    per_group = (
+        lots.where(f"lot <= {highest_lot}L")
+        .withColumn("turn", F.row_number().over(share))
+        .where(f"turn <= {CUTS_PER_PARTITION * SAMPLED_PER_CUT}")
+        .groupBy("_key")
+        .agg(F.expr(f"{evenly_spaced} AS _cuts"))
     )
-    per_group = drawn.groupBy("_key").agg(F.expr("sort_array(collect_set(cut)) AS _cuts"))
     cuts = per_group.where(f"size(_cuts) >= {_FEWEST_CUTS}").toArrow()
     return cuts.append_column("_group", pa.array(range(cuts.num_rows), pa.int32()))
 

@@ -21,7 +21,7 @@ _IS_FINAL = f"state IN {FINAL_STATES}"
 
 def with_upstream(requests: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add the ``upstream_job_id`` that each request waits for; null if its job is unknown."""
-    return requests.join(jobs.select("job_id", "upstream_job_id"), "job_id", "left")
+    return salted_join(requests, jobs.select("job_id", "upstream_job_id"), ["job_id"], "left")
 
 
 def upstream_events(ledger: DataFrame) -> DataFrame:

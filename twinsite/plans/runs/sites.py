@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from twinsite.functions.times import seconds_between
 from twinsite.operators.scans import Measure, ordered_scan
+from twinsite.operators.skew import salted_join
 from twinsite.operators.timelines import as_of_join, episodes
 from twinsite.plans.runs.ledger import sync_jobs, timed_writes
 
@@ -38,7 +39,7 @@ def readiness(requests: DataFrame, jobs: DataFrame, probes: DataFrame) -> DataFr
     The check fails closed: a service that did not answer, or was never probed, is not ready.
     """
     needs = ", ".join(f"'{check}', {site}, '{service}'" for check, (site, service) in _CHECKS.items())
-    checks = requests.join(jobs, "job_id", "left").selectExpr(
+    checks = salted_join(requests, jobs, ["job_id"], "left").selectExpr(
         "request_id", "requested_at", f"stack({len(_CHECKS)}, {needs}) AS (check_name, site_id, service)"
     )
     probed = as_of_join(checks, probe_health(probes), _SERVICE, "requested_at", _PROBE_ORDER, "probe")

@@ -31,14 +31,13 @@ class UpstreamGate(StreamingJob):
     def __init__(self, spark: SparkSession, requests_inbox: str, ledger_inbox: str, root: str, jobs: DataFrame) -> None:
         super().__init__(spark, root, requests_inbox, ledger_inbox)
         self._requests = file_stream(spark, requests_inbox, SYNC_REQUESTS)
-        self._ledger = file_stream(spark, ledger_inbox, RUN_LEDGER)
+        self._events = upstream_events(file_stream(spark, ledger_inbox, RUN_LEDGER))
         self._jobs = jobs
         self._history = StoragePath(spark, root) / "history"
         self._table = StreamTable(spark, root, ["request_id"])
 
     def writers(self) -> list[DataStreamWriter]:
-        requests = with_upstream(self._requests, self._jobs).select("request_id", *UPSTREAM_RUN, "requested_at")
-        arrivals = requests.unionByName(upstream_events(self._ledger), allowMissingColumns=True)
+        arrivals = self._requests.unionByName(self._events, allowMissingColumns=True)
         return [for_each_batch(arrivals, self._table.checkpoint, self._decide)]
 
     def result(self) -> DataFrame:
@@ -62,9 +61,12 @@ class UpstreamGate(StreamingJob):
         bounds = arrivals.agg(F.min("logical_date"), F.max("logical_date")).first()
         first, last = (bound or EPOCH for bound in bounds)
         path = f"{self._history}/{last}/batch-{batch_id}"
-        arrivals.write.parquet(path, mode="overwrite")
+        requests = with_upstream(arrivals.where("request_id IS NOT NULL").drop("upstream_job_id"), self._jobs)
+        entries = requests.unionByName(arrivals.where("request_id IS NULL")).drop("job_id", "run_type")
+        entries.write.parquet(path, mode="overwrite")
+
         days = [f"{self._history}/{day.name}" for day in self._history.entries() if day.name >= str(first)]
-        reader = arrivals.sparkSession.read.schema(arrivals.schema).option("recursiveFileLookup", True)
+        reader = arrivals.sparkSession.read.schema(entries.schema).option("recursiveFileLookup", True)
         return reader.parquet(path), reader.parquet(*days).where(F.col("logical_date").between(first, last))
 
 
