@@ -76,6 +76,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         assert bag(result) == bag(expected.fetchall())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain("formatted")`` would print."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def files_under(folder: Path | str) -> dict[str, tuple[int, int]]:
     """Every file's size and time of change, to prove that a job left it alone."""
     files = (file for file in Path(folder).rglob("*") if file.is_file())

@@ -77,6 +77,8 @@ def test_a_versioned_replica_is_managed_across_runs(run):
         assert run(f"{line} --replica ~/replica")[0] == 0
     listing = json.loads(run("versions --replica ~/replica")[1])
     assert (listing["current"], len(listing["versions"])) == (1, 2)
+    run("adopt --dataset ~/source --replica ~/replica")
+    assert json.loads(run("scrub --replica ~/replica")[1]) == {"current": 3, "sound_versions": [1]}
 
 
 def test_a_stream_can_be_run_until_it_has_caught_up(run):

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql, treat_everything_as_large
+from tests.support import assert_matches_sql, physical_plan, treat_everything_as_large
 from twinsite.catalog import all_queries
 from twinsite.definitions import sql_definitions
 
 DEFINITIONS = sql_definitions()
 QUERIES = all_queries()
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython"
 
 
 @pytest.fixture(scope="class")
@@ -21,6 +23,7 @@ def checks(request, spark, tables) -> Iterator[dict[str, Future]]:
 
     def check(name: str) -> None:
         result = QUERIES[name](spark, tables)
+        assert not re.findall(UNSCALABLE_STEPS, physical_plan(result))
         if name in DEFINITIONS:
             assert_matches_sql(result, DEFINITIONS[name], tables)
         else:

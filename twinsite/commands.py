@@ -116,6 +116,18 @@ def roll_back(spark: SparkSession, replica: str) -> Version:
     return VersionedDataset(spark, replica).roll_back()
 
 
+def scrub(spark: SparkSession, replica: str) -> dict[str, Any]:
+    """Read a versioned replica again, and fail if a version has decayed since it was published."""
+    dataset = VersionedDataset(spark, replica)
+    return {"current": dataset.version().number, "sound_versions": dataset.scrub()}
+
+
+def adopt(spark: SparkSession, dataset: str, replica: str, retain: int = 2) -> Version:
+    """Make an existing plain dataset the current version of a versioned replica, without copying it."""
+    guard.check_write(spark, replica, dataset)
+    return VersionedDataset(spark, replica, retain).adopt(dataset)
+
+
 def versions(spark: SparkSession, replica: str) -> dict[str, Any]:
     """List a versioned replica's versions, and its folders that no version uses any more."""
     dataset = VersionedDataset(spark, replica)
@@ -226,7 +238,9 @@ COMMANDS = {
     "apply-patch": apply_patch,
     "merge-changes": merge_changes,
     "compact": compact,
+    "adopt": adopt,
     "versions": versions,
+    "scrub": scrub,
     "roll-back": roll_back,
     "restore": recovery.restore_primary,
     "fail-back": recovery.fail_back,

@@ -24,7 +24,7 @@ class NotReady(TwinsiteError):
 
 
 class UnreadableDataset(TwinsiteError):
-    """A dataset cannot be read whole: it is unfinished, expired or laid out inconsistently."""
+    """A dataset cannot be read whole: it is missing, unfinished, expired or laid out inconsistently."""
 
 
 class ValidationFailed(TwinsiteError):

@@ -85,6 +85,8 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     A plain read takes the columns of one file only, skips ordinary subfolders, and turns the folder
     value ``007`` into the number 7. This one merges all files' columns and keeps folder values as text.
     """
+    if (status := dataset_status(spark, path)) is not DatasetStatus.PRESENT:
+        raise UnreadableDataset(f"{path} is {status}")
     in_folders = folder_columns(spark, path)
     reader = spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
     found = reader.parquet(path, mergeSchema=True, recursiveFileLookup=not in_folders)
