@@ -68,7 +68,7 @@ def ordered_scan(
 
     schema = rows.selectExpr(_key(keys), f"array({_position(order)}) AS _cuts", "0 AS _group").schema
     cut_groups = rows.sparkSession.createDataFrame(cuts, schema.toNullable())
-    sliced = _with_slices(valued, keys, order, cut_groups, max(map(len, cuts["_cuts"]), default=1))
+    sliced = _with_slices(valued, keys, order, cut_groups, max(1, *map(len, cuts["_cuts"])))
     part = ["_task", *keys, "_slice"]
     near = (f"{_over(name, measure, part, order, measure.span)} AS _near_{name}" for name, measure in measures.items())
     return (
@@ -85,15 +85,17 @@ def _cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> p
     highest_lot = min(2**64 * SAMPLED_PER_CUT // ROWS_PER_SLICE, 2**64) - 2**63 - 1
     # Each partition trims its own share of the lots, since on a huge table they are too many for one task.
     share = Window.partitionBy(F.pmod("lot", shuffle_partitions(rows.sparkSession))).orderBy("lot")
-    evenly_spaced = f"filter(sort_array(collect_set(cut)), (cut, place) -> (place + 1) % {SAMPLED_PER_CUT} = 0)"
-    per_group = (
+    sample = (
         lots.where(f"lot <= {highest_lot}L")
         .withColumn("turn", F.row_number().over(share))
         .where(f"turn <= {CUTS_PER_PARTITION * SAMPLED_PER_CUT}")
-        .groupBy("_key")
-        .agg(F.expr(f"{evenly_spaced} AS _cuts"))
     )
-    cuts = per_group.where(f"size(_cuts) >= {_FEWEST_CUTS}").toArrow()
+    spaced = F.expr(f"filter(sort_array(collect_set(cut)), (cut, n) -> (n + 1) % {SAMPLED_PER_CUT} = 0) AS _cuts")
+    if keys:
+        cuts = sample.groupBy("_key").agg(spaced).where(f"size(_cuts) >= {_FEWEST_CUTS}").toArrow()
+    else:
+        # The only group keeps its row even without cuts, or Spark would fold away the keys of the later join.
+        cuts = sample.agg(F.expr(_key(keys)), spaced).toArrow()
     return cuts.append_column("_group", pa.array(range(cuts.num_rows), pa.int32()))
 
 
