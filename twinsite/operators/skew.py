@@ -65,13 +65,18 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
 
     If a key is hot, its rows first compete within their input partition, and only the winners meet.
     """
-    if not hot_key_hashes(rows, keys):
-        return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1)
+    wins_outright = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
+    hot = hot_key_hashes(rows, keys)
+    if not hot:
+        return rows.withColumn(name, wins_outright)
+    is_hot = F.xxhash64(*keys).isin(hot)
     wins_heat = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order)) == 1
     final = -1
     return (
-        rows.withColumn("_heat", F.spark_partition_id())
+        rows.where(is_hot)
+        .withColumn("_heat", F.spark_partition_id())
         .withColumn("_heat", F.when(wins_heat, final).otherwise(F.col("_heat")))
         .withColumn(name, wins_heat & (F.col("_heat") == final))
         .drop("_heat")
+        .union(rows.where(~is_hot).withColumn(name, wins_outright))
     )
