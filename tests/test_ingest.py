@@ -2,12 +2,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
 from tests.support import NAN, bag, booking, session_settings, stored, transactions
 from twinsite.errors import InvalidSetting, ValidationFailed, WriteRefused
+from twinsite.functions.times import Period
 from twinsite.jobs.ingest import ingest_generated, ingest_validated
 from twinsite.jobs.rehearsals import ingest_generated_transactions
 from twinsite.plans.reconciliation.inspection import check_rules
@@ -71,6 +72,13 @@ def test_ingest_fails_on_a_missing_setting(spark, tmp_path, wrong):
     assert not list(tmp_path.iterdir())
 
 
+def test_ingest_draws_from_the_accounts_and_days_that_it_is_given(spark, tmp_path):
+    period = Period.parse("2028-02-29/2028-03-01")
+    report = ingest_generated(spark, 200, 1, str(tmp_path), "bank", "t", accounts=2, period=period)
+    drawn = read_dataset(spark, report.path).selectExpr("account_number", "left(transaction_timestamp, 10)")
+    assert set(bag(drawn)) == set(product(["ACCT00001", "ACCT00002"], ["2028-02-29", "2028-03-01"]))
+
+
 def test_the_rehearsal_generates_as_many_rows_as_the_table_has(spark, small_tables):
     size = read_table(spark, small_tables, "primary_transactions").count()
     assert bag(ingest_generated_transactions(spark, small_tables)) == bag(generate_transactions(spark, size, seed=42))

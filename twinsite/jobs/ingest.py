@@ -17,7 +17,7 @@ from twinsite.functions.transactions import BOOKING_PERIOD, column_is_valid
 from twinsite.jobs.guard import Action, check_apart, check_write
 from twinsite.operators.skew import mark_first
 from twinsite.sources.datasets import dataset_path, read_dataset, write_verified
-from twinsite.sources.generator import generate_transactions
+from twinsite.sources.generator import DEFAULT_ACCOUNTS, generate_transactions
 from twinsite.sources.tables import TRANSACTIONS, conform
 
 _log = logging.getLogger(__name__)
@@ -43,11 +43,18 @@ class IngestReport:
 
 
 def ingest_generated(
-    spark: SparkSession, rows: int, seed: int, base_uri: str, folder: str, file_name: str
+    spark: SparkSession,
+    rows: int,
+    seed: int,
+    base_uri: str,
+    folder: str,
+    file_name: str,
+    accounts: int = DEFAULT_ACCOUNTS,
+    period: Period = BOOKING_PERIOD,
 ) -> IngestReport:
     """Replace the primary dataset with ``rows`` generated transactions; fail unless all can be read back."""
     path = dataset_path(base_uri, folder, file_name)
-    transactions = generate_transactions(spark, rows, seed)
+    transactions = generate_transactions(spark, rows, seed, accounts, period)
     action = check_write(spark, path)
     _log.info("Ingesting %d transactions into %s (%s)", rows, path, action)
     stored = write_verified(transactions, path)

@@ -9,13 +9,19 @@ from twinsite.errors import InvalidSetting
 from twinsite.functions.times import Period, moment, plus_seconds
 from twinsite.functions.transactions import BOOKING_PERIOD, MAX_AMOUNT, MIN_AMOUNT, TRANSACTION_TYPES
 
+DEFAULT_ACCOUNTS = 20
+
 # The most rows for one task, about 128 MiB of Parquet, and the fewest that are worth a task.
 _MOST_ROWS_PER_TASK = 6_000_000
 _FEWEST_ROWS_PER_TASK = 25_000
 
 
 def generate_transactions(
-    spark: SparkSession, rows: int = 100, seed: int = 42, accounts: int = 20, period: Period = BOOKING_PERIOD
+    spark: SparkSession,
+    rows: int = 100,
+    seed: int = 42,
+    accounts: int = DEFAULT_ACCOUNTS,
+    period: Period = BOOKING_PERIOD,
 ) -> DataFrame:
     """Make transactions ``TXN0001`` to ``TXN<rows>`` with uniform, independent accounts, types, amounts and times.
 
