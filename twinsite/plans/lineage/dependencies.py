@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from twinsite.functions.states import SYNC_TASKS
+from twinsite.functions.times import seconds_between
 from twinsite.operators.graphs import Walks
+from twinsite.operators.skew import salted_join
 from twinsite.operators.timelines import latest_per_key
-from twinsite.plans.runs.ledger import EVENT_ORDER, RUN, VALIDATED
+from twinsite.plans.runs.ledger import EVENT_ORDER, RUN, VALIDATED, sync_jobs
 from twinsite.workspace import materialize
 
 
@@ -59,5 +62,23 @@ def blast_radius(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
     )
 
 
+def latency_from_root(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
+    """For each sync, and each of its due dates that the root of its chain validated: how much later it did so itself.
+
+    That is how long the day's data had no copy there, with every wait and retry along the chain. It is
+    null if the sync never validated the date, and negative if it was forced through ahead of its root.
+    """
+    roots = _upstream_walks(jobs).ends().where("depth > 0 AND NOT dangling")
+    syncs = sync_jobs(jobs).join(roots.selectExpr("node AS job_id", "root AS root_job_id", "depth"), "job_id")
+    validated = ledger.where(VALIDATED).groupBy(*RUN).agg(F.min("ts").alias("replicated_at"))
+    latency = seconds_between("ingested_at", "replicated_at").cast("double").alias("latency_seconds")
+    return (
+        salted_join(syncs, validated.toDF("root_job_id", "logical_date", "ingested_at"), ["root_job_id"])
+        .where("logical_date >= start_date")
+        .join(validated, list(RUN), "left")
+        .select(*RUN, "root_job_id", "depth", "ingested_at", "replicated_at", latency)
+    )
+
+
 def _upstream_walks(jobs: DataFrame) -> Walks:
     return Walks(jobs.selectExpr("job_id AS node", "upstream_job_id AS parent"))

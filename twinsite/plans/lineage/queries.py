@@ -19,6 +19,11 @@ def failure_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     return dependencies.blast_radius(*read_tables(spark, data_dir, "run_ledger", "job_configs"))
 
 
+def chain_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each day's ingest took to reach every replica down its chain of syncs."""
+    return dependencies.latency_from_root(*read_tables(spark, data_dir, "run_ledger", "job_configs"))
+
+
 def dataset_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All locations grouped with their copies, and the groups that live on a single site."""
     return copies.copy_groups(read_table(spark, data_dir, "job_configs"))
