@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import NOON, bag, booking, change, changes, files_under, frame, stored, transactions
-from twinsite.errors import ValidationFailed, WriteRefused
+from twinsite.errors import ConcurrentChange, ValidationFailed, WriteRefused
 from twinsite.sources.tables import RUN_LEDGER, SYNC_REQUESTS
 from twinsite.streaming.feeds import run_job
 from twinsite.streaming.monitors import IngestTotals, UnmatchedIds
@@ -164,6 +164,13 @@ def test_a_table_ignores_replays_and_drops_what_folds_have_replaced(spark, root)
     assert len(list(Path(root, "data").iterdir())) == 4
 
 
+def test_a_stream_that_lost_its_progress_fails_instead_of_skipping_batches(spark, root):
+    table, batch = StreamTable(spark, root, ["key"]), frame(spark, "key int", [(1,)])
+    table.apply(batch, 5)
+    with pytest.raises(ConcurrentChange, match="behind its table"):
+        table.apply(batch, 0)
+
+
 def test_a_trickle_of_changes_does_not_rewrite_a_large_base(spark, root, tmp_path):
     base = stored(spark.range(50_000).selectExpr("id AS key", "xxhash64(id) AS value"), tmp_path / "base")
     table = StreamTable(spark, root, ["key"], base, fold_every=2)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from twinsite.errors import UnreadableDataset
+from twinsite.errors import ConcurrentChange, UnreadableDataset
 from twinsite.operators.changes import REMOVED, upsert
 from twinsite.operators.timelines import latest_per_key
 from twinsite.sources.datasets import read_dataset, write_verified
@@ -55,7 +55,10 @@ class StreamTable:
     def apply(self, changes: DataFrame, batch_id: int, **note: Any) -> None:
         """Upsert one row per key, or delete the key if its ``removed`` is true. A replayed batch changes nothing."""
         state = self._state()
-        if batch_id <= state["batch_id"]:
+        if batch_id < state["batch_id"]:
+            # Only the last batch is ever replayed. Taking an earlier one for a replay would drop new rows.
+            raise ConcurrentChange(f"{self.checkpoint} is behind its table; was it removed or restored from a backup?")
+        if batch_id == state["batch_id"]:
             # Spark commits its own state for a batch only once the batch has been consumed.
             changes.write.save(format="noop", mode="overwrite")
             return
