@@ -43,6 +43,10 @@ class StoragePath:
         child._path = self._parse(child._text)
         return child
 
+    def uri(self) -> str:
+        """The path in full, with its file system's scheme and address."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
@@ -102,11 +106,14 @@ class StoragePath:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that readers see whole or not at all; fail if it exists."""
         draft = self / f"../.draft-{uuid.uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
