@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from twinsite.concurrency import concurrently
 from twinsite.errors import ConcurrentChange, InvalidSetting
-from twinsite.storage import OwnFolders, RecordLog, StoragePath
-from twinsite.workspace import materialize, shared_folder
+from twinsite.storage import OwnFolders, RecordLog, StoragePath, run_scope
+from twinsite.workspace import materialize, scratch_folder, shared_folder
 
 
 def test_only_folders_that_the_same_object_made_can_be_removed(spark, tmp_path):
@@ -33,6 +34,21 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+@pytest.mark.parametrize("cache_off", ["true", "false"])
+def test_scratch_folders_end_with_their_run(spark, cache_off):
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set("fs.file.impl.disable.cache", cache_off)
+    try:
+        lasting = Path(scratch_folder(spark, "lasting"))
+        with pytest.raises(OSError, match="stopped"), run_scope():
+            own = concurrently(spark, [lambda: Path(scratch_folder(spark, "own"))] * 2)
+            assert all(folder.is_dir() for folder in own)
+            raise OSError("stopped")
+    finally:
+        settings.unset("fs.file.impl.disable.cache")
+    assert lasting.is_dir() and not any(folder.exists() for folder in own)
+
+
 def test_a_cluster_gets_no_machine_local_fallback():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(InvalidSetting, match="spark.checkpoint.dir"):

@@ -26,6 +26,7 @@ from twinsite.catalog import all_queries
 from twinsite.errors import InvalidSetting, NotReady, TwinsiteError
 from twinsite.functions.times import Period
 from twinsite.session import build_session
+from twinsite.storage import run_scope
 
 _SHOWN_ROWS = 50
 _EXIT_CODES = {InvalidSetting: 2, NotReady: 75}
@@ -41,7 +42,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("twinsite").setLevel(logging.INFO)
     session = spark or build_session(f"twinsite {function.__name__}", settings)
     try:
-        _report(function(session, **options), output)
+        with run_scope():
+            _report(function(session, **options), output)
         return 0
     except TwinsiteError as error:
         print(f"error: {error}", file=sys.stderr)

@@ -11,12 +11,36 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from threading import Lock
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from twinsite.errors import ConcurrentChange
 
+# One client for each file system: of the innermost run scope, or else of the application.
+_APPLICATION_CLIENTS: dict[tuple, Any] = {}
+_clients: ContextVar[dict[tuple, Any]] = ContextVar("storage clients", default=_APPLICATION_CLIENTS)
+_CONNECTING = Lock()
+
+
+@contextmanager
+def run_scope() -> Iterator[None]:
+    """Give a job storage clients of its own. When it ends, they are closed and its temporary folders removed.
+
+    Nothing that the job returns may still have to read those. Hadoop's cache of clients plays no part.
+    """
+    opened: dict[tuple, Any] = {}
+    outer = _clients.set(opened)
+    try:
+        yield
+    finally:
+        _clients.reset(outer)
+        for client in opened.values():
+            client.close()
+
 
 class Entry(NamedTuple):
     """One file or subfolder of a folder."""
@@ -32,7 +56,20 @@ class StoragePath:
         self._text = str(path)
         self._parse = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._parse(self._text)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        uri = self._path.toUri()
+        self._system = spark.sparkContext, uri.getScheme(), uri.getAuthority()
+
+    @property
+    def _fs(self) -> Any:
+        clients = _clients.get()
+        with _CONNECTING:
+            if self._system not in clients:
+                systems = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileSystem")
+                settings = self._spark._jsc.hadoopConfiguration()
+                address = self._path.makeQualified(systems.getDefaultUri(settings), self._parse("/")).toUri()
+                clients[self._system] = systems.newInstance(address, settings)
+        return clients[self._system]
 
     def __str__(self) -> str:
         return self._text
@@ -86,7 +123,7 @@ class StoragePath:
         location = "/".join([uri.getPath(), *unborn])
         if uri.getScheme() == "file":
             location = os.path.realpath(location)
-        service = real.getFileSystem(self._fs.getConf()).getCanonicalServiceName()
+        service = StoragePath(self._spark, real.toString())._fs.getCanonicalServiceName()
         system = service or f"{uri.getScheme()}://{uri.getAuthority() or ''}".lower()
         return (system, *filter(None, location.split("/")))
 
@@ -131,7 +168,7 @@ class OwnFolders:
         self._made: dict[str, StoragePath] = {}
 
     def make(self, prefix: str, *, temporary: bool = False) -> str:
-        """Make a folder and return its path. A temporary one goes away when the application ends."""
+        """Make a folder and return its path. A temporary one goes away with the run scope, or the application."""
         folder = self._parent / f"{prefix}-{uuid.uuid4().hex}"
         folder.make_folder()
         if temporary:

@@ -30,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a fresh folder in the shared one. It lasts until the application ends."""
+    """Make a fresh folder in the shared one. It lasts until the ``run_scope`` ends, or else the application."""
     return OwnFolders(StoragePath(spark, shared_folder(spark))).make(purpose, temporary=True)
 
 
