@@ -6,6 +6,7 @@ import io
 import threading
 import zipfile
 from collections.abc import Callable, Iterator
+from contextvars import Context
 from pathlib import Path
 from weakref import WeakSet
 
@@ -83,7 +84,8 @@ def supply_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in _LIBRARY.rglob("*.py"):
                 archive.writestr(str(module.relative_to(_LIBRARY.parent)), module.read_bytes())
-        file = StoragePath(spark, scratch_folder(spark, "library")) / f"{_LIBRARY.name}-modules.zip"
+        # Executors that join later need the file too, so it is made outside any run scope.
+        file = StoragePath(spark, Context().run(scratch_folder, spark, "library")) / f"{_LIBRARY.name}-modules.zip"
         file.create_bytes(content.getvalue())
         spark.sparkContext.addPyFile(file.uri())
         _supplied.add(spark.sparkContext)
