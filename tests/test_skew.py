@@ -7,9 +7,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, largest_partition_share, session_settings
+from tests.support import NOON, bag, frame, largest_partition_share, session_settings
+from twinsite.functions.times import moment, plus_seconds
 from twinsite.operators.scans import Measure, Span, ordered_scan
-from twinsite.operators.skew import hot_key_hashes, mark_first, salted_join
+from twinsite.operators.skew import balanced_join, hot_key_hashes, mark_first, salted_join
+from twinsite.operators.timelines import overlap_join
 
 FIXED_SHUFFLES = {
     "spark.sql.shuffle.partitions": "32",
@@ -97,6 +99,10 @@ def test_cuts_from_another_table_do_not_change_a_scan(spark):
     assert bag(scanned) == bag(rows.selectExpr("*", "sum(value) OVER (PARTITION BY key ORDER BY place)"))
 
 
+def at_noon(rows, start, end):
+    return rows.withColumns({start: moment(NOON), end: plus_seconds(moment(NOON), 1)})
+
+
 @pytest.mark.parametrize(
     "operator",
     [
@@ -105,8 +111,17 @@ def test_cuts_from_another_table_do_not_change_a_scan(spark):
         lambda rows: ordered_scan(rows, ["key"], ["id"], total=Measure("sum", "id")),
         lambda rows: ordered_scan(rows.repartition("key"), ["key"], ["id"], total=Measure("sum", "id")),
         lambda rows: ordered_scan(rows, [], ["id"], total=Measure("sum", "id")),
+        lambda rows: salted_join(rows.repartition("key"), rows.select("key").distinct(), ["key"]),
+        lambda rows: mark_first(rows.repartition("key"), ["key"], ["id"], "first"),
+        lambda rows: balanced_join(rows.select("key").distinct(), rows, ["key"]),
+        lambda rows: overlap_join(
+            at_noon(rows, "a", "b"), at_noon(rows.select("key").distinct(), "c", "d"), ["key"], ("a", "b"), ("c", "d")
+        ),
+    ],
+    ids=[
+        *("join", "first", "scan", "scan of keyed input", "scan without keys"),
+        *("join of keyed input", "first of keyed input", "join with a hot right side", "overlaps in one cell"),
     ],
-    ids=["join", "first", "scan", "scan of keyed input", "scan without keys"],
 )
 def test_no_task_gets_the_hot_key_whole(spark, lopsided, operator):
     with session_settings(spark, FIXED_SHUFFLES):

@@ -5,17 +5,19 @@ out the commonest case here, a join against a freshly grouped table, and it neve
 operators find the hot keys in a sample and salt just those. The sample steers how rows are spread; it
 has no bearing on the result.
 
-The salt is the number of the input partition. Unlike a hash of the row it also separates exact copies,
-and unlike a random number it is the same when a lost task runs again.
+The salt is a hash of the row plus the number of its input partition. The first splits a key that already lies in
+one partition, and the second separates exact copies. Unlike a random number, it is the same when a task runs again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from twinsite.functions.values import content_hash
+
 # A key with fewer rows than this fits any task, however large its share.
 MIN_HOT_ROWS = 50_000
 _SAMPLED_PER_HOT_KEY = 50
@@ -55,15 +57,25 @@ def salted_join(
         return rows.join(lookup, list(keys), how)
     salts = shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*keys).isin(hot)
-    spread = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    spread = rows.withColumn("_salt", F.when(is_hot, _salt(rows)).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> DataFrame:
+    """An inner join in which either side may have hot keys. Each is spread on the side that it crowds."""
+    hot = hot_key_hashes(right, keys, min_rows)
+    if not hot:
+        return salted_join(left, right, keys, min_rows=min_rows)
+    is_hot = F.xxhash64(*keys).isin(hot)
+    turned = salted_join(right.where(is_hot), left.where(is_hot), keys, min_rows=min_rows)
+    return salted_join(left.where(~is_hot), right.where(~is_hot), keys, min_rows=min_rows).unionByName(turned)
+
+
 def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Keep all rows, and add a flag that is true for exactly one row per key: the first in ``order``.
 
-    If a key is hot, its rows first compete within their input partition, and only the winners meet.
+    If a key is hot, its rows first compete among those with the same salt, and only the winners meet.
     """
     wins_outright = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) == 1
     hot = hot_key_hashes(rows, keys)
@@ -74,9 +86,16 @@ def mark_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
     final = -1
     return (
         rows.where(is_hot)
-        .withColumn("_heat", F.spark_partition_id())
+        .withColumn("_heat", _salt(rows))
+        # The window alone would accept input that is partitioned by the keys, and so keep the hot one whole.
+        .repartition(*keys, "_heat")
         .withColumn("_heat", F.when(wins_heat, final).otherwise(F.col("_heat")))
         .withColumn(name, wins_heat & (F.col("_heat") == final))
         .drop("_heat")
         .union(rows.where(~is_hot).withColumn(name, wins_outright))
     )
+
+
+def _salt(rows: DataFrame) -> Column:
+    salts = shuffle_partitions(rows.sparkSession)
+    return ((F.pmod(content_hash(rows.schema), salts) + F.spark_partition_id()) % salts).cast("int")

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from twinsite.functions.times import EPOCH, moment, seconds_between
 from twinsite.operators.scans import Measure, Span, ordered_scan
+from twinsite.operators.skew import balanced_join
+
+# Each class of intervals is this many times as long as the one before.
+_WIDTH_STEP = 16
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -84,25 +88,35 @@ def overlap_join(
 ) -> DataFrame:
     """Pair the rows of a key whose (start, end) times overlap, and add ``overlap_seconds``.
 
-    Time is cut into cells as wide as the mean interval, so an interval touches three cells at most on
-    average, and only intervals that share a cell are compared. A pair is reported from the one cell in
-    which its overlap begins. Ends that merely touch do not overlap.
+    Intervals fall into a few classes by length. A pair meets on the grid whose cells are as wide as the class of
+    its longer member, where each touches two cells at most, and is reported from the cell in which its overlap
+    begins. So a very long interval costs only its own pairs. Ends that merely touch do not overlap.
     """
-    lengths = left.select(seconds_between(*left_span)).union(right.select(seconds_between(*right_span)))
-    width = int(lengths.toDF("seconds").agg(F.avg("seconds")).first()[0] or 0) + 1
-
-    def cell(time: Column | str) -> Column:
-        return F.floor(seconds_between(moment(EPOCH), time).cast("bigint") / width)
 
-    def in_cells(rows: DataFrame, start: str, end: str) -> DataFrame:
-        return rows.where(f"{start} < {end}").withColumn("_cell", F.explode(F.sequence(cell(start), cell(end))))
+    def classed(rows: DataFrame, start: str, end: str) -> DataFrame:
+        power = F.ceil(F.log(float(_WIDTH_STEP), F.greatest(seconds_between(start, end), F.lit(1))))
+        return rows.where(f"{start} < {end}").withColumn("_class", F.pow(F.lit(_WIDTH_STEP), power).cast("bigint"))
 
+    def cell(time: Column | str) -> Column:
+        return F.floor(seconds_between(moment(EPOCH), time).cast("bigint") / F.col("_width"))
+
+    def in_cells(rows: DataFrame, side: int, start: str, end: str) -> DataFrame:
+        # A row is the longer member on its own grid, and the shorter one on each grid of the other side above that.
+        own = f"(_class AS _width, {side} AS _longer)"
+        wanted = f"inline(filter(array({grids}), grid -> grid = {own} OR grid._longer != {side} AND grid > {own}))"
+        placed = rows.selectExpr("*", wanted).drop("_class")
+        return placed.withColumn("_cell", F.explode(F.sequence(cell(start), cell(end))))
+
+    left, right = classed(left, *left_span), classed(right, *right_span)
+    # No two times are far enough apart for more than a dozen classes.
+    classes = left.selectExpr("_class", "0").union(right.selectExpr("_class", "1")).distinct().collect()
+    grids = ", ".join(f"({width}L AS _width, {side} AS _longer)" for width, side in classes or [(1, 0)])
+    place = ["_width", "_longer", "_cell"]
     begins = F.greatest(left_span[0], right_span[0])
     ends = F.least(left_span[1], right_span[1])
     return (
-        in_cells(left, *left_span)
-        .join(in_cells(right, *right_span), [*keys, "_cell"])
+        balanced_join(in_cells(left, 0, *left_span), in_cells(right, 1, *right_span), [*keys, *place])
         .where((begins < ends) & (F.col("_cell") == cell(begins)))
         .withColumn("overlap_seconds", seconds_between(begins, ends).cast("double"))
-        .drop("_cell")
+        .drop(*place)
     )

@@ -19,7 +19,7 @@ def labelled_requests(requests: DataFrame, ledger: DataFrame, jobs: DataFrame) -
     """Each request with its job's circles, and whether any task of its run ever ``failed``."""
     failed_runs = ledger.where("state = 'failed'").select(*RUN).distinct().withColumn("failed", F.lit(True))
     circles = jobs.selectExpr("job_id", "upstream_job_id", "struct(source_site_id, target_site_id) AS route")
-    labelled = salted_join(requests, failed_runs, RUN, "left").join(circles, "job_id", "left")
+    labelled = salted_join(salted_join(requests, circles, ["job_id"], "left"), failed_runs, RUN, "left")
     return labelled.selectExpr("request_id", "logical_date", *_CIRCLES, "failed IS NOT NULL AS failed")
 
 
@@ -37,9 +37,9 @@ def failure_risks(past: DataFrame, upcoming: DataFrame) -> DataFrame:
     )
     records = materialize(counts, "failure-records")
     base_rate = records.where("overall").selectExpr("(failures + 1) / (requests + 2)").scalar()
-    scored = upcoming.withColumn("risk", F.coalesce(base_rate, F.lit(0.5)))
+    scored = materialize(upcoming, "upcoming-requests").withColumn("risk", F.coalesce(base_rate, F.lit(0.5)))
     for circle in _CIRCLES:
         record = records.where(f"{circle} IS NOT NULL").select(circle, "requests", "failures")
         updated = f"coalesce((failures + {_PRIOR_REQUESTS} * risk) / (requests + {_PRIOR_REQUESTS}), risk) AS risk"
-        scored = scored.join(record, circle, "left").selectExpr(*upcoming.columns, updated)
+        scored = salted_join(scored, record, [circle], "left").selectExpr(*upcoming.columns, updated)
     return scored

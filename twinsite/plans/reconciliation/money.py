@@ -44,7 +44,7 @@ def account_running_totals(source: DataFrame, target: DataFrame) -> DataFrame:
         .agg(*_side_cents())
     )
     totals = ordered_scan(
-        bookings,
+        materialize(bookings, "bookings"),
         ["account_number"],
         ["booked_at"],
         source_total=Measure("sum", "source_cents"),
