@@ -41,7 +41,7 @@ def ingest_history(spark, *jobs):
     events = []
     for job_id, runs in enumerate(jobs):
         for day, (count, seconds) in enumerate(runs):
-            run, began = (job_id, START + timedelta(day), "write", 1), datetime(2025, 5, 1 + day, 10)
+            run, began = (job_id, START + timedelta(day), "write", 1), datetime(2025, 5, 1, 10) + timedelta(day)
             events.append((len(events), *run, "running", began, None, None))
             events.append((len(events), *run, "success", began + timedelta(seconds=seconds), count, None))
     ingests = [(job_id, "ingest") for job_id in range(len(jobs))]
@@ -158,6 +158,26 @@ def test_abnormal_snapshots_are_flagged_and_do_not_spoil_the_days_after(spark):
     }
 
 
+def test_all_of_a_long_history_takes_part_and_a_short_one_is_not_judged(spark):
+    # Both jobs end alike. Only the first 60 of their 120 days tell them apart.
+    wobbling = [(1000 + day % 5 * 10, 9) for day in range(120)]
+    ledger, jobs = ingest_history(spark, wobbling, [(count - 20, 9) for count, _ in wobbling[:60]] + wobbling[60:])
+    last_day = START + timedelta(119)
+    flat, rising = growth.forecast_counts(ledger, jobs, Period(last_day, last_day)).orderBy("job_id").collect()
+    assert rising.predicted_count > flat.predicted_count + 1
+    judged = growth.suspect_snapshots(ledger, jobs).orderBy("logical_date", "job_id").collect()
+    assert judged[-1].expected_count > judged[-2].expected_count + 1
+    assert [(row.judged, row.suspect) for row in judged[:12]] == [(False, None)] * 10 + [(True, False)] * 2
+
+
+def test_a_sites_own_line_gains_weight_with_every_write(spark):
+    own = {site: [(site, START, site, 1000, 40.0)] * site for site in (1, 3, 19, 20)}
+    model = DurationModel.fit(frame(spark, WRITES, sum(own.values(), [(0, START, 0, 1000, 10.0)] * 500)))
+    asked = frame(spark, WRITES, [writes[0] for writes in own.values()])
+    one, three, nineteen, twenty = (row.predicted_seconds for row in sorted(model.predict(asked).collect()))
+    assert 10 < one < three < nineteen < twenty < nineteen * 1.01
+
+
 def test_few_of_the_sample_snapshots_are_suspect(spark, medium_tables):
     judged = queries.flag_suspect_snapshots(spark, medium_tables).toPandas()
     assert 0 < judged.suspect.mean() < 0.1

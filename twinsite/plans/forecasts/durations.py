@@ -11,8 +11,8 @@ from twinsite.functions.times import seconds_between
 from twinsite.plans.runs.ledger import RUN, task_attempts
 from twinsite.workspace import materialize
 
-# A site with fewer timed writes borrows the line of all sites together.
-_FEWEST_SITE_WRITES = 20
+# With this many timed writes, a site's own line counts as much as that of all sites together.
+_EVEN_WRITES = 3
 # Log errors are clipped to this, so that a write that hung for hours counts as merely slow.
 _LARGEST_LOG_ERROR = 0.7
 # The prediction when there is nothing at all to learn from, and the least that is ever predicted.
@@ -79,7 +79,7 @@ def _site_lines(writes: DataFrame) -> DataFrame:
 
     A write that hung can be off by at most 100% of itself, so it cannot drag the line as it would under
     ordinary least squares. With u = 1 / seconds and v = rows / seconds, the line makes
-    overhead * u + per_row * v as near to 1 as it can.
+    overhead * u + per_row * v as near to 1 as it can. ``trust`` grows from 0 to 1 with the writes behind a line.
     """
     terms = writes.where("record_count IS NOT NULL").selectExpr(
         "site_id", "1 / actual_seconds AS u", "record_count / actual_seconds AS v"
@@ -90,23 +90,27 @@ def _site_lines(writes: DataFrame) -> DataFrame:
     return (
         terms.rollup("site_id")
         .agg(F.expr("grouping(site_id) = 1 AS overall"), F.expr("count(*) AS writes"), *sums)
-        .where(f"overall OR writes >= {_FEWEST_SITE_WRITES}")
         .selectExpr("*", f"greatest(least({slope}, try_divide(v, vv)), 0) AS per_row")
         .selectExpr(
             "site_id",
             "overall",
+            f"1 / (1 + pow({_EVEN_WRITES} / writes, 2)) AS trust",
             "struct(float(greatest((u - per_row * uv) / uu, 0)) AS overhead, float(per_row) AS per_row) AS line",
         )
     )
 
 
 def _on_line(writes: DataFrame, lines: DataFrame, rows: Column) -> DataFrame:
-    """Add ``on_line``: the seconds that the line of the write's site gives for this many rows."""
+    """Add ``on_line``: the seconds for this many rows by the site's line, drawn towards those by the overall one."""
+
+    def seconds(line: Column) -> Column:
+        return F.greatest(line["overhead"] + line["per_row"] * rows.cast("double"), F.lit(_SHORTEST_SECONDS))
+
     lined = writes.join(lines.where("NOT overall").drop("overall"), "site_id", "left")
-    fitted = F.col("line.overhead") + F.col("line.per_row") * rows.cast("double")
-    seconds = F.coalesce(fitted, F.lit(_UNINFORMED_SECONDS))
-    return lined.withColumn("line", F.coalesce("line", _overall(lines, "line"))).withColumn(
-        "on_line", F.greatest(seconds, F.lit(_SHORTEST_SECONDS))
+    pooled = seconds(F.col("pooled"))
+    drawn = pooled * F.pow(seconds(F.col("line")) / pooled, F.coalesce("trust", F.lit(0)))
+    return lined.withColumn("pooled", _overall(lines, "line")).withColumn(
+        "on_line", F.when(F.isnull("pooled"), _UNINFORMED_SECONDS).otherwise(drawn)
     )
 
 

@@ -9,13 +9,9 @@ from twinsite.functions.times import Period, seconds_between
 from twinsite.operators.timelines import latest_per_key
 from twinsite.plans.runs.ledger import RUN, logged_counts, task_attempts
 
-# A forecast needs this many past counts, and is fitted to at most this many of the latest.
+# The least history from which a forecast is made, and by which an ingest is judged.
 FEWEST_FORECAST_COUNTS = 7
-_MOST_FORECAST_COUNTS = 56
-
-# An ingest is judged by this many runs before it, once at least that many of them are usable.
-_RECENT_RUNS = 14
-_FEWEST_RECENT_RUNS = 5
+FEWEST_EARLIER_RUNS = 5
 
 # A value is abnormal beyond this many median deviations, but never within the factors below: some
 # datasets do not vary at all, and write times vary a lot.
@@ -29,7 +25,7 @@ _ON_TREND = "exp(if(slope IS NULL, NULL, least(mean_value + slope * (unix_date(l
 
 
 def forecast_counts(ledger: DataFrame, jobs: DataFrame, period: Period) -> DataFrame:
-    """Predict each ingest's row count on every day of the period, from its counts before the period only.
+    """Predict each ingest's row count on every day of the period, from all its counts before the period.
 
     ``actual_count`` is what the ledger has for the day, if anything, so that the forecast can be scored.
     """
@@ -42,33 +38,33 @@ def forecast_counts(ledger: DataFrame, jobs: DataFrame, period: Period) -> DataF
     )
     known = series.where(f"size(points) >= {FEWEST_FORECAST_COUNTS}")
     return (
-        _with_trend(known.withColumn("points", F.slice("points", 1, _MOST_FORECAST_COUNTS)))
+        _with_trend(known)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(period.days - 1))))
         .withColumn("logical_date", F.lit(period.first) + F.col("ahead"))
         .selectExpr(*RUN, "try_element_at(actual, logical_date) AS actual_count", f"{_ON_TREND} AS predicted_count")
     )
 
 
-def suspect_snapshots(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Judge every ingested snapshot by the runs before it, as could be done before its sync starts.
+def suspect_snapshots(ledger: DataFrame, jobs: DataFrame, fewest_runs: int = FEWEST_EARLIER_RUNS) -> DataFrame:
+    """Judge every ingested snapshot by all the runs before it, as could be done before its sync starts.
 
     ``reason`` is ``uncounted`` or ``empty``; ``shrunk`` or ``inflated`` against the dataset's trend;
-    ``slow`` or ``fast`` against its usual write time; or null. With too few runs to compare with, the
-    expected values are null and only the first two reasons can apply.
+    ``slow`` or ``fast`` against its usual write time; or null. A snapshot with less than ``fewest_runs`` counts
+    before it is not ``judged``: unless it has a reason all the same, ``suspect`` is null rather than false.
     """
     attempts = task_attempts(ledger.where("task = 'write'")).where("succeeded_at IS NOT NULL")
     snapshots = latest_per_key(attempts, RUN, ["succeeded_at", "attempt"]).join(_ingests(jobs), "job_id")
     seconds = F.when(F.expr("started_at < succeeded_at"), seconds_between("started_at", "succeeded_at").cast("double"))
 
-    recent = Window.partitionBy("job_id").orderBy("logical_date").rowsBetween(-_RECENT_RUNS, -1)
+    earlier = Window.partitionBy("job_id").orderBy("logical_date").rowsBetween(Window.unboundedPreceding, -1)
     histories = snapshots.withColumn("seconds", seconds).select(
         *RUN,
         "record_count",
         "seconds",
-        F.collect_list(F.expr(f"if(record_count > 0, {_POINT}, NULL)")).over(recent).alias("points"),
-        F.collect_list(F.log("seconds")).over(recent).alias("times"),
+        F.collect_list(F.expr(f"if(record_count > 0, {_POINT}, NULL)")).over(earlier).alias("points"),
+        F.collect_list(F.log("seconds")).over(earlier).alias("times"),
     )
-    long_enough = {name: F.when(F.size(name) >= _FEWEST_RECENT_RUNS, F.col(name)) for name in ("points", "times")}
+    long_enough = {name: F.when(F.size(name) >= fewest_runs, F.col(name)) for name in ("points", "times")}
     time_deviation = _median("transform(times, t -> abs(t - usual_time))")
     expected = (
         _with_trend(histories.withColumns(long_enough))
@@ -87,11 +83,12 @@ def suspect_snapshots(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
                      WHEN seconds > expected_seconds * time_factor THEN 'slow'
                      WHEN seconds < expected_seconds / time_factor THEN 'fast' END AS reason"""
     judged = expected.selectExpr(*RUN, "record_count", "expected_count", "seconds", "expected_seconds", reason)
-    return judged.selectExpr("*", "reason IS NOT NULL AS suspect")
+    suspect = "CASE WHEN reason IS NOT NULL THEN true WHEN judged THEN false END AS suspect"
+    return judged.selectExpr("*", "expected_count IS NOT NULL AS judged", suspect)
 
 
 def _with_trend(series: DataFrame) -> DataFrame:
-    """Fit a line to each row's ``points``, a short list of (day, log count) in order of time.
+    """Fit a line to each row's ``points``, a list of (day, log count) in order of time.
 
     Lost and doubled ingests would wreck a least-squares fit, so a rough line comes first, made only of
     medians: its slope is that from each point of one half to its counterpart in the other. Least squares
