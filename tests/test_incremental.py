@@ -52,6 +52,7 @@ def test_only_differing_days_are_touched(spark, tmp_path):
     new = [booking(1, day=1), booking(2, NAN, day=2), booking(4, day=31), booking(4, day=31)]
     rewrite_changed_days(spark, stored(transactions(spark, old), tmp_path / "old"), target)
     kept = files_under(f"{target}/booking_day=2025-06-01")
+    assert len(list((tmp_path / "target").glob("booking_day=*"))) == 3
 
     source = stored(transactions(spark, new), tmp_path / "new")
     assert bag(rewrite_changed_days(spark, source, target)) == bag(
