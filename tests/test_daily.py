@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -12,6 +13,7 @@ from twinsite.jobs.daily import DailyChain, DayReport
 from twinsite.plans.runs.progress import resume_points
 from twinsite.sources.datasets import read_dataset, write_dataset
 from twinsite.sources.journal import RunJournal, read_journal
+from twinsite.sources.versions import VersionedDataset
 
 MONDAY, TUESDAY = date(2025, 6, 9), date(2025, 6, 10)
 OLD, NEW = [booking(1)], [booking(2, NAN), booking(3), booking(3)]
@@ -27,17 +29,37 @@ def chain(spark, tmp_path) -> DailyChain:
 
 
 def test_the_gate_opens_only_for_the_same_dates_success(spark, chain):
-    assert chain.run(MONDAY, transactions(spark, OLD)) == DayReport(MONDAY, "success", "proceed", "new")
+    assert chain.run(MONDAY, transactions(spark, OLD)) == DayReport(MONDAY, "success", "proceed", "new", 1, 1)
     replica = files_under(chain.replica)
     assert chain.sync(TUESDAY) == DayReport(TUESDAY, None, "wait", "none")
     assert chain.run(TUESDAY, None) == DayReport(TUESDAY, "skipped", "fail", "none")
     rejected = chain.run(TUESDAY, transactions(spark, NEW), accept=lambda rows: False)
     assert rejected == DayReport(TUESDAY, "failed", "fail", "none")
     assert files_under(chain.replica) == replica
-    assert chain.run(TUESDAY, transactions(spark, NEW[1:])) == DayReport(TUESDAY, "success", "proceed", "overwrite")
+    accepted = chain.run(TUESDAY, transactions(spark, NEW[1:]))
+    assert accepted == DayReport(TUESDAY, "success", "proceed", "overwrite", 2, 2)
+    assert bag(map(json.loads, accepted.preview)) == bag(NEW[1:])
     assert bag(chain.read_replica()) == bag(NEW[1:])
 
 
+def test_a_junk_delivery_changes_neither_site(spark, chain):
+    chain.run(MONDAY, transactions(spark, OLD))
+    sites, rows = [files_under(chain.primary), files_under(chain.replica)], transactions(spark, NEW)
+    retyped = rows.withColumn("amount", rows.amount.cast("string"))
+    for delivery, refusal in [(spark.range(0), "wrong_schema"), (retyped, "wrong_schema"), (rows.limit(0), "empty")]:
+        assert chain.run(TUESDAY, delivery) == DayReport(TUESDAY, "failed", "fail", "none", refusal=refusal)
+    assert [files_under(chain.primary), files_under(chain.replica)] == sites
+    allowed = replace(chain, allow_empty=True).run(TUESDAY, rows.limit(0))
+    assert allowed == DayReport(TUESDAY, "success", "proceed", "overwrite", 0, 0)
+
+
+def test_a_staged_replica_keeps_the_copy_before(spark, chain):
+    staged = replace(chain, staged=True)
+    staged.run(MONDAY, transactions(spark, OLD))
+    assert staged.run(TUESDAY, transactions(spark, NEW)).sync_count == 3
+    assert bag(staged.read_replica()) == bag(NEW) and bag(VersionedDataset(spark, chain.replica).read(1)) == bag(OLD)
+
+
 def test_the_gate_gives_up_on_an_overdue_ingest_and_a_rerun_waits_anew(chain):
     impatient = replace(chain, gate_timeout_seconds=1e-6)
     decisions = [gate.sync(MONDAY).decision for gate in (chain, chain, impatient, impatient)]
@@ -67,7 +89,7 @@ def test_a_restart_gives_the_same_replica_wherever_the_stop_fell(spark, chain, m
         patch.setattr(RunJournal, "record", record_until_killed)
         chain.run(MONDAY, transactions(spark, NEW))
     ingested = files_under(chain.primary)
-    assert chain.run(MONDAY, transactions(spark, NEW)) == DayReport(MONDAY, "success", "proceed", "overwrite")
+    assert chain.run(MONDAY, transactions(spark, NEW)) == DayReport(MONDAY, "success", "proceed", "overwrite", 3, 3)
     assert bag(chain.read_replica()) == bag(NEW)
     assert (files_under(chain.primary) == ingested) is ("write" in successes)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
@@ -18,9 +18,14 @@ from pyspark.sql.types import StructType
 from twinsite.errors import UnreadableDataset, ValidationFailed, WriteRefused
 from twinsite.functions.states import GATE_DECISIONS, GATE_TIMEOUT_SECONDS
 from twinsite.jobs.guard import check_apart, check_write
+from twinsite.jobs.sync import show_rows
+from twinsite.operators.compare import differing_columns
 from twinsite.operators.fingerprints import Fingerprint
 from twinsite.sources.datasets import is_finished, read_dataset, verify_dataset, write_dataset
 from twinsite.sources.journal import RunJournal
+from twinsite.sources.tables import TRANSACTIONS
+from twinsite.sources.versions import VersionedDataset, current_path, is_versioned
+from twinsite.storage import run_scope
 
 _log = logging.getLogger(__name__)
 
@@ -29,17 +34,29 @@ AcceptanceTest = Callable[[DataFrame], bool]
 
 @dataclass(frozen=True)
 class DayReport:
-    """Where a logical date stands. ``target_action`` is ``none`` as long as nothing was copied for it."""
+    """Where a logical date stands. ``target_action`` is ``none`` as long as nothing was copied for it.
+
+    The counts are the rows read back at each site, once they are validated. ``refusal`` says why a delivery was not
+    stored: ``wrong_schema`` or ``empty``. ``preview`` holds a few rows of the copy's source as JSON.
+    """
 
     logical_date: date
     ingest_state: str | None
     decision: str
     target_action: str
+    ingest_count: int | None = None
+    sync_count: int | None = None
+    refusal: str | None = None
+    preview: list[str] | None = field(default=None, compare=False)
 
 
 @dataclass(frozen=True)
 class DailyChain:
-    """The ingest of one primary dataset and the sync of its replica, with their states under ``journal``."""
+    """The ingest of one primary dataset and the sync of its replica, with their states under ``journal``.
+
+    A delivery must have the declared ``columns``, and rows unless ``allow_empty`` is set. A ``staged`` replica is a
+    versioned one, whose last copy stays readable until the next is validated.
+    """
 
     spark: SparkSession
     primary: str
@@ -48,7 +65,11 @@ class DailyChain:
     ingest_job_id: int = 1
     sync_job_id: int = 2
     gate_timeout_seconds: float = GATE_TIMEOUT_SECONDS
+    columns: str = TRANSACTIONS
+    allow_empty: bool = False
+    staged: bool = False
 
+    @run_scope()
     def __post_init__(self) -> None:
         check_apart(self.spark, self.replica, self.primary, self.journal)
         check_apart(self.spark, self.primary, self.journal)
@@ -58,16 +79,23 @@ class DailyChain:
         self.ingest(logical_date, rows, accept)
         return self.sync(logical_date)
 
+    @run_scope()
     def ingest(self, logical_date: date, rows: DataFrame | None, accept: AcceptanceTest | None = None) -> str:
         """Replace the primary dataset with the day's rows, and return ``success``, ``skipped`` or ``failed``.
 
-        Without rows the ingest is skipped. ``accept`` may hold the stored dataset to further rules.
+        Without a delivery the ingest is skipped, and with a refused one it fails before the primary is touched.
+        ``accept`` may hold the stored dataset to further rules.
         """
         run = self._open(self.ingest_job_id, logical_date)
         if rows is None:
             if run.state("validate") is None:
                 run.record("validate", "skipped")
             return run.state("validate")
+        if run.state("write") != "success" and (refusal := self._refusal(rows)):
+            _log.error("The delivery of %s is refused: %s", logical_date, refusal)
+            for task in ("preflight", "validate"):
+                run.record(task, "failed", message=f"the delivery is refused: {refusal}", refusal=refusal)
+            return "failed"
         _run_preflight(run, lambda: self._check_ingest(rows))
         _run_task(run, "write", lambda: self._write_primary(run, rows))
         try:
@@ -76,6 +104,7 @@ class DailyChain:
             _log.error("The ingest of %s failed its validation: %s", logical_date, failure)
         return run.state("validate")
 
+    @run_scope()
     def sync(self, logical_date: date) -> DayReport:
         """Copy the primary dataset over the replica, if and only if that date's ingest was validated.
 
@@ -92,27 +121,39 @@ class DailyChain:
             waiting = "failed" if decision == "fail" else "running"
             if run.state("wait_upstream") != waiting:
                 run.record("wait_upstream", waiting, message=f"the ingest is {ingest_state or 'unfinished'}")
-            return DayReport(logical_date, ingest_state, decision, "none")
+            refusal = ingest.latest("validate").get("refusal")
+            return DayReport(logical_date, ingest_state, decision, "none", refusal=refusal)
 
         _run_task(run, "wait_upstream", dict)
         _run_preflight(run, lambda: self._check_sync(ingest, logical_date))
         _run_task(run, "write", lambda: {"record_count": self.copy().row_count})
-        self._validate(run, self.replica, ingest.latest("write"))
-        return DayReport(logical_date, ingest_state, decision, run.latest("preflight")["action"])
+        self._validate(run, current_path(self.spark, self.replica), ingest.latest("write"))
+        counts = (journal.latest("validate").get("record_count") for journal in (ingest, run))
+        action, preview = map(run.latest("preflight").get, ("action", "preview"))
+        return DayReport(logical_date, ingest_state, decision, action, *counts, preview=preview)
 
     def copy(self) -> Fingerprint:
         """Move the rows between the sites. Override this to use another means of transport."""
-        return write_dataset(read_dataset(self.spark, self.primary), self.replica)
+        rows = read_dataset(self.spark, self.primary)
+        if self.staged or is_versioned(self.spark, self.replica):
+            return VersionedDataset(self.spark, self.replica).write(rows).content
+        return write_dataset(rows, self.replica)
 
     def read_replica(self) -> DataFrame:
         """Read the replica; fail while it holds the output of a copy that did not finish."""
-        if not is_finished(self.spark, self.replica):
+        path = current_path(self.spark, self.replica)
+        if not is_finished(self.spark, path):
             raise UnreadableDataset(f"{self.replica} holds no finished copy")
-        return read_dataset(self.spark, self.replica)
+        return read_dataset(self.spark, path)
 
     def _open(self, job_id: int, logical_date: date) -> RunJournal:
         return RunJournal(self.spark, self.journal, job_id, logical_date)
 
+    def _refusal(self, rows: DataFrame) -> str | None:
+        if differing_columns(StructType.fromDDL(self.columns), rows.schema):
+            return "wrong_schema"
+        return "empty" if not self.allow_empty and rows.isEmpty() else None
+
     def _check_ingest(self, rows: DataFrame) -> dict[str, Any]:
         one_file_per_folder = {file.rpartition("/")[0]: file for file in rows.inputFiles()}
         check_apart(self.spark, self.primary, *one_file_per_folder.values())
@@ -126,7 +167,8 @@ class DailyChain:
     def _check_sync(self, ingest: RunJournal, logical_date: date) -> dict[str, Any]:
         if (holder := ingest.target_holder()) != logical_date:
             raise WriteRefused("superseded", f"the ingest of {holder} has since replaced {self.primary}")
-        return {"action": str(check_write(self.spark, self.replica, self.primary))}
+        action = check_write(self.spark, self.replica, self.primary)
+        return {"action": str(action), "preview": show_rows(read_dataset(self.spark, self.primary))}
 
     def _validate(
         self, run: RunJournal, path: str, written: dict[str, Any], accept: AcceptanceTest | None = None
@@ -138,7 +180,7 @@ class DailyChain:
             verify_dataset(self.spark, path, StructType.fromJson(written["schema"]), expected)
             if accept and not accept(read_dataset(self.spark, path)):
                 raise ValidationFailed(f"{path} did not pass its acceptance test")
-            return {}
+            return {"record_count": expected.row_count}
 
         try:
             _run_task(run, "validate", validate)

@@ -6,7 +6,6 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +18,8 @@ from twinsite.operators.skew import mark_first
 from twinsite.sources.datasets import dataset_path, read_dataset, write_verified
 from twinsite.sources.generator import DEFAULT_ACCOUNTS, generate_transactions
 from twinsite.sources.tables import TRANSACTIONS, conform
+from twinsite.storage import run_scope
+from twinsite.workspace import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -76,6 +77,7 @@ def with_reject_reason(raw: DataFrame, period: Period = BOOKING_PERIOD) -> DataF
     return ranked.selectExpr(*raw.columns, "coalesce(reject_reason, if(has_id, NULL, 'repeated_id')) AS reject_reason")
 
 
+@run_scope()
 def ingest_validated(
     spark: SparkSession, raw: str, primary: str, quarantine: str, period: Period = BOOKING_PERIOD
 ) -> IngestReport:
@@ -83,18 +85,15 @@ def ingest_validated(
     action = check_write(spark, primary, raw)
     check_apart(spark, quarantine, raw, primary)
     delivered = conform(read_dataset(spark, raw), TRANSACTIONS)
-    judged = with_reject_reason(delivered, period).persist(StorageLevel.MEMORY_AND_DISK)
+    # All rows are judged before the old primary dataset goes, so an unreadable delivery costs nothing.
+    judged = materialize(with_reject_reason(delivered, period), "judged-delivery")
     steps = [
         partial(write_verified, judged.where("reject_reason IS NULL").drop("reject_reason"), primary),
         partial(write_verified, judged.where("reject_reason IS NOT NULL"), quarantine),
+        # This reads only footers, and owes nothing to the steps that it checks.
         delivered.count,
     ]
-    try:
-        # All rows are judged before the old primary dataset goes, so an unreadable delivery costs nothing.
-        judged.count()
-        stored, rejected, delivered_rows = concurrently(spark, steps)
-    finally:
-        judged.unpersist()
+    stored, rejected, delivered_rows = concurrently(spark, steps)
     if stored.row_count + rejected.row_count != delivered_rows:
         raise ValidationFailed(
             f"{stored.row_count} stored and {rejected.row_count} quarantined rows do not add up to {delivered_rows}"

@@ -55,7 +55,7 @@ def sync_dataset(
     """
     action = check_write(spark, target, source)
     rows = read_dataset(spark, source)
-    preview = _preview(rows, preview_rows) if preview_rows else []
+    preview = show_rows(rows, preview_rows) if preview_rows else []
     _log.info("Copying %s to %s (%s)", source, target, action)
     stored = write_verified(rows, target, folder_columns(spark, source))
     if strict and not (comparison := compare_copy(rows, read_dataset(spark, target)).first()).passed:
@@ -100,7 +100,8 @@ def sync_datasets(spark: SparkSession, datasets: Sequence[DatasetPair], at_once:
     return small_table(spark, columns, outcomes)
 
 
-def _preview(rows: DataFrame, count: int) -> list[str]:
+def show_rows(rows: DataFrame, count: int = PREVIEW_ROWS) -> list[str]:
+    """Log a few rows, uncut, and return them as JSON."""
     as_json = rows.limit(count).selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))")
     lines = [line for (line,) in as_json.collect()]
     _log.info("First rows of the source:\n%s", "\n".join(lines))
