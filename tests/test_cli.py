@@ -81,6 +81,17 @@ def test_a_versioned_replica_is_managed_across_runs(run):
     assert json.loads(run("scrub --replica ~/replica")[1]) == {"current": 3, "sound_versions": [1]}
 
 
+def test_a_compacted_replica_still_takes_new_ids_and_reports_what_expired(run):
+    run("ingest --rows 5 --seed 1 --base-uri ~ --folder / --file-name source")
+    assert json.loads(run("sync-new-ids --source ~/source --target ~/flat")[1])["row_count"] == 5
+    for line in ["adopt --dataset ~/flat", "compact"]:
+        assert run(f"{line} --replica ~/replica")[0] == 0
+    run("ingest --rows 8 --seed 1 --base-uri ~ --folder / --file-name source")
+    published = json.loads(run("sync-new-ids --source ~/source --target ~/replica --retain 1")[1])
+    (expired,) = published["unused_bytes"].values()
+    assert expired > 0 and run("validate --source ~/source --target ~/replica")[0] == 0
+
+
 def test_a_stream_can_be_run_until_it_has_caught_up(run):
     run("ingest --rows 5 --seed 1 --base-uri ~ --folder inbox --file-name first")
     assert "TXN0005" in run("stream-sync --inbox ~/inbox --root ~/job --once")[1]

@@ -9,13 +9,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from twinsite.errors import InvalidSetting, NotReady, ValidationFailed, WriteRefused
-from twinsite.jobs import compaction, guard, incremental, ingest, publish, recovery, repair, sync
+from twinsite.jobs import compaction, guard, incremental, ingest, publish, recovery, repair, salvage, sync
 from twinsite.jobs.daily import DailyChain, DayReport
 from twinsite.operators.compare import compare_copy
 from twinsite.plans.reconciliation.ranges import compare_day_manifests, write_day_manifest
 from twinsite.sources.datasets import DatasetStatus, dataset_status, read_dataset
 from twinsite.sources.generator import generate_transactions
-from twinsite.sources.versions import Version, VersionedDataset
+from twinsite.sources.journal import RunJournal
+from twinsite.sources.versions import Version, VersionedDataset, current_path, is_versioned
 from twinsite.streaming import monitors, replication, runs
 from twinsite.streaming.feeds import run_job
 
@@ -28,13 +29,16 @@ def daily(
     journal: str,
     delivery: str | None = None,
     rows: int = 100,
+    allow_empty: bool = False,
+    staged: bool = False,
 ) -> DayReport:
     """Run or resume one date of the chain: ingest, validate, gate, sync, validate.
 
     The ingest stores the dataset at --delivery, and is skipped if there is none. Without that option it
-    generates --rows transactions, seeded by the date.
+    generates --rows transactions, seeded by the date. A delivery with other columns changes neither site, and
+    nor does one without rows unless --allow-empty is given. With --staged the replica is a versioned one.
     """
-    chain = DailyChain(spark, primary, replica, journal)
+    chain = DailyChain(spark, primary, replica, journal, allow_empty=allow_empty, staged=staged)
     return _past_the_gate(chain.run(logical_date, _days_rows(chain, logical_date, delivery, rows)))
 
 
@@ -46,21 +50,25 @@ def daily_ingest(
     journal: str,
     delivery: str | None = None,
     rows: int = 100,
+    allow_empty: bool = False,
 ) -> dict[str, Any]:
     """Run only the first half of the daily chain, for schedules on which ingest and sync are separate jobs."""
-    chain = DailyChain(spark, primary, replica, journal)
+    chain = DailyChain(spark, primary, replica, journal, allow_empty=allow_empty)
     state = chain.ingest(logical_date, _days_rows(chain, logical_date, delivery, rows))
+    outcome = RunJournal(spark, journal, chain.ingest_job_id, logical_date).latest("validate")
     if state == "failed":
-        raise ValidationFailed(f"the ingest of {logical_date} failed its validation")
-    return {"logical_date": logical_date, "ingest_state": state}
+        raise ValidationFailed(f"the ingest of {logical_date} failed: {outcome['message']}")
+    return {"logical_date": logical_date, "ingest_state": state, "ingest_count": outcome.get("record_count")}
 
 
-def daily_sync(spark: SparkSession, logical_date: date, primary: str, replica: str, journal: str) -> DayReport:
+def daily_sync(
+    spark: SparkSession, logical_date: date, primary: str, replica: str, journal: str, staged: bool = False
+) -> DayReport:
     """Run only the second half of the daily chain, once that date's ingest has succeeded.
 
     Until then it ends with exit code 75, to be tried again. After ten minutes of that it fails.
     """
-    return _past_the_gate(DailyChain(spark, primary, replica, journal).sync(logical_date))
+    return _past_the_gate(DailyChain(spark, primary, replica, journal, staged=staged).sync(logical_date))
 
 
 def _days_rows(chain: DailyChain, logical_date: date, delivery: str | None, rows: int) -> DataFrame | None:
@@ -75,6 +83,8 @@ def _days_rows(chain: DailyChain, logical_date: date, delivery: str | None, rows
 def _past_the_gate(report: DayReport) -> DayReport:
     if report.decision == "wait":
         raise NotReady(f"the ingest of {report.logical_date} has not finished")
+    if report.refusal:
+        raise WriteRefused(report.refusal, f"the delivery of {report.logical_date} was not stored")
     if report.decision != "proceed":
         raise WriteRefused("gate_closed", f"the ingest of {report.logical_date} is {report.ingest_state or 'overdue'}")
     return report
@@ -91,19 +101,37 @@ def sync_all(spark: SparkSession, sources: list[str], targets: list[str], at_onc
     return report
 
 
-def sync_staged(spark: SparkSession, source: str, replica: str, retain: int = 2, consistent: bool = False) -> Version:
+def sync_staged(
+    spark: SparkSession, source: str, replica: str, retain: int = 2, consistent: bool = False
+) -> dict[str, Any]:
     """Copy the source into a new version of a versioned replica, and publish it once it is validated.
 
     With --consistent, an ingest may be replacing the source meanwhile.
     """
     copy = publish.sync_consistently if consistent else publish.sync_versioned
-    return copy(source, VersionedDataset(spark, replica, retain))
+    dataset = VersionedDataset(spark, replica, retain)
+    return _published(dataset, copy(source, dataset))
+
+
+def sync_new_ids(spark: SparkSession, source: str, target: str, retain: int = 2) -> dict[str, Any]:
+    """Add the transactions whose id the target lacks: as new files to a flat folder, or as a new version."""
+    guard.check_write(spark, target, source)
+    if not is_versioned(spark, target):
+        return asdict(incremental.append_new_ids(spark, source, target))
+    dataset = VersionedDataset(spark, target, retain)
+    return _published(dataset, incremental.publish_new_ids(source, dataset))
+
+
+def _published(dataset: VersionedDataset, version: Version) -> dict[str, Any]:
+    """The new version, and the bytes of each folder that has expired and waits for the site's own clean-up."""
+    return {**asdict(version), "unused_bytes": dataset.unused_bytes()}
 
 
-def merge_changes(spark: SparkSession, replica: str, changes: str, retain: int = 2) -> Version:
+def merge_changes(spark: SparkSession, replica: str, changes: str, retain: int = 2) -> dict[str, Any]:
     """Apply a stored change feed to a versioned replica."""
     guard.check_write(spark, replica, changes)
-    return incremental.merge_changes(VersionedDataset(spark, replica, retain), read_dataset(spark, changes))
+    dataset = VersionedDataset(spark, replica, retain)
+    return _published(dataset, incremental.merge_changes(dataset, read_dataset(spark, changes)))
 
 
 def compact(spark: SparkSession, replica: str, retain: int = 2, file_bytes: int = compaction.FILE_BYTES) -> DataFrame:
@@ -122,10 +150,11 @@ def scrub(spark: SparkSession, replica: str) -> dict[str, Any]:
     return {"current": dataset.version().number, "sound_versions": dataset.scrub()}
 
 
-def adopt(spark: SparkSession, dataset: str, replica: str, retain: int = 2) -> Version:
+def adopt(spark: SparkSession, dataset: str, replica: str, retain: int = 2) -> dict[str, Any]:
     """Make an existing plain dataset the current version of a versioned replica, without copying it."""
     guard.check_write(spark, replica, dataset)
-    return VersionedDataset(spark, replica, retain).adopt(dataset)
+    versioned = VersionedDataset(spark, replica, retain)
+    return _published(versioned, versioned.adopt(dataset))
 
 
 def versions(spark: SparkSession, replica: str) -> dict[str, Any]:
@@ -139,8 +168,9 @@ def versions(spark: SparkSession, replica: str) -> dict[str, Any]:
 
 
 def validate(spark: SparkSession, source: str, target: str) -> dict[str, Any]:
-    """Compare two datasets exactly, and fail unless they have the same schema and rows."""
-    report = compare_copy(read_dataset(spark, source), read_dataset(spark, target)).first().asDict()
+    """Compare two datasets, plain or versioned, exactly, and fail unless they have the same schema and rows."""
+    sides = (read_dataset(spark, current_path(spark, path)) for path in (source, target))
+    report = compare_copy(*sides).first().asDict()
     if not report["passed"]:
         raise ValidationFailed(f"{target} differs from {source}: {report}")
     return report
@@ -166,9 +196,10 @@ def range_manifest(spark: SparkSession, replica: str, manifest: str) -> None:
     repair.write_range_manifest(VersionedDataset(spark, replica), manifest)
 
 
-def apply_patch(spark: SparkSession, replica: str, patch: str, retain: int = 2) -> Version:
+def apply_patch(spark: SparkSession, replica: str, patch: str, retain: int = 2) -> dict[str, Any]:
     """At the secondary site: mend a versioned replica with a patch."""
-    return repair.apply_patch(VersionedDataset(spark, replica, retain), patch)
+    dataset = VersionedDataset(spark, replica, retain)
+    return _published(dataset, repair.apply_patch(dataset, patch))
 
 
 def stream_sync(spark: SparkSession, inbox: str, root: str, once: bool = False) -> DataFrame:
@@ -225,7 +256,7 @@ COMMANDS = {
     "sync-path": sync.sync_dataset,
     "sync-all": sync_all,
     "sync-staged": sync_staged,
-    "sync-new-ids": incremental.append_new_ids,
+    "sync-new-ids": sync_new_ids,
     "sync-days": incremental.rewrite_changed_days,
     "daily": daily,
     "daily-ingest": daily_ingest,
@@ -244,6 +275,7 @@ COMMANDS = {
     "roll-back": roll_back,
     "restore": recovery.restore_primary,
     "fail-back": recovery.fail_back,
+    "salvage": salvage.salvage_dataset,
     "stream-sync": stream_sync,
     "stream-merge": stream_merge,
     "stream-dedup": stream_dedup,
