@@ -47,6 +47,14 @@ def forget_commit(checkpoint: str, batch: int) -> None:
         Path(checkpoint, "commits", name).unlink()
 
 
+def spoil(folder: Path) -> None:
+    """Put made-up junk in place of a folder's data, so that any job that still reads it fails."""
+    files = list(folder.rglob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("not Parquet")
+
+
 def at(seconds):
     return NOON + timedelta(seconds=seconds)
 
@@ -113,6 +121,13 @@ def test_an_old_update_does_not_revive_a_deleted_row_even_after_a_fold(spark, in
     assert files_under(replica) == before
 
 
+def test_a_drained_replica_is_one_stored_dataset(spark, inbox, root, tmp_path):
+    job = ChangeMerge(spark, inbox, root, stored(transactions(spark, [booking(1), booking(2)]), tmp_path / "replica"))
+    deliver(job, changes(spark, [change(1, "DELETE", booking(1), 0)]), inbox)
+    (folder,) = {file.rpartition("/")[0] for file in job.result().inputFiles()}
+    assert root in folder and bag(spark.read.parquet(folder)) == bag([(*booking(2), None)])
+
+
 def test_the_log_keeps_the_first_delivery_even_if_it_is_read_last(spark, inbox, root):
     job, first, repeat = ChangeLog(spark, inbox, root), *(change(1, "INSERT", booking(1), 0, s) for s in (5, 9e6))
     assert deliver(job, changes(spark, [repeat]), inbox) == bag([repeat])
@@ -129,7 +144,8 @@ def test_a_matched_id_never_comes_back(spark, inbox, other_inbox, root):
 def test_a_late_event_revises_the_gates_decision(spark, inbox, other_inbox, root):
     job = UpstreamGate(spark, inbox, other_inbox, root, frame(spark, "job_id bigint, upstream_job_id bigint", [(2, 1)]))
     request = frame(spark, SYNC_REQUESTS, [(7, 2, DAY, NOON, "manual")])
-    assert deliver(job, request, inbox) == bag([(7, "timeout", None, at(600))])
+    assert deliver(job, request, inbox) == bag(job.result(as_of=at(600))) == bag([(7, "wait", None, None)])
+    assert deliver(job, events(spark, (9, 5, None, 601)), other_inbox) == bag([(7, "timeout", None, at(600))])
     around_the_request = events(spark, (1, 1, "success", -60), (3, 1, "failed", 600))
     assert deliver(job, around_the_request, other_inbox) == bag([(7, "proceed", 1, NOON)])
     assert deliver(job, events(spark, (2, 1, None, -30)), other_inbox) == bag([(7, "fail", 3, at(600))])
@@ -139,6 +155,7 @@ def test_the_gate_finds_an_old_days_events_among_those_of_later_days(spark, inbo
     job = UpstreamGate(spark, inbox, other_inbox, root, frame(spark, "job_id bigint, upstream_job_id bigint", [(2, 1)]))
     next_day = events(spark, (2, 1, "failed", 0)).withColumn("logical_date", F.lit(DAY + timedelta(1)))
     assert not deliver(job, events(spark, (1, 1, "success", 0)).union(next_day), other_inbox)
+    spoil(Path(root, "history", f"logical_date={DAY + timedelta(1)}"))
     request = frame(spark, SYNC_REQUESTS, [(7, 2, DAY, NOON, "manual")])
     assert deliver(job, request, inbox) == bag([(7, "proceed", 1, NOON)])
 
@@ -147,6 +164,7 @@ def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_end(spark, inbo
     job, attempt = StalledTasks(spark, inbox, root), (1, DAY, "validate", 1, NOON)
     assert not deliver(job, events(spark, (1, 1, "running", 0), (2, 1, "failed", -5), (3, 2, None, 3600)), inbox)
     assert deliver(job, events(spark, (4, 2, None, 3601)), inbox) == bag([(*attempt, None)])
+    spoil(Path(inbox))
     too_late = events(spark, (5, 1, "success", 4000), (6, 1, "failed", 5000))
     assert deliver(job, too_late, inbox) == bag([(*attempt, at(4000))])
     assert not deliver(job, events(spark, (7, 1, "skipped", 3600)), inbox)

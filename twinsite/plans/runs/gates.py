@@ -93,7 +93,8 @@ def decide_on_arrival(requests: DataFrame, events: DataFrame, timeout: int = GAT
     """Decide requests the moment that a final upstream state exists, as a gate that needs no polling does.
 
     That is the state at the time of the request if it is final, else the first final one within
-    ``timeout`` seconds. The inputs are those of :func:`with_upstream` and :func:`upstream_events`.
+    ``timeout`` seconds. The inputs are those of :func:`with_upstream` and :func:`upstream_events`. Any other
+    request is told to ``wait``, and its ``decided_at`` is the deadline at which that turns into a timeout.
     """
     asked = requests.select("request_id", *UPSTREAM_RUN, "requested_at")
     around = as_of_join(asked, events, UPSTREAM_RUN, "requested_at", EVENT_ORDER, "event", next_where=_IS_FINAL)
@@ -102,7 +103,7 @@ def decide_on_arrival(requests: DataFrame, events: DataFrame, timeout: int = GAT
     deciding = F.when(F.expr(f"event.{_IS_FINAL}"), F.col("event")).otherwise(next_in_time)
     return around.withColumn("deciding", deciding).select(
         "request_id",
-        F.coalesce(gate_decision(F.col("deciding.state")), F.lit("timeout")).alias("decision"),
+        F.coalesce(gate_decision(F.col("deciding.state")), F.lit("wait")).alias("decision"),
         "deciding.event_id",
         F.when(F.isnull("deciding"), deadline).otherwise(F.greatest("deciding.ts", "requested_at")).alias("decided_at"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from twinsite.jobs.guard import check_apart
 from twinsite.operators.skew import shuffle_partitions
+from twinsite.storage import run_scope
 
 # How often a job that keeps running looks into its inboxes.
 POLL_INTERVAL = "30 seconds"
@@ -46,6 +47,9 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """Read what the job has stored so far."""
 
+    def settle(self) -> None:
+        """Tidy what is stored once the streams have stopped. Most jobs have nothing to do here."""
+
     def state_settings(self) -> dict[str, str]:
         """Spark settings for the job's state.
 
@@ -84,6 +88,7 @@ def run_job(job: StreamingJob, once: bool = False) -> DataFrame:
         job.catch_up()
     else:
         job.keep_up()
+    job.settle()
     return job.result()
 
 
@@ -105,7 +110,8 @@ def append_to_dataset(stream: DataFrame, path: str, checkpoint: str) -> DataStre
 
 def for_each_batch(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand the new or changed rows of each batch to ``handle``, which may see a batch again after a crash."""
-    return stream.writeStream.foreachBatch(handle).outputMode("update").option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.foreachBatch(run_scope()(handle))
+    return writer.outputMode("update").option("checkpointLocation", checkpoint)
 
 
 @contextmanager

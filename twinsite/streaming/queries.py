@@ -7,6 +7,7 @@ and returns what the job has stored when the streams are drained.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 from typing import TypeVar
 
@@ -57,9 +58,9 @@ def stream_unmatched_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_upstream_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decision on each sync request, made when its upstream job's state arrived."""
+    """The decision on each sync request, made when its upstream job's state arrived or its time ran out."""
     gate = partial(UpstreamGate, jobs=read_table(spark, data_dir, "job_configs"))
-    return _replayed(spark, data_dir, gate, "sync_requests", "run_ledger").result()
+    return _replayed(spark, data_dir, gate, "sync_requests", "run_ledger").result(as_of=datetime.max)
 
 
 def stream_stalled_tasks(spark: SparkSession, data_dir: str) -> DataFrame:

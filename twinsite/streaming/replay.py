@@ -39,6 +39,7 @@ def replay(job: StreamingJob, tables: Mapping[str, DataFrame], batches: int = 3)
         for batch in range(2, batches):
             deliver(batch)
             _drain(queries)
+    job.settle()
 
 
 def _drain(queries: list[StreamingQuery]) -> None:

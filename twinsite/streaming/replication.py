@@ -38,7 +38,8 @@ class ChangeMerge(StreamingJob):
     """Applies the change feed to a replica, so that late and repeated changes never undo newer ones.
 
     The stream's state remembers each id's latest change, deletes included. A batch therefore passes on
-    only winners, and an old update that arrives after the id's delete cannot bring it back.
+    only winners, and an old update that arrives after the id's delete cannot bring it back. While the stream
+    runs, a batch costs only its own rows. When it stops, they are folded into one stored dataset.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, root: str, replica: str, fold_every: int = FOLD_EVERY) -> None:
@@ -49,6 +50,9 @@ class ChangeMerge(StreamingJob):
     def writers(self) -> list[DataStreamWriter]:
         return [self._table.follow(net_changes(self._feed, "change_id"))]
 
+    def settle(self) -> None:
+        self._table.settle()
+
     def result(self) -> DataFrame:
         return self._table.read()
 

@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from twinsite.functions.states import FINAL_STATES
-from twinsite.functions.times import EPOCH, plus_seconds
+from twinsite.functions.times import moment, plus_seconds
 from twinsite.operators.changes import REMOVED
 from twinsite.operators.skew import salted_join
 from twinsite.plans.runs.gates import UPSTREAM_RUN, decide_on_arrival, upstream_events, with_upstream
 from twinsite.plans.runs.ledger import TASK_ATTEMPT
 from twinsite.sources.tables import RUN_LEDGER, SYNC_REQUESTS
-from twinsite.storage import StoragePath
 from twinsite.streaming.feeds import StreamingJob, file_stream, for_each_batch
 from twinsite.streaming.tables import StreamTable
+from twinsite.workspace import materialize
+
+_BATCH = "batch_id"
 
 
 class UpstreamGate(StreamingJob):
     """Keeps one decision per sync request, made as soon as its upstream job's state arrives.
 
-    A request reads ``timeout`` until a deciding event comes. Streaming state would gather all requests
-    and events of an upstream run in one row, however many there are. So they are stored as a history
-    instead, and each batch decides again just the requests of the runs that it says something about.
+    Without a deciding event a request reads ``wait``, and ``timeout`` once the clock has passed its deadline.
+    Streaming state would gather all requests and events of an upstream run in one row, however many there are. So
+    they are stored as a history instead, and each batch decides again just the requests of the runs that it names.
     """
 
     def __init__(self, spark: SparkSession, requests_inbox: str, ledger_inbox: str, root: str, jobs: DataFrame) -> None:
@@ -33,41 +35,36 @@ class UpstreamGate(StreamingJob):
         self._requests = file_stream(spark, requests_inbox, SYNC_REQUESTS)
         self._events = upstream_events(file_stream(spark, ledger_inbox, RUN_LEDGER))
         self._jobs = jobs
-        self._history = StoragePath(spark, root) / "history"
+        self._history = f"{root}/history"
         self._table = StreamTable(spark, root, ["request_id"])
 
     def writers(self) -> list[DataStreamWriter]:
         arrivals = self._requests.unionByName(self._events, allowMissingColumns=True)
         return [for_each_batch(arrivals, self._table.checkpoint, self._decide)]
 
-    def result(self) -> DataFrame:
-        return self._table.read()
+    def result(self, as_of: datetime | None = None) -> DataFrame:
+        """The decisions so far. The clock is ``as_of``, or else the time of the newest request or event seen."""
+        clock = moment(as_of) if as_of else _clock(self._table)
+        is_open = F.col("decision") == "wait"
+        overdue = F.col("decided_at") < clock
+        decision = F.when(is_open & overdue, "timeout").otherwise(F.col("decision"))
+        decided_at = F.when(~is_open | overdue, F.col("decided_at"))
+        return self._table.read().withColumns({"decision": decision, "decided_at": decided_at})
 
     def _decide(self, arrivals: DataFrame, batch_id: int) -> None:
-        batch, recent = self._remember(arrivals, batch_id)
-        related = salted_join(recent, batch.select(*UPSTREAM_RUN).distinct(), UPSTREAM_RUN, "left_semi").persist()
-        try:
-            requests = related.where("request_id IS NOT NULL").unionByName(batch.where("upstream_job_id IS NULL"))
-            events = related.where("request_id IS NULL").drop("request_id", "requested_at")
-            self._table.apply(decide_on_arrival(requests, events), batch_id)
-        finally:
-            related.unpersist()
-
-    def _remember(self, arrivals: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Add a batch to the history. Return it as stored, and the history of the dates that it spans.
-
-        Batches are filed under their last logical date, so those of earlier days are not even listed.
-        """
-        bounds = arrivals.agg(F.min("logical_date"), F.max("logical_date")).first()
-        first, last = (bound or EPOCH for bound in bounds)
-        path = f"{self._history}/{last}/batch-{batch_id}"
         requests = with_upstream(arrivals.where("request_id IS NOT NULL").drop("upstream_job_id"), self._jobs)
         entries = requests.unionByName(arrivals.where("request_id IS NULL")).drop("job_id", "run_type")
-        entries.write.parquet(path, mode="overwrite")
+        newest = F.greatest(F.max("ts"), F.max("requested_at"), _clock(self._table)).cast("string").alias("clock")
+        seen = Observation()
+        _file_by_date(entries.observe(seen, _dates(F.lit(True)), newest), self._history, batch_id)
 
-        days = [f"{self._history}/{day.name}" for day in self._history.entries() if day.name >= str(first)]
-        reader = arrivals.sparkSession.read.schema(entries.schema).option("recursiveFileLookup", True)
-        return reader.parquet(path), reader.parquet(*days).where(F.col("logical_date").between(first, last))
+        history = _read_dates(entries, self._history, seen.get["dates"])
+        batch = history.where(F.col(_BATCH) == batch_id)
+        related = salted_join(history, batch.select(*UPSTREAM_RUN).distinct(), UPSTREAM_RUN, "left_semi")
+        related = materialize(related, "gate-runs")
+        requests = related.where("request_id IS NOT NULL").unionByName(batch.where("upstream_job_id IS NULL"))
+        events = related.where("request_id IS NULL").drop("request_id", "requested_at", _BATCH)
+        self._table.apply(decide_on_arrival(requests, events), batch_id, clock=seen.get["clock"])
 
 
 class StalledTasks(StreamingJob):
@@ -78,56 +75,69 @@ class StalledTasks(StreamingJob):
     written again. An end that was in time but arrives late withdraws the alert.
 
     The state of an attempt is four times, however many events it has. That settles it unless it has ends
-    both before and after its start; the end of such an attempt is looked up in the ledger's files.
+    both before and after its start; the end of such an attempt is looked up among the stored ends of its date.
     """
 
     def __init__(self, spark: SparkSession, inbox: str, root: str, limit_seconds: int = 3600) -> None:
         super().__init__(spark, root, inbox)
-        self._inbox = inbox
+        self._ledger = file_stream(spark, inbox, RUN_LEDGER)
+        self._history = f"{root}/history"
         self._table = StreamTable(spark, root, TASK_ATTEMPT)
         self._deadline = plus_seconds("started_at", limit_seconds)
 
     def writers(self) -> list[DataStreamWriter]:
-        attempts = (
-            file_stream(self.spark, self._inbox, RUN_LEDGER)
-            .groupBy(*TASK_ATTEMPT)
-            .agg(
-                F.expr("min(if(state = 'running', ts, NULL)) AS started_at"),
-                F.expr(f"min(if(state IN {FINAL_STATES}, ts, NULL)) AS first_end"),
-                F.expr(f"max(if(state IN {FINAL_STATES}, ts, NULL)) AS last_end"),
-                F.expr("max(ts) AS newest"),
-            )
+        attempts = self._ledger.groupBy(*TASK_ATTEMPT).agg(
+            F.expr("min(if(state = 'running', ts, NULL)) AS started_at"),
+            F.expr(f"min(if(state IN {FINAL_STATES}, ts, NULL)) AS first_end"),
+            F.expr(f"max(if(state IN {FINAL_STATES}, ts, NULL)) AS last_end"),
+            F.expr("max(ts) AS newest"),
         )
-        return [for_each_batch(attempts, self._table.checkpoint, self._assess)]
+        # The ends travel in the same stream, so the history is never behind the state.
+        ends = self._ledger.where(f"state IN {FINAL_STATES}").select(*TASK_ATTEMPT, "ts")
+        both = attempts.unionByName(ends, allowMissingColumns=True)
+        return [for_each_batch(both, self._table.checkpoint, self._assess)]
 
     def result(self) -> DataFrame:
-        return self._table.read().where(self._deadline < self._clock())
-
-    def _clock(self) -> Column:
-        return F.lit(self._table.note().get("clock")).cast("timestamp_ntz")
+        return self._table.read().where(self._deadline < _clock(self._table))
 
-    def _assess(self, attempts: DataFrame, batch_id: int) -> None:
+    def _assess(self, batch: DataFrame, batch_id: int) -> None:
         unclear = F.expr("(first_end < started_at AND started_at <= last_end) IS TRUE")
-        attempts.persist()
-        try:
-            newest = F.greatest(F.max("newest"), self._clock()).cast("string")
-            clock, first_unclear_date = attempts.agg(newest, F.min(F.when(unclear, F.col("logical_date")))).first()
-            ended = attempts.where(F.isnotnull("started_at") & ~unclear).selectExpr(
-                *TASK_ATTEMPT, "started_at", "if(first_end >= started_at, first_end, NULL) AS ended_at"
-            )
-            if first_unclear_date:
-                ended = ended.unionByName(self._look_up_ends(attempts.where(unclear), first_unclear_date))
-            in_time = (F.col("ended_at") <= self._deadline).eqNullSafe(True)
-            self._table.apply(ended.withColumn(REMOVED, in_time), batch_id, clock=clock)
-        finally:
-            attempts.unpersist()
-
-    def _look_up_ends(self, attempts: DataFrame, first_date: date) -> DataFrame:
-        ledger = attempts.sparkSession.read.schema(RUN_LEDGER).parquet(self._inbox, recursiveFileLookup=True)
-        recent = ledger.where(F.col("logical_date") >= first_date)
-        ends = recent.where(f"state IN {FINAL_STATES}").select(*TASK_ATTEMPT, "ts")
-        return (
-            salted_join(ends, attempts, TASK_ATTEMPT)
-            .groupBy(*TASK_ATTEMPT, "started_at")
-            .agg(F.expr("min(if(ts >= started_at, ts, last_end)) AS ended_at"))
+        newest = F.greatest(F.max("newest"), _clock(self._table)).cast("string").alias("clock")
+        seen = Observation()
+        batch = materialize(batch.observe(seen, newest, _dates(unclear)), "attempts")
+        ends = batch.where("ts IS NOT NULL").select(*TASK_ATTEMPT, "ts")
+        _file_by_date(ends, self._history, batch_id)
+
+        ended = batch.where(F.isnotnull("started_at") & ~unclear).selectExpr(
+            *TASK_ATTEMPT, "started_at", "if(first_end >= started_at, first_end, NULL) AS ended_at"
         )
+        if dates := seen.get["dates"]:
+            stored_ends = _read_dates(ends, self._history, dates)
+            candidates = salted_join(stored_ends, batch.where(unclear).drop("ts"), TASK_ATTEMPT)
+            later_ends = candidates.where("ts >= started_at").groupBy(*TASK_ATTEMPT, "started_at")
+            ended = ended.unionByName(later_ends.agg(F.min("ts").alias("ended_at")))
+        in_time = (F.col("ended_at") <= self._deadline).eqNullSafe(True)
+        self._table.apply(ended.withColumn(REMOVED, in_time), batch_id, clock=seen.get["clock"])
+
+
+def _clock(table: StreamTable) -> Column:
+    return F.lit(table.note().get("clock")).cast("timestamp_ntz")
+
+
+def _file_by_date(rows: DataFrame, history: str, batch_id: int) -> None:
+    """Add a batch to a history with one subfolder per logical date. A replayed batch replaces itself."""
+    writer = rows.withColumn(_BATCH, F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(history, mode="overwrite", partitionBy=["logical_date", _BATCH])
+
+
+def _read_dates(like: DataFrame, history: str, dates: str) -> DataFrame:
+    """Read the subfolders of some dates of a history of such rows. No other is even listed."""
+    filed = like.withColumn(_BATCH, F.lit(0).cast("bigint"))
+    folders = [f"{history}/logical_date={day}" for day in dates.split()]
+    reader = like.sparkSession.read.schema(filed.schema).option("basePath", history)
+    return reader.parquet(*folders) if folders else filed.limit(0)
+
+
+def _dates(chosen: Column) -> Column:
+    """An aggregate: the logical dates of the chosen rows, with spaces between. The calendar bounds their number."""
+    return F.concat_ws(" ", F.collect_set(F.when(chosen, F.col("logical_date")).cast("string"))).alias("dates")

@@ -80,7 +80,13 @@ class StreamTable:
         """What was noted with the last batch applied."""
         return self._state()["note"]
 
-    def _fold(self) -> None:
+    def settle(self) -> str | None:
+        """Fold every batch into the base, and return its path: a plain dataset that holds the whole table."""
+        if self._state()["pending"]:
+            self._fold(wholly=True)
+        return self._state()["base"]
+
+    def _fold(self, wholly: bool = False) -> None:
         """Merge the newest batches, and with them all that is not much larger than they are, the base included.
 
         A huge base is thus not rewritten for a trickle of changes. What a fold replaces stays for readers
@@ -90,7 +96,7 @@ class StreamTable:
         layers = [state["base"], *state["pending"]]
         sizes = [StoragePath(self._spark, path).size() if path else 0 for path in layers]
         outgrown = (place for place, size in enumerate(sizes) if sum(sizes[place + 1 :]) >= size * _WORTH_REWRITING)
-        oldest = next(outgrown, len(layers) - 2)
+        oldest = 0 if wholly else next(outgrown, len(layers) - 2)
         merged = self._folders.make("fold")
         if oldest == 0:
             write_verified(self._rows(state), merged)
