@@ -80,6 +80,9 @@ class _Tables:
             "run_ledger": self.repeated([self.event(number) for number in range(2500)]),
             "file_listing": [self.entry(number) for number in range(150)],
             "site_probes": self.repeated([self.probe(number) for number in range(200)]),
+            "file_checksums": [{"entry_id": number, "checksum": self.checksum()} for number in range(20, 160)],
+            "validated_files": [self.validation(number) for number in range(200)],
+            "site_links": [{"link_id": 1, "from_site_id": 2, "to_site_id": 1, "bytes_per_second": 1000}],
         }
 
     def chance(self, probability: float) -> bool:
@@ -207,6 +210,18 @@ class _Tables:
             "footer_columns": [column() for _ in range(self.random.randrange(3))] if self.chance(0.8) else None,
         }
 
+    def checksum(self) -> str | None:
+        return self.pick(["ab", "AB", None, *(f"c{self.random.randrange(8)}" for _ in range(3))])
+
+    def validation(self, record_id: int) -> Row:
+        file = self.entry(record_id)
+        return {
+            "record_id": record_id,
+            **{name: file[name] for name in ("site_id", "path", "size_bytes", "modified_at")},
+            "checksum": self.checksum(),
+            "validated_at": datetime(2025, 6, 13, self.random.randrange(2)),
+        }
+
     def probe(self, probe_id: int) -> Row:
         return {
             "probe_id": probe_id,

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from twinsite.plans.files import footers, settings, usage
+from twinsite.plans.files import footers, integrity, settings, usage
 from twinsite.sources.tables import read_table, read_tables
 
 
@@ -51,5 +51,15 @@ def folder_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.folder_totals(read_table(spark, data_dir, "file_listing"))
 
 
+def scrub_replica_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of all sites whose content has decayed, or could not be checked, since they were validated."""
+    return integrity.decayed_files(*read_tables(spark, data_dir, "file_listing", "file_checksums", "validated_files"))
+
+
+def file_changes_since_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files created, modified, moved or deleted since they were validated, and the bytes to back up for each."""
+    return integrity.file_changes(*read_tables(spark, data_dir, "file_listing", "file_checksums", "validated_files"))
+
+
 def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return footers.sync_inventory(*read_tables(spark, data_dir, "job_configs", "file_listing"))

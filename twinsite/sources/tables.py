@@ -33,6 +33,12 @@ FILE_LISTING = (
 )
 SITES = "site_id bigint, site_name string, site_role string, base_uri string"
 SITE_PROBES = "probe_id bigint, site_id bigint, service string, probed_at timestamp_ntz, response string"
+FILE_CHECKSUMS = "entry_id bigint, checksum string"
+VALIDATED_FILES = (
+    "record_id bigint, site_id bigint, path string, size_bytes bigint, modified_at timestamp_ntz, checksum string,"
+    " validated_at timestamp_ntz"
+)
+SITE_LINKS = "link_id bigint, from_site_id bigint, to_site_id bigint, bytes_per_second bigint"
 
 DECLARED_TABLES = {
     "primary_transactions": TRANSACTIONS,
@@ -44,6 +50,9 @@ DECLARED_TABLES = {
     "file_listing": FILE_LISTING,
     "sites": SITES,
     "site_probes": SITE_PROBES,
+    "file_checksums": FILE_CHECKSUMS,
+    "validated_files": VALIDATED_FILES,
+    "site_links": SITE_LINKS,
 }
 
 
