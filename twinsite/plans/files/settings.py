@@ -9,6 +9,7 @@ from twinsite.functions.paths import PATTERN_CHARACTERS, lies_inside, segments
 from twinsite.operators.skew import salted_join, shuffle_partitions
 from twinsite.plans.files.locations import LOCATION, SIDES, configured_path, with_ancestors
 from twinsite.plans.runs.ledger import sync_jobs
+from twinsite.workspace import materialize
 
 # This many jobs on one target make half a million pairs, which is worth spreading over the cluster.
 _CROWDED_TARGET_JOBS = 1_000
@@ -61,22 +62,30 @@ def conflicting_targets(jobs: DataFrame) -> DataFrame:
 def target_contention(jobs: DataFrame) -> DataFrame:
     """Each job with a conflict, and how many others write the same target, one around it and one inside it.
 
-    Jobs are counted per target before targets meet, so the work is linear however crowded a target is.
+    ``least_rival_job_id`` names one of them to start from. Jobs are counted per target before targets meet, so the
+    work is linear however crowded a target is.
     """
     targets = _targets(jobs)
-    writers = targets.groupBy(*LOCATION).agg(F.count("*").alias("writers"))
+    writers = targets.groupBy(*LOCATION).agg(F.count("*").alias("writers"), F.min("job_id").alias("first"))
+    writers = materialize(writers, "target-writers")
     above = with_ancestors(writers, "path").where("depth > 0 AND ancestor != path")
-    nested = salted_join(above, writers.toDF("site_id", "ancestor", "outer_writers"), ["site_id", "ancestor"])
-    both_ends = "stack(2, path, outer_writers, 0L, ancestor, 0L, writers) AS (path, outer_jobs, inner_jobs)"
+    outer = writers.toDF("site_id", "ancestor", "outer_writers", "outer_first")
+    both_ends = """stack(2, path, outer_writers, 0L, outer_first, ancestor, 0L, writers, first)
+                   AS (path, outer_jobs, inner_jobs, nested_first)"""
+    later_writers = salted_join(targets, writers, LOCATION).where("job_id != first")
     kinds = ("same_jobs", "outer_jobs", "inner_jobs")
     rivals = (
-        writers.selectExpr(*LOCATION, "writers - 1 AS same_jobs")
-        .unionByName(nested.selectExpr("site_id", both_ends), allowMissingColumns=True)
+        salted_join(above, outer, ["site_id", "ancestor"])
+        .selectExpr("site_id", both_ends)
+        .unionByName(later_writers.selectExpr(*LOCATION, "1L AS same_jobs", "first", "job_id AS second"), True)
         .groupBy(*LOCATION)
-        .agg(*(F.zeroifnull(F.sum(kind)).alias(kind) for kind in kinds))
-        .where(F.greatest(*kinds) > 0)
+        .agg(
+            *(F.zeroifnull(F.sum(kind)).alias(kind) for kind in kinds),
+            *(F.min(job).alias(job) for job in ("first", "second", "nested_first")),
+        )
     )
-    return salted_join(targets, rivals, LOCATION).select(*targets.columns, *kinds)
+    least_rival = "least(if(job_id = first, second, first), nested_first) AS least_rival_job_id"
+    return salted_join(targets, rivals, LOCATION).selectExpr(*targets.columns, *kinds, least_rival)
 
 
 def _targets(jobs: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 -- How long after each day's ingest every replica down its chain was first validated.
 WITH RECURSIVE chains AS (
     SELECT job_id, kind, start_date, job_id AS root_job_id, 0 AS depth
-    FROM job_configs WHERE upstream_job_id IS NULL
+    FROM job_configs WHERE upstream_job_id IS NULL AND kind = 'ingest'
     UNION ALL
     SELECT job.job_id, job.kind, job.start_date, root_job_id, depth + 1
     FROM chains JOIN job_configs job ON job.upstream_job_id = chains.job_id

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from twinsite.operators.graphs import Walks, connected_groups
 from twinsite.operators.skew import salted_join
 from twinsite.operators.timelines import as_of_join, latest_per_key
-from twinsite.plans.files.locations import LOCATION, job_locations, location_contents
+from twinsite.plans.files.locations import LOCATION, SIDES, job_locations, location_contents
 from twinsite.plans.runs.ledger import EVENT_ORDER, RUN, WRITTEN, sync_jobs
 from twinsite.workspace import materialize
 
@@ -37,26 +37,45 @@ def copy_groups(jobs: DataFrame) -> DataFrame:
     )
 
 
+def location_origins(jobs: DataFrame) -> DataFrame:
+    """Every location that a job writes or a sync reads, with the ``origin`` whose data it holds.
+
+    A location is a copy of a source only if nothing but syncs from that one source write it. Any other is its own
+    origin, because nobody can tell whose data is in it, and so is one whose sources lead round in a circle.
+    """
+    named = job_locations(jobs).where("path IS NOT NULL AND (side = 'target' OR kind = 'sync')")
+    named = named.withColumn("node", F.concat("site_id", "path"))
+    ends = (F.expr(f"max(if(side = '{side}', node, NULL)) AS {side}") for side in SIDES)
+    # A sync without a source, or onto its own, is refused and so writes nothing.
+    writes = named.groupBy("job_id", "kind").agg(*ends).where("kind != 'sync' OR source != target")
+    sole_source = F.expr("if(every(kind = 'sync') AND min(source) = max(source), min(source), NULL) AS parent")
+    parents = writes.groupBy(F.col("target").alias("node")).agg(sole_source)
+    links = materialize(named.select(*LOCATION, "node").distinct().join(parents, "node", "left"), "copy-links")
+    return links.join(Walks(links).ends(), "node").selectExpr(*LOCATION, "coalesce(root, node) AS origin")
+
+
 def spare_copies(jobs: DataFrame, listing: DataFrame) -> DataFrame:
     """For each stored dataset, the copy to restore it from if its site were lost; nulls if it would be gone.
 
-    That is the most recently written location of its group at another site whose files are all readable.
-    The best copies of the two best sites serve a whole group, so no two of its locations are ever paired.
+    That is the most recently written location of the same origin, at another site, that has rows and only readable
+    files. An empty one serves only a dataset that is certainly empty itself. The best copies of the two best sites
+    serve a whole origin, so no two of its locations are ever paired.
     """
-    grouped = grouped_locations(jobs)
-    contents = location_contents(listing, grouped).where("files > 0")
-    stored = materialize(grouped.join(contents, list(LOCATION)), "stored-copies")
+    origins = location_origins(jobs)
+    contents = location_contents(listing, origins).where("files > 0")
+    stored = materialize(origins.join(contents, list(LOCATION)), "stored-copies")
     finalists = (
         stored.where("unreadable = 0")
-        .groupBy("group_id", "site_id")
-        .agg(F.expr("max(struct(newest_at, site_id, path, row_count, bytes)) AS copy"))
-        .groupBy("group_id")
+        .groupBy("origin", "site_id")
+        .agg(F.expr("max(struct(row_count > 0 AS has_rows, newest_at, site_id, path, row_count, bytes)) AS copy"))
+        .groupBy("origin")
         # The list has one entry per site.
         .agg(F.expr("slice(sort_array(collect_list(copy), false), 1, 2) AS best"))
     )
     return (
-        salted_join(stored, finalists, ["group_id"], "left")
+        salted_join(stored, finalists, ["origin"], "left")
         .withColumn("spare", F.expr("get(best, if(get(best, 0).site_id = site_id, 1, 0))"))
+        .withColumn("spare", F.expr("if(spare.has_rows OR row_count = 0 AND unreadable = 0, spare, NULL)"))
         .selectExpr(
             *LOCATION,
             "row_count",
@@ -70,6 +89,17 @@ def spare_copies(jobs: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def recovery_times(spares: DataFrame, links: DataFrame) -> DataFrame:
+    """Per lost site and site to restore from: the datasets and bytes of :func:`spare_copies`, and their transfer time.
+
+    The time is null where no line leads that way. The row without a spare site counts the datasets that would be gone.
+    """
+    route = ["site_id", "spare_site_id"]
+    speeds = links.groupBy("to_site_id", "from_site_id").sum("bytes_per_second").toDF(*route, "speed")
+    loads = spares.groupBy(*route).agg(F.expr("count(*) AS datasets"), F.expr("sum(spare_bytes) AS bytes"))
+    return loads.join(speeds, route, "left").selectExpr(*loads.columns, "try_divide(bytes, speed) AS transfer_seconds")
+
+
 def data_origins(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
     """Trace each sync's latest write back to the ingest whose rows it holds.
 
@@ -97,7 +127,8 @@ def data_origins(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
     originals = writes.where("NOT is_copy").selectExpr(
         "event_id AS root", "job_id AS origin_job_id", "logical_date AS origin_date", "ts AS origin_at"
     )
-    traced = latest.withColumnRenamed("event_id", "node").join(ends, "node").join(originals, "root", "left")
+    rooted = materialize(latest.withColumnRenamed("event_id", "node").join(ends, "node"), "latest-copies")
+    traced = salted_join(rooted, originals, ["root"], "left")
     return (
         sync_jobs(jobs)
         .join(traced, "job_id", "left")

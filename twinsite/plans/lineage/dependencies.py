@@ -67,8 +67,10 @@ def latency_from_root(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
 
     That is how long the day's data had no copy there, with every wait and retry along the chain. It is
     null if the sync never validated the date, and negative if it was forced through ahead of its root.
+    A chain that does not start at an ingest has no such data, and is left out.
     """
-    roots = _upstream_walks(jobs).ends().where("depth > 0 AND NOT dangling")
+    ingests = jobs.where("kind = 'ingest'").selectExpr("job_id AS root")
+    roots = salted_join(_upstream_walks(jobs).ends().where("depth > 0 AND NOT dangling"), ingests, ["root"])
     syncs = sync_jobs(jobs).join(roots.selectExpr("node AS job_id", "root AS root_job_id", "depth"), "job_id")
     validated = ledger.where(VALIDATED).groupBy(*RUN).agg(F.min("ts").alias("replicated_at"))
     latency = seconds_between("ingested_at", "replicated_at").cast("double").alias("latency_seconds")

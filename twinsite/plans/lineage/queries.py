@@ -34,6 +34,11 @@ def plan_site_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.spare_copies(*read_tables(spark, data_dir, "job_configs", "file_listing"))
 
 
+def site_recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each site would have to fetch from each other one if it were lost, and how long that takes."""
+    return copies.recovery_times(plan_site_recovery(spark, data_dir), read_table(spark, data_dir, "site_links"))
+
+
 def replica_data_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest run whose data each replica holds, through any number of copies."""
     return copies.data_origins(*read_tables(spark, data_dir, "run_ledger", "job_configs"))

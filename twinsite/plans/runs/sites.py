@@ -9,7 +9,8 @@ from twinsite.functions.times import seconds_between
 from twinsite.operators.scans import Measure, ordered_scan
 from twinsite.operators.skew import salted_join
 from twinsite.operators.timelines import as_of_join, episodes
-from twinsite.plans.runs.ledger import sync_jobs, timed_writes
+from twinsite.plans.runs.ledger import sync_jobs, task_attempts, timed_writes
+from twinsite.workspace import materialize
 
 # What the status page of a storage service says while it accepts no writes.
 SAFE_MODE_NOTICE = "Safemode is on"
@@ -84,7 +85,7 @@ def failure_rates_by_health(ledger: DataFrame, jobs: DataFrame, probes: DataFram
     )
     storage = probe_health(probes).where("service = 'storage'").drop("service")
     return (
-        as_of_join(endings, storage, ["site_id"], "ts", _PROBE_ORDER, "probe")
+        as_of_join(materialize(endings, "task-endings"), storage, ["site_id"], "ts", _PROBE_ORDER, "probe")
         .groupBy("site_id", "task", F.expr("coalesce(probe.health, 'unknown') AS storage_health"))
         .agg(F.expr("count(*) AS endings"), F.expr("count_if(state = 'failed') AS failures"))
         .selectExpr("*", "failures / endings AS failure_rate")
@@ -104,7 +105,7 @@ def daily_peak_writes(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
         .agg(F.expr("sum(step) AS step"), F.expr("count_if(step > 0) AS starts"))
     )
     return (
-        ordered_scan(turns, ["site_id"], ["at"], active=Measure("sum", "step"))
+        ordered_scan(materialize(turns, "write-turns"), ["site_id"], ["at"], active=Measure("sum", "step"))
         .where("starts > 0")
         .groupBy("site_id", F.expr("date(at) AS write_date"))
         .agg(F.expr("sum(starts) AS started_writes"), F.expr("min(struct(-active AS calm, at)) AS peak"))
@@ -115,18 +116,23 @@ def daily_peak_writes(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
 def daily_route_volumes(ledger: DataFrame, jobs: DataFrame) -> DataFrame:
     """Per pair of sites and date: the copies that started, the rows that arrived, and the seconds spent on them.
 
-    A failed copy brings no rows but keeps the link busy all the same, so its seconds count.
+    A failed copy brings no rows but keeps the link busy all the same, so its seconds count. A copy that never ended is
+    ``unfinished``, and one whose start was lost counts on the date of its end. Neither has any seconds to add.
     """
     route = ["source_site_id", "target_site_id"]
+    seconds = F.when(F.expr("started_at < ended_at"), seconds_between("started_at", "ended_at")).otherwise(0)
     return (
-        timed_writes(ledger, "succeeded_at", "record_count")
+        task_attempts(ledger.where("task = 'write'"))
+        .withColumn("copy_date", F.expr("date(coalesce(started_at, ended_at))"))
+        .where("copy_date IS NOT NULL")
         .join(sync_jobs(jobs).select("job_id", *route).dropna(), "job_id")
-        .groupBy(*route, F.expr("date(started_at) AS copy_date"))
+        .groupBy(*route, "copy_date")
         .agg(
             F.expr("count(*) AS copies"),
-            F.expr("count_if(succeeded_at IS NULL) AS failed_copies"),
+            F.expr("count_if(ended_at IS NOT NULL AND succeeded_at IS NULL) AS failed_copies"),
+            F.expr("count_if(ended_at IS NULL) AS unfinished_copies"),
             F.expr("sum(if(succeeded_at IS NOT NULL AND record_count > 0, record_count, 0)) AS copied_rows"),
-            F.sum(seconds_between("started_at", "ended_at")).cast("double").alias("busy_seconds"),
+            F.sum(seconds).cast("double").alias("busy_seconds"),
         )
     )
 
