@@ -36,7 +36,7 @@ def test_the_sample_table_matches_the_tokenizer(spark, small_tables):
     assert bag(stored_token_checksums(spark, small_tables)) == bag(expected)
 
 
-FRAGMENTS = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\x85", " ", "'s", "'", "́", "Σ", "İ", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*" \n\x01\x0b\x1c\x85", " ", "'s", "'", "́", "Σ", "İ", "<|endoftext|>"])
 
 
 @settings(deadline=None, database=None)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import batched
 
 import numpy as np
@@ -13,10 +13,12 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from twinsite.llm.batches import list_sizes, lists, offsets, strings
+from twinsite.llm.characters import SpanHashes
 
-_REMEMBERED_WORDS = 1 << 20
-_REMEMBERED_BYTES = 1 << 26
-_TEXTS_AT_ONCE = 64
+_REMEMBERED_BYTES = 40 << 20
+_SLOTS = 1 << 22
+_WORDS_AT_ONCE = 256
+_SEPARATOR = "\x01"
 
 # Steps of a tokenizer that treat each word on its own, and steps that cut at white space and drop it.
 _WORDWISE = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"}
@@ -33,7 +35,7 @@ class TokenEncoder:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
     If the tokenizer drops white space, a text's ids are those of its words in turn. Each distinct word is then encoded
-    once and remembered, up to a fixed number. Any other tokenizer gets the texts whole.
+    once and remembered, up to a fixed size. Any other tokenizer gets the texts whole.
     """
 
     def __init__(self, definition: str) -> None:
@@ -43,33 +45,54 @@ class TokenEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_word_by_word(json.loads(definition))
-        self._words, self._ids = pa.array([], pa.string()), self._encoded([])
+        # Every free slot points at the empty word.
+        self._words, self._ids, self._places = pa.array([""]), self._encoded([""]), np.zeros(_SLOTS, np.int32)
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """Each text's ids, with ``end_id`` after them. A null text is empty."""
         if self._by_word:
             words = pc.ascii_split_whitespace(texts.cast(pa.string()).fill_null(""))
-            ids = self._look_up(words.flatten())
+            numbered = words.flatten().dictionary_encode()
+            ids = self._look_up(numbered.dictionary).take(numbered.indices)
             bounds = offsets(list_sizes(ids))[offsets(list_sizes(words))]
         else:
             ids = self._encoded(strings(texts))
             bounds = offsets(list_sizes(ids))
         return lists(bounds + np.arange(len(bounds)), np.insert(ids.flatten().to_numpy(), bounds[1:], end_id))
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        known = len(self._words)
-        # The known words come first, so they keep their numbers and the new ones follow them.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encoded(strings(numbered.dictionary[known:]))])
+    def _look_up(self, words: pa.StringArray) -> pa.ListArray:
+        """The ids of distinct words. A hash proposes a remembered word, and a comparison confirms it."""
+        bounds = offsets(pc.binary_length(words).to_numpy())
+        content = np.frombuffer(words.buffers()[2], np.uint8, bounds[-1])
+        slots = SpanHashes(content)(bounds[:-1], bounds[1:]) % len(self._places)
+        places = self._places[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+        new_ids = self._encoded_words(words.take(new))
+        order = np.arange(len(words))
+        order[new] = len(words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids.take(places), new_ids]).take(order)
         # Common words turn up early, so a full memory simply takes no more.
-        if len(ids) <= _REMEMBERED_WORDS and ids.nbytes + numbered.dictionary.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = numbered.dictionary, ids
-        return ids.take(numbered.indices[known:])
+        if self._words.nbytes + self._ids.nbytes < _REMEMBERED_BYTES:
+            free = np.flatnonzero(places[new] == 0)
+            self._places[slots[new[free]]] = len(self._words) + np.arange(len(free))
+            self._words = pa.concat_arrays([self._words, words.take(new[free])], pa.system_memory_pool())
+            self._ids = pa.concat_arrays([self._ids, new_ids.take(free)], pa.system_memory_pool())
+        return ids
+
+    def _encoded_words(self, words: pa.StringArray) -> pa.ListArray:
+        """Encode many words as one text, which is cheaper, and cut the ids at a separator unless a word yields it."""
+        closed = pc.binary_join_element_wise(words, _SEPARATOR, " ")
+        groups = lists(np.append(np.arange(0, len(words), _WORDS_AT_ONCE), len(words)), closed)
+        ids = self._encoded(strings(pc.binary_join(groups, " "))).values.to_numpy()
+        separator = self._encoded([_SEPARATOR]).values.to_numpy()
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(separator) != 1 or len(ends) != len(words):
+            return self._encoded(strings(words))
+        return lists(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
     def _encoded(self, texts: list[str]) -> pa.ListArray:
-        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        groups = map(encode, batched(texts, _TEXTS_AT_ONCE))
-        return pa.array((encoding.ids for group in groups for encoding in group), pa.list_(pa.int32()), size=len(texts))
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        return pa.array((encoding.ids for encoding in encodings), pa.list_(pa.int32()), size=len(texts))
 
 
 @lru_cache(maxsize=1)

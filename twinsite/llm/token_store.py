@@ -24,8 +24,7 @@ from twinsite.sources.tables import small_table
 
 _TOKENS = "doc_id bigint, shard int, shard_start bigint, shard_end bigint, token_ids array<int>"
 _SHARDS = "shard int, first bigint, end bigint"
-# Looking words up costs a pass over all that are remembered, which a large slice pays off.
-_SLICE_BYTES = 1 << 23
+_SLICE_BYTES = 1 << 21
 
 
 @dataclass(frozen=True)
