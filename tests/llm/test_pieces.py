@@ -12,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 from tests.llm.samples import ODD_ROWS
 from tests.support import bag, frame
-from twinsite.llm.pieces import decode_pieces, encode_documents, vocabulary_of
+from twinsite.llm.pieces import decode_pieces, encode_documents, sample_pieces, vocabulary_of
 from twinsite.llm.queries import PIECE_MODEL, sampled_segmentations
 from twinsite.llm.vocabularies import vocabulary_file
 from twinsite.sources.tables import read_table
@@ -61,6 +61,7 @@ def test_draws_depend_on_key_and_seed_but_not_on_partitioning(spark, small_table
     assert drawn.where("lossless").count() == docs.count()
     first = bag(drawn)
     assert first == bag(encode_documents(docs.repartition(3), MODEL))
+    assert bag(drawn.select("piece_ids")) == bag(docs.select(sample_pieces("text", "doc_id", MODEL)))
     assert (first & bag(encode_documents(docs, MODEL, seed=1))).total() < 5
 
 

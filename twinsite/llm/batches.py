@@ -112,9 +112,9 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)
 
 
-def lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+def lists(bounds: np.ndarray, values: np.ndarray | pa.Array, nulls: pa.BooleanArray | None = None) -> pa.ListArray:
     """Cut values into one list per pair of neighbouring bounds."""
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values, mask=nulls)
 
 
 def text_sizes(texts: pa.Array) -> np.ndarray:

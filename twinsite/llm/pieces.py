@@ -27,7 +27,17 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from twinsite.errors import InvalidSetting
-from twinsite.llm.batches import array_function, list_sizes, lists, offsets, ranges, runs, text_function
+from twinsite.llm.batches import (
+    array_function,
+    list_sizes,
+    lists,
+    map_batches,
+    offsets,
+    ranges,
+    runs,
+    text_function,
+    text_sizes,
+)
 from twinsite.llm.characters import scrambled
 
 ALPHA = 0.5
@@ -36,7 +46,7 @@ _SPACE_SIGN = "▁"
 # Chances are whole numbers of this many bits. Their sums are exact, and so do not depend on the rest of the batch.
 _CHANCE_BITS = 30
 _STRIDE = np.uint64(0x9E3779B97F4A7C15)
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 19
 _ZIPF_SHIFT = 10
 
 
@@ -49,19 +59,17 @@ def sample_pieces(
     empty one no ids. Rows with equal text and key get equal ids, also if the key is null. The model must have
     byte fallback.
     """
-    model = Path(model_file).read_bytes()
-    vocabulary_of(model)
+    model = _checked_model(model_file)
 
     def sampled(texts: pa.Array, row_seeds: pa.Array) -> pa.Array:
-        ids = vocabulary_of(model).sample(texts, row_seeds.to_numpy().view(np.uint64), alpha)
-        return pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null())
+        return vocabulary_of(model).sample(texts, row_seeds.to_numpy().view(np.uint64), alpha)
 
-    return text_function(sampled, "array<int>", _SLICE_BYTES)(text, F.xxhash64(F.lit(seed), key))
+    return text_function(sampled, "array<int>", _SLICE_BYTES)(text, _row_seed(key, seed))
 
 
 def decode_pieces(ids: Column | str, model_file: Path | str) -> Column:
     """The text of a list of ids. Null gives null; control, unknown, null and impossible ids add nothing."""
-    model = Path(model_file).read_bytes()
+    model = _checked_model(model_file)
 
     def decoded(rows: pa.Array) -> pa.Array:
         slices = runs(list_sizes(rows), _SLICE_BYTES)
@@ -75,13 +83,20 @@ def encode_documents(docs: DataFrame, model_file: Path | str, alpha: float = ALP
 
     A null text has null ids and 0 pieces, and is lossless. Repeated rows get the same ids.
     """
-    encoded = docs.select("doc_id", "text", sample_pieces("text", "doc_id", model_file, alpha, seed).alias("piece_ids"))
-    return encoded.select(
-        "doc_id",
-        "piece_ids",
-        F.coalesce(F.array_size("piece_ids"), F.lit(0)).alias("n_pieces"),
-        decode_pieces("piece_ids", model_file).eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    model = _checked_model(model_file)
+
+    # One step does it all and hands on a slice at a time, so neither the texts nor a whole batch's ids go back.
+    def encoded(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        vocabulary = vocabulary_of(model)
+        for run in runs(text_sizes(batch["text"]), _SLICE_BYTES):
+            doc_ids, texts, row_seeds = batch[run].columns
+            ids = vocabulary.sample(texts, row_seeds.to_numpy().view(np.uint64), alpha)
+            lossless = pc.equal(vocabulary.decode(ids), texts.cast(pa.binary())).fill_null(True)
+            sizes = ids.value_lengths().fill_null(0)
+            yield pa.record_batch({"doc_id": doc_ids, "piece_ids": ids, "n_pieces": sizes, "lossless": lossless})
+
+    rows = docs.select(F.col("doc_id").cast("bigint"), "text", _row_seed("doc_id", seed))
+    return map_batches(rows, encoded, "doc_id bigint, piece_ids array<int>, n_pieces int, lossless boolean")
 
 
 class Vocabulary:
@@ -123,7 +138,7 @@ class Vocabulary:
         contents = [self.prefix + text if text else b"" for text in texts.cast(pa.binary()).to_pylist()]
         row_bounds, content = offsets(np.array([len(row) for row in contents])), b"".join(contents)
         if not content:
-            return lists(row_bounds, np.zeros(0, np.int32))
+            return lists(row_bounds, np.zeros(0, np.int32), texts.is_null())
         data = np.frombuffer(content, np.uint8)
         is_cut = np.ones(len(data) + 1, bool)
         is_cut[1:-1] = ~self.inseparable.take(data[:-1].astype(np.uint16) * 256 + data[1:])
@@ -137,7 +152,7 @@ class Vocabulary:
         streams = np.repeat(row_seeds - row_bounds[:-1].astype(np.uint64) * _STRIDE, stretch_counts)
         ending_at = lattice.walk_back(stretches.indices.to_numpy(), cuts[1:], streams)
         ends = np.flatnonzero(ending_at >= 0)
-        return lists(np.searchsorted(ends, row_bounds, "right"), ending_at[ends])
+        return lists(np.searchsorted(ends, row_bounds, "right"), ending_at[ends], texts.is_null())
 
     def decode(self, rows: pa.ListArray) -> pa.BinaryArray:
         ids = rows.flatten().fill_null(-1).to_numpy()
@@ -220,6 +235,17 @@ def vocabulary_of(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
+def _checked_model(model_file: Path | str) -> bytes:
+    """The file's content. An unusable model is refused here, before any task starts."""
+    model = Path(model_file).read_bytes()
+    vocabulary_of(model)
+    return model
+
+
+def _row_seed(key: Column | str, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), key).alias("row_seed")
+
+
 def _matches(
     vocabulary: Vocabulary, data: np.ndarray, last_bytes: np.ndarray, depths: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
