@@ -9,7 +9,7 @@ import pytest
 import xxhash
 
 from tests.llm.samples import ODD_ROWS, documents, prose
-from tests.support import bag, frame
+from tests.support import bag, frame, physical_plan, session_settings
 from twinsite.llm.pigeonhole import allocate, plan_search
 from twinsite.llm.queries import near_duplicate_documents
 from twinsite.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
@@ -86,6 +86,12 @@ def test_odd_rows(odd_docs):
     assert bag(kept.select("doc_id")) == bag(zip([1, 4, 5, 6, 6, None, -7, 2**62]))
 
 
+def test_dropping_shuffles_the_texts_once(spark, small_tables):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(drop_near_duplicates(read_table(spark, small_tables, "documents")))
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", plan)) == 1
+
+
 def test_no_documents(no_docs):
     assert near_duplicate_groups(no_docs).isEmpty()
 

@@ -23,7 +23,9 @@ def identity() -> Column:
 
 def with_identity(docs: DataFrame) -> DataFrame:
     """Each document as its ``identity`` and its whole ``row``, where no column name can clash with an operator's."""
-    return docs.select(identity().alias("identity"), F.struct("*").alias("row"))
+    # With the type that it has when read from a file, a join on it needs no cast and so keeps a partitioning by it.
+    stored_type = docs.select(identity()).schema.toNullable()[0].dataType
+    return docs.select(identity().cast(stored_type).alias("identity"), F.struct("*").alias("row"))
 
 
 def balanced_sample(labelled: DataFrame, max_rows: int) -> DataFrame:
