@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_ROWS, documents
 from tests.support import bag, frame
+from twinsite.errors import InvalidSetting
 from twinsite.llm.documents import balanced_sample, held_out
 from twinsite.llm.language import drop_unidentified, identify_languages, train_language_model
 from twinsite.llm.queries import document_languages
 from twinsite.sources.tables import read_table
 
+UNREADABLE = ("und", 0.0, True, False)
+
 
 @pytest.fixture(scope="module")
 def docs(spark, medium_tables):
@@ -47,12 +50,31 @@ def test_unknown_scripts_are_rejected(spark, model):
     assert all(row.rejected and row.lang_pred in model.languages for row in rows)
 
 
+def test_a_text_in_two_known_languages_is_kept_and_a_long_foreign_one_is_not(spark, docs, model):
+    plain = docs.where(held_out()).where("n_chars > 3000").where(model.predict("text")["score"] > 0.98)
+    english, french = (plain.where(F.col("lang") == lang).orderBy("doc_id").first().text for lang in ("en", "fr"))
+    blends = [(cut, f"{english[:cut]} {french[: 2000 - cut]}") for cut in range(500, 1500, 10)]
+    texts = documents(spark, [(1, "Это совсем другой язык и другие буквы. " * 50), (2, english[:2000]), *blends])
+    foreign, single, *blended = identify_languages(texts, model).orderBy("doc_id").collect()
+    assert foreign.rejected and not foreign.mixed and not single.rejected and not single.mixed
+    assert min(row.score for row in blended) < 0.6
+    assert all(row.mixed and not row.rejected for row in blended)
+
+
+def test_the_size_of_an_example_is_a_checked_setting(docs):
+    wide = train_language_model(docs.where(~held_out()), example_subwords=2048, steps=300)
+    right = docs.where(held_out()).select(F.avg((wide.predict("text")["lang_pred"] == F.col("lang")).cast("int")))
+    assert right.first()[0] >= 0.98
+    with pytest.raises(InvalidSetting, match="example_subwords"):
+        train_language_model(docs, example_subwords=100)
+
+
 def test_odd_rows(odd_docs, model):
     rows = identify_languages(odd_docs, model).collect()
     assert [row.doc_id for row in rows] == [doc_id for doc_id, _ in ODD_ROWS]
     for row, (_, text) in zip(rows, ODD_ROWS):
         letterless = not any(map(str.isalpha, text or ""))
-        assert (row[1:] == ("und", 0.0, True)) == letterless and 0 <= row.score <= 1
+        assert (row[1:] == UNREADABLE) == letterless and 0 <= row.score <= 1
     kept = drop_unidentified(odd_docs, model, min_confidence=0)
     assert bag(kept) == bag(odd_docs.where(F.col("text").rlike(r"\p{L}")))
 
@@ -66,7 +88,7 @@ def test_the_model_is_the_same_for_any_partitioning_and_with_repeated_rows(docs,
 def test_without_examples_everything_is_undetermined(spark, no_docs, model):
     unlabelled = frame(spark, "doc_id bigint, text string, lang string", [(1, "words", None), (2, None, "en")])
     blank = train_language_model(unlabelled)
-    assert bag(identify_languages(unlabelled, blank)) == bag([(1, "und", 0.0, True), (2, "und", 0.0, True)])
+    assert bag(identify_languages(unlabelled, blank)) == bag([(1, *UNREADABLE), (2, *UNREADABLE)])
     assert identify_languages(no_docs, model).isEmpty()
 
 

@@ -6,6 +6,7 @@ The model is fitted by stochastic gradient descent on a bounded sample, and appl
 
 An average over three words is as large as one over three thousand, but far less certain. So the softmax is
 calibrated, on documents that the descent has not seen, with a temperature that depends on the number of subwords.
+Two known languages in one text cancel out in the average just as an unknown one does. Its passages tell these apart.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from twinsite.llm.batches import lists, structs, text_function
+from twinsite.errors import InvalidSetting
+from twinsite.llm.batches import lists, offsets, structs, text_function
 from twinsite.llm.characters import LETTER, MARK, Characters
 from twinsite.llm.documents import balanced_sample
 
@@ -26,9 +28,10 @@ MIN_CONFIDENCE = 0.6
 
 _LONGEST_SUBWORD = 4
 _MULTIPLIER = np.uint32(0x9E3779B1)
-# A training example is this many stretches of subwords, spread evenly over its whole text.
-_STRETCHES, _STRETCH = 8, 64
-_EXAMPLE = _STRETCHES * _STRETCH
+# A training example consists of stretches of this many subwords.
+_STRETCH = 64
+# A passage has up to this many characters, and is surely in a language from this probability on.
+_PASSAGE, _SURE = 128, 0.9
 # Descent and calibration see runs of these many subwords, so that the model also knows short texts.
 _RUNS = (16, 32, 64, 128)
 _BATCH = 32
@@ -47,38 +50,52 @@ class LanguageModel:
     half_length: float = 1.0
 
     def predict(self, text: Column | str, min_confidence: float = MIN_CONFIDENCE) -> Column:
-        """A struct of ``lang_pred``, its calibrated probability ``score``, and ``rejected`` if that is too low.
+        """A struct of ``lang_pred``, its calibrated probability ``score``, and the flags ``rejected`` and ``mixed``.
+
+        A text is mixed if it has passages that are surely in different languages, and sure passages make up
+        ``min_confidence`` of it. Any other text is rejected if its score is below ``min_confidence``.
 
         A text that is null or has no letter is ``und``, scores 0 and is rejected. So is every text if the
         model had nothing to learn from. Languages that tie are decided in alphabetical order.
         """
 
         def verdicts(texts: pa.Array) -> pa.Array:
-            choices, scores = self._classify(texts)
+            choices, scores, shares = self._classify(texts)
             names = pa.array([*self.languages, UNDETERMINED]).take(choices)
-            return structs(lang_pred=names, score=scores, rejected=(scores < min_confidence) | (scores == 0))
+            mixed = (np.count_nonzero(shares, axis=1) > 1) & (shares.sum(1) >= min_confidence)
+            rejected = ((scores < min_confidence) & ~mixed) | (scores == 0)
+            return structs(lang_pred=names, score=scores, rejected=rejected, mixed=mixed)
 
-        return text_function(verdicts, "lang_pred string, score double, rejected boolean")(text)
+        return text_function(verdicts, "lang_pred string, score double, rejected boolean, mixed boolean")(text)
 
-    def _classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's likeliest language, its probability, and the share of the text that is surely in each."""
         if not self.languages:
-            return np.zeros(len(texts), np.intp), np.zeros(len(texts))
+            return np.zeros(len(texts), np.intp), np.zeros(len(texts)), np.zeros((len(texts), 0))
         characters = Characters(texts)
-        starts = characters.bounds[:-1]
-        sums, counts = np.zeros((len(self.embeddings), len(texts))), np.zeros(len(texts))
+        starts, firsts = _passages(characters.bounds)
+        sums, counts = np.zeros((len(self.embeddings), len(starts))), np.zeros(len(starts))
         for buckets in _subwords(characters, self.embeddings.shape[1]):
             counts += np.add.reduceat(buckets != 0, starts, dtype=np.int32)
             for total, dimension in zip(sums, self.embeddings, strict=True):
                 total += np.add.reduceat(dimension.take(buckets), starts)
+
+        lengths = np.add.reduceat(counts, firsts)
+        chances = self._chances(np.add.reduceat(sums, firsts, axis=1), lengths)
+        sure = np.add.reduceat((self._chances(sums, counts) >= _SURE) * counts[:, None], firsts)
+        readable = np.logical_or.reduceat(characters.are(LETTER), characters.bounds[:-1])
+        choices = np.where(readable, chances.argmax(1), len(self.languages))
+        return choices, chances.max(1) * readable, sure * (readable / np.maximum(lengths, 1))[:, None]
+
+    def _chances(self, sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
         logits = (sums / np.maximum(counts, 1)).T @ self.weights
-        chances = np.exp(_calibrated(logits, counts, self.sharpness, self.half_length))
-        readable = np.logical_or.reduceat(characters.are(LETTER), starts)
-        return np.where(readable, chances.argmax(1), len(self.languages)), np.where(readable, chances.max(1), 0.0)
+        return np.exp(_calibrated(logits, counts, self.sharpness, self.half_length))
 
 
 def train_language_model(
     docs: DataFrame,
     max_examples: int = 10_000,
+    example_subwords: int = 512,
     bucket_bits: int = 17,
     dimensions: int = 16,
     steps: int = 1_500,
@@ -87,11 +104,14 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn the ``lang`` of documents from their ``text``.
 
-    At most ``max_examples`` documents are used, equally many of each language, and each takes 2 KB in memory
-    however long it is. Documents without an id, a language or a word are not used. The model is the same for any
-    partitioning. For hundreds of languages, raise all four sizes.
+    At most ``max_examples`` documents are used, equally many of each language, and of each at most
+    ``example_subwords``, spread evenly over its whole text. The sample takes four bytes for each of those.
+    Documents without an id, a language or a word are not used. The model is the same for any partitioning.
+    For hundreds of languages, raise all the sizes.
     """
-    labels, examples = _examples(docs, max_examples, 1 << bucket_bits)
+    if example_subwords < _RUNS[-1] or example_subwords % _STRETCH:
+        raise InvalidSetting(f"example_subwords must be a multiple of {_STRETCH} from {_RUNS[-1]} on")
+    labels, examples = _examples(docs, max_examples, example_subwords, 1 << bucket_bits)
     languages, targets = np.unique(labels, return_inverse=True)
     if not len(languages):
         return LanguageModel((), np.zeros((0, 0)), np.zeros((0, 0)))
@@ -113,7 +133,7 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Report ``doc_id``, ``lang_pred``, ``score`` and ``rejected`` for each row; see ``LanguageModel.predict``."""
+    """Report ``doc_id``, and the fields of ``LanguageModel.predict``, for each row."""
     return docs.select("doc_id", model.predict("text", min_confidence).alias("verdict")).select("doc_id", "verdict.*")
 
 
@@ -122,6 +142,14 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_confidence: flo
     return docs.where(~model.predict("text", min_confidence)["rejected"])
 
 
+def _passages(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut each text into passages of equal length: where they all start, and which of them is each text's first."""
+    lengths = np.diff(bounds)
+    counts = -(-lengths // _PASSAGE)
+    rows, firsts = np.repeat(np.arange(len(lengths)), counts), offsets(counts)[:-1]
+    return bounds[rows] + (np.arange(len(rows)) - firsts[rows]) * lengths[rows] // counts[rows], firsts
+
+
 def _subwords(characters: Characters, bucket_count: int) -> list[np.ndarray]:
     """For each length, the bucket of the subword that starts at each character. Bucket 0 stands for none."""
     size = len(characters.kinds)
@@ -139,20 +167,20 @@ def _subwords(characters: Characters, bucket_count: int) -> list[np.ndarray]:
     return found
 
 
-def _examples(docs: DataFrame, max_examples: int, bucket_count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sample's labels in ascending order, and a row of buckets for each, filled up with zeros."""
+def _examples(docs: DataFrame, max_examples: int, width: int, bucket_count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sample's labels in ascending order, and a row of ``width`` buckets for each, filled up with zeros."""
 
     def stretches(texts: pa.Array) -> pa.Array:
         characters = Characters(texts)
         by_position = np.stack(_subwords(characters, bucket_count), axis=1)
-        rows = np.zeros((len(texts), _EXAMPLE), np.int32)
+        rows = np.zeros((len(texts), width), np.int32)
         for row, buckets in zip(rows, np.split(by_position, characters.bounds[1:-1]), strict=True):
             buckets = buckets[buckets != 0]
-            if len(buckets) > _EXAMPLE:
-                starts = np.linspace(0, len(buckets) - _STRETCH, _STRETCHES).astype(np.intp)
+            if len(buckets) > width:
+                starts = np.linspace(0, len(buckets) - _STRETCH, width // _STRETCH).astype(np.intp)
                 buckets = buckets[starts[:, None] + np.arange(_STRETCH)].ravel()
             row[: len(buckets)] = buckets
-        return lists(np.arange(len(texts) + 1) * _EXAMPLE, rows.ravel())
+        return lists(np.arange(len(texts) + 1) * width, rows.ravel())
 
     labelled = docs.select("doc_id", F.col("lang").alias("label"), "text")
     table = (
@@ -165,7 +193,7 @@ def _examples(docs: DataFrame, max_examples: int, bucket_count: int) -> tuple[np
         .sort_by([("label", "ascending"), ("doc_id", "ascending")])
     )
     buckets = table["buckets"].combine_chunks().flatten().to_numpy()
-    return table["label"].to_numpy(), buckets.reshape(-1, _EXAMPLE)
+    return table["label"].to_numpy(), buckets.reshape(-1, width)
 
 
 def _random_runs(examples: np.ndarray, length: int, random: np.random.Generator) -> np.ndarray:
@@ -201,7 +229,7 @@ def _calibrate(
     embeddings: np.ndarray, weights: np.ndarray, examples: np.ndarray, targets: np.ndarray, random: np.random.Generator
 ) -> tuple[float, float]:
     """The sharpness and half length under which runs of all lengths of these examples are likeliest."""
-    lengths = (_RUNS[0] // 2, *_RUNS, _EXAMPLE)
+    lengths = (_RUNS[0] // 2, *_RUNS, examples.shape[1])
     trials = [_random_runs(examples, length, random) for length in lengths]
     counts = np.concatenate([np.count_nonzero(buckets, axis=1) for buckets in trials])
     sums = np.array([embeddings[row].sum(0) for buckets in trials for row in buckets])

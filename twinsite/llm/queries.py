@@ -32,7 +32,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the held-out third."""
     docs = read_table(spark, data_dir, "documents")
     report = identify_languages(docs, train_language_model(docs.where(~held_out())))
-    return report.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected")
+    return report.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "rejected", "mixed")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
