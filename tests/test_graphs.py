@@ -5,7 +5,8 @@ from random import Random
 
 import pytest
 
-from tests.support import bag, frame
+from tests.support import bag, frame, largest_partition_share, physical_plan, session_settings
+from twinsite.operators import graphs
 from twinsite.operators.graphs import Walks, connected_groups
 
 
@@ -70,3 +71,23 @@ def test_groups_are_led_by_their_least_node(spark):
         groups |= dict.fromkeys(merged, merged)
     found = connected_groups(frame(spark, "node int", zip(nodes)), frame(spark, "one int, other int", edges))
     assert bag(found) == bag((node, min(group)) for node, group in groups.items())
+
+
+def test_no_task_gets_all_nodes_that_hang_on_one(spark):
+    # Half of all nodes hang on node 0. The sizes at which Spark splits a partition are scaled down to this input.
+    links = spark.range(60_000, numPartitions=16).selectExpr("id AS node", "if(id % 2 = 1, 0L, NULL) AS parent")
+    settings = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with session_settings(spark, settings):
+        first_pass = Walks(links)._passes[0]
+        led = links.selectExpr("node", "coalesce(parent, node) AS leader")
+        steps = graphs._lengthened(first_pass), graphs._replace_with_root(led, "leader", led.toDF("node", "root"))
+        for step in steps:
+            step.toArrow()
+            assert "skew=true" in physical_plan(step)
+            assert largest_partition_share(step) < 0.25
