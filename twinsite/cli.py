@@ -15,7 +15,7 @@ import json
 import logging
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import Any
 
@@ -35,7 +35,12 @@ _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, Period:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, on the given session or on one of its own, and return the exit code."""
-    options = vars(build_parser().parse_args(arguments))
+    return run_command(build_parser().parse_args(arguments), spark)
+
+
+def run_command(parsed: argparse.Namespace, spark: SparkSession | None = None) -> int:
+    """Call the function that a parsed command line names, report its result, and return the exit code."""
+    options = dict(vars(parsed))
     function, output = options.pop("function"), options.pop("output", None)
     settings = dict(setting.partition("=")[::2] for setting in options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -54,11 +59,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("twinsite", description=sys.modules["twinsite"].__doc__, fromfile_prefix_chars="@")
-    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
-    jobs = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, function in commands.COMMANDS.items():
-        _add_command(jobs, name, function)
+    parser, jobs = command_parser("twinsite", commands.COMMANDS)
     queries = jobs.add_parser("query", help="Run a report or a rehearsal on the tables of a data folder.")
     by_name = queries.add_subparsers(required=True, metavar="QUERY")
     for name, function in all_queries().items():
@@ -67,6 +68,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def command_parser(package: str, functions: Mapping[str, Callable[..., Any]]) -> tuple[argparse.ArgumentParser, Any]:
+    """A package's parser with a command for each function, and its choice of commands, to which more can be added."""
+    parser = argparse.ArgumentParser(package, description=sys.modules[package].__doc__, fromfile_prefix_chars="@")
+    parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
+    choices = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, function in functions.items():
+        _add_command(choices, name, function)
+    return parser, choices
+
+
 def _add_command(choices: Any, name: str, function: Callable[..., Any]) -> argparse.ArgumentParser:
     """Add a command with one option for each of the function's parameters after the session."""
     description = inspect.getdoc(function)
