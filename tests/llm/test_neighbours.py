@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import with_clashing_columns
-from tests.support import NAN, bag, database, frame
+from tests.support import NAN, bag, database, frame, session_settings
 from twinsite.llm.definitions import EXACT_NEIGHBOURS
 from twinsite.llm.neighbours import Quantizer, nearest_neighbours
 from twinsite.llm.queries import embedding_neighbours
@@ -35,6 +35,21 @@ def test_many_tiles_of_uneven_vectors_with_a_third_alike(spark):
     assert bag(found.drop("score")) == bag(expected)
 
 
+@pytest.mark.parametrize("batch_rows", [7, 10_000])
+def test_tiles_that_share_a_task_and_span_batches_find_the_exact_best(spark, batch_rows):
+    # Small whole numbers give many copies, and many ties between different vectors.
+    vectors = np.random.default_rng(2).choice([-2.0, -1.0, 1.0], (700, 4))
+    table = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    scores = vectors[:90] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :3]
+    expected = [(query, rank + 1, vector, scores[query, vector]) for (query, rank), vector in np.ndenumerate(best)]
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}
+    with session_settings(spark, settings):
+        found = nearest_neighbours(table, table.where("vec_id < 90"), k=3, confidence=6, block_values=128 * 30)
+        assert bag(found) == bag(expected)
+
+
 def test_estimates_are_unbiased_and_their_bounds_hold_and_prune():
     random = np.random.default_rng(1)
     vectors, queries = random.normal(size=(2000, 64)) + 1, random.normal(size=(50, 64))

@@ -4,15 +4,18 @@ A vector's code holds the signs of its offset from the centre after a random rot
 gives an unbiased estimate of any inner product and a bound on that estimate's error. A vector's exact product is
 computed only if its estimate plus that bound can reach the best found so far.
 
-Blocks of queries meet blocks of codes in tiles of bounded size, each of which passes on only its own best. Every code
-is looked at for every query, so the work is their product, however the vectors are clustered.
+A tile holds a block of queries in memory while a shard of the codes streams past it. The best found so far rise as it
+goes, so ever fewer vectors are scored exactly, and it passes on only ``k`` rows for each query. Every code is looked at
+for every query, so the work is their product, however the vectors are clustered.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,8 @@ from twinsite.sources.tables import small_table
 from twinsite.workspace import materialize
 
 _NEIGHBOURS = "query_id bigint, vec_id bigint, score double"
-_TILE = ["query_block", "code_block"]
+# A shard of codes is this many blocks long. Less would prune too little, and more would cost too much to redo.
+_SHORTEST_SHARD, _LONGEST_SHARD = 1 / 8, 16
 _VALUES_AT_ONCE = 1 << 20
 
 
@@ -70,24 +74,39 @@ class CodeIndex:
     count: int
 
     def search(self, queries: DataFrame, k: int, confidence: float, block_values: int) -> DataFrame:
-        """For each usable query of this length, the best ``k`` of every block of codes."""
+        """For each usable query of this length, the best ``k`` of every shard of codes."""
         spark, quantizer = queries.sparkSession, self.quantizer
-        block_rows = max(1, block_values // max(len(quantizer.centre), quantizer.bits // 2))
-        query_blocks, code_blocks = (math.ceil(max(count, 1) / block_rows) for count in (queries.count(), self.count))
-        tasks = max(shuffle_partitions(spark), query_blocks, code_blocks)
-
-        def tiled(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-            everywhere = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(other_blocks - 1)))
-            placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_blocks)).withColumn(other, everywhere)
-            return placed.repartition(tasks, *_TILE)
-
-        def best_of_tile(asking: pa.Table, coded: pa.Table) -> pa.Table:
-            return _search_tile(quantizer, asking, coded, k, confidence)
+        block_rows = max(1, block_values // max(len(quantizer.centre), quantizer.bits // 2, 2 * k))
+        blocks, code_blocks = math.ceil(max(queries.count(), 1) / block_rows), max(self.count, 1) / block_rows
+        partitions = shuffle_partitions(spark)
+        shards = math.ceil(np.clip(partitions / blocks, code_blocks / _LONGEST_SHARD, code_blocks / _SHORTEST_SHARD))
+
+        def tiled(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
+            everywhere = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(other_count - 1)))
+            placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_count)).withColumn(other, everywhere)
+            return placed.withColumn("tile", F.col("block") * shards + F.col("shard")).drop("block", "shard")
+
+        def best_of_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, tile in groupby(_slices(batches, block_rows), lambda rows: rows["tile"][0].as_py()):
+                leaders = None
+                for is_code, slices in groupby(tile, lambda rows: rows["code"][0].is_valid):
+                    if not is_code:
+                        leaders = _Leaders(quantizer, pa.Table.from_batches(slices), k, confidence)
+                    elif leaders:
+                        for coded in slices:
+                            leaders.challenge(coded)
+                        yield leaders.rows()
 
         supply_library(spark)
-        asking = tiled(queries, "query_block", query_blocks, "code_block", code_blocks)
-        coded = tiled(self.rows, "code_block", code_blocks, "query_block", query_blocks)
-        return asking.groupBy(*_TILE).cogroup(coded.groupBy(*_TILE)).applyInArrow(best_of_tile, _NEIGHBOURS)
+        asking = tiled(queries, "block", blocks, "shard", shards)
+        coded = tiled(self.rows, "shard", shards, "block", blocks)
+        tasks = min(blocks * shards, max(partitions, blocks, shards))
+        return (
+            asking.unionByName(coded, allowMissingColumns=True)
+            .repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
+            .sortWithinPartitions("tile", F.col("code").isNotNull())
+            .mapInArrow(best_of_tiles, _NEIGHBOURS)
+        )
 
 
 def nearest_neighbours(
@@ -96,7 +115,7 @@ def nearest_neighbours(
     k: int = 20,
     min_bits: int = 256,
     confidence: float = 2.5,
-    block_values: int = 1 << 21,
+    block_values: int = 1 << 22,
     seed: int = 0,
 ) -> DataFrame:
     """For each query, its ``k`` nearest vectors: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``.
@@ -107,7 +126,7 @@ def nearest_neighbours(
     has a null or non-finite component. Rows that share an id count once, with their greatest vector.
 
     ``confidence`` is the width of the error bound in standard deviations: at 2.5, a true neighbour is missed with a
-    chance below 0.7%. ``block_values`` bounds the components in one side of a tile, and so a task's memory.
+    chance below 0.7%. ``block_values`` bounds the components that a task works on, and so its memory.
     """
     vectors, queries = materialize(_usable(vectors), "vectors"), materialize(_usable(queries), "queries")
     found = [small_table(vectors.sparkSession, _NEIGHBOURS, [])]
@@ -144,38 +163,74 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(usable).groupBy(F.col("vec_id").cast("bigint")).agg(F.max("embedding").alias("embedding"))
 
 
-def _search_tile(quantizer: Quantizer, asking: pa.Table, coded: pa.Table, k: int, confidence: float) -> pa.Table:
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(asking) and len(coded):
-        query_ids, queries = asking["vec_id"].to_numpy(), _matrix(asking["embedding"].combine_chunks())
+def _slices(batches: Iterator[pa.RecordBatch], max_rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches so that each slice holds only queries, or only codes, of one tile."""
+    for batch in batches:
+        sides = 2 * batch["tile"].to_numpy() + batch["code"].is_valid().to_numpy(zero_copy_only=False)
+        cuts = np.union1d(np.flatnonzero(np.diff(sides)) + 1, np.arange(0, len(batch), max_rows))
+        yield from (batch[start:end] for start, end in pairwise([*cuts, len(batch)]))
+
+
+class _Leaders:
+    """The best ``k`` vectors so far for each of a block of queries, nearest first."""
+
+    def __init__(self, quantizer: Quantizer, asking: pa.Table, k: int, confidence: float) -> None:
+        self._quantizer, self._k, self._confidence = quantizer, k, confidence
+        self._query_ids, self._queries = asking["vec_id"].to_numpy(), _matrix(asking["embedding"].combine_chunks())
+        self._ids, self._scores = np.zeros((len(asking), k), np.int64), np.full((len(asking), k), -np.inf)
+
+    def challenge(self, coded: pa.RecordBatch) -> None:
+        """Let in those of these coded vectors that beat a leader."""
+        coded = coded.take(_contenders(coded["vec_id"].to_numpy(), _matrix(coded["embedding"]), self._k))
         ids, scales, deviations = (coded[name].to_numpy() for name in ("vec_id", "scale", "deviation"))
-        vectors = _matrix(coded["embedding"].combine_chunks())
-        signs = quantizer.signs(coded["code"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1))
-        for run in runs(np.full(len(queries), len(ids)), _VALUES_AT_ONCE):
-            errors = np.outer(np.linalg.norm(queries[run], axis=1), confidence * deviations)
-            ceilings = quantizer.estimates(queries[run], signs, scales) + errors
-            asker, vector, scores = _reranked(queries[run], vectors, ceilings, query_ids[run, None] != ids, k)
-            order = np.lexsort((ids[vector], -scores, asker))
-            best = order[np.arange(len(order)) - np.searchsorted(asker, asker) < k]
-            found.append((query_ids[run][asker[best]], ids[vector[best]], scores[best]))
-    return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
+        vectors = _matrix(coded["embedding"])
+        signs = self._quantizer.signs(coded["code"].flatten().to_numpy().reshape(len(ids), -1))
+        for run in runs(np.full(len(self._queries), len(ids) + self._k), _VALUES_AT_ONCE):
+            queries, allowed = self._queries[run], self._query_ids[run, None] != ids
+            errors = np.outer(np.linalg.norm(queries, axis=1), self._confidence * deviations)
+            ceilings = self._quantizer.estimates(queries, signs, scales) + errors
+            asker, vector, scores = _reranked(queries, vectors, ceilings, allowed, self._scores[run, -1], self._k)
+            self._merge(run, asker, ids[vector], scores)
+
+    def rows(self) -> pa.RecordBatch:
+        asker, place = np.nonzero(self._scores > -np.inf)
+        columns = [self._query_ids[asker], self._ids[asker, place], self._scores[asker, place]]
+        return pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+    def _merge(self, run: slice, asker: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        askers = np.arange(run.stop - run.start)
+        asker = np.append(np.repeat(askers, self._k), asker)
+        ids, scores = np.append(self._ids[run], ids), np.append(self._scores[run], scores)
+        order = np.lexsort((ids, -scores, asker))
+        best = order[np.searchsorted(asker[order], askers)[:, None] + np.arange(self._k)]
+        self._ids[run], self._scores[run] = ids[best], scores[best]
+
+
+def _contenders(ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """The rows that can rank at all. Copies tie, so only the ``k`` least ids can, and one more for the query's own."""
+    kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
+    order = np.lexsort((ids, kinds))
+    return order[np.arange(len(order)) - np.searchsorted(kinds[order], kinds[order]) <= k]
 
 
 def _reranked(
-    queries: np.ndarray, vectors: np.ndarray, ceilings: np.ndarray, allowed: np.ndarray, k: int
+    queries: np.ndarray, vectors: np.ndarray, ceilings: np.ndarray, allowed: np.ndarray, floors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs of query and vector, in order of query, that can be among the best ``k``, and their exact products.
+    """The pairs of query and vector that reach the query's floor, and their exact products.
 
-    The most promising vectors are scored first. The k-th best of those is the floor that the others' bounds must reach.
+    If many bounds reach the floors, the most promising vectors are scored first, and their k-th best raises those.
     """
-    floors = np.full(len(queries), -np.inf)
-    chosen = allowed
-    if len(vectors) > (tried := 4 * k):
+
+    def reaching() -> np.ndarray:
+        # The margin is for rounding, which matters where the bound is zero.
+        return allowed & (ceilings >= (floors - 1e-9 * np.abs(floors))[:, None])
+
+    chosen, tried = reaching(), 4 * k
+    if chosen.sum() > tried * len(queries):
         promising = np.argpartition(np.where(allowed, ceilings, -np.inf), -tried, axis=1)[:, -tried:]
         exact = _products(queries, vectors, np.repeat(np.arange(len(queries)), tried), promising.ravel())
-        floors = np.sort(exact.reshape(-1, tried), axis=1)[:, -k]
-        # The margin is for rounding, which matters where the bound is zero.
-        chosen = allowed & (ceilings >= (floors - 1e-9 * np.abs(floors))[:, None])
+        floors = np.maximum(floors, np.sort(exact.reshape(-1, tried), axis=1)[:, -k])
+        chosen = reaching()
         np.put_along_axis(chosen, promising, True, axis=1)
     asker, vector = np.nonzero(chosen)
     scores = _products(queries, vectors, asker, vector)
