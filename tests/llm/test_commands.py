@@ -79,7 +79,8 @@ def test_vectors_files_and_turns(spark, run, tmp_path):
     vectors = stored(frame(spark, "vec_id bigint, embedding array<float>", [(1, [1.0]), (2, [2.0])]), tmp_path / "v")
     files = stored(frame(spark, "doc_id bigint, path string, text string", [(1, "a/b.py", "pass")]), tmp_path / "f")
     answers = [(1, "chosen", 0, "assistant", "Yes."), (1, "rejected", 0, "assistant", "No.")]
-    turns = stored(frame(spark, "pair_id int, side string, turn int, role string, text string", answers), tmp_path / "t")
+    columns = "pair_id int, side string, turn int, role string, text string"
+    turns = stored(frame(spark, columns, answers), tmp_path / "t")
     assert run("find-neighbours", vectors=vectors, queries=vectors, target=tmp_path / "nearest") == {"rows": 2}
     assert run("scan-licenses", files=files, target=tmp_path / "licenses") == {"rows": 1}
     assert run("format-preferences", turns=turns, target=tmp_path / "pairs") == {"rows": 1}
