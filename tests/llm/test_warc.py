@@ -112,3 +112,27 @@ def test_random_cuts_lose_no_untouched_record(pack):
 
 def test_a_member_may_hold_several_records_and_a_payload_is_not_searched():
     assert salvaged(gzip.compress(record(0) + record(1)) + record(2, record(7))) == ([0, 1, 2], [])
+
+
+def test_a_bad_record_costs_none_of_the_others_in_its_member(spark, tmp_path):
+    broken = record(1, b"abcdef").replace(b"abcdef", b"abcxef")
+    member = gzip.compress(record(0) + broken + record(2))
+    (tmp_path / "whole.warc.gz").write_bytes(record(9) + member)
+    archive = read_warc(spark, str(tmp_path))
+    assert bag(archive.records.select("record_id")) == bag((f"<urn:test:{n}>",) for n in (9, 0, 2))
+    expected = len(record(9)), len(member), "bad_digest", len(record(0)), len(broken)
+    assert bag(archive.gaps.drop("file")) == bag([expected])
+
+
+def test_a_member_without_a_sound_record_is_skipped_whole():
+    member = gzip.compress(record(1)[:-9])
+    assert salvaged(member + b"junk" + record(2)) == ([2], [Gap(0, len(member) + 4, "truncated")])
+
+
+def test_a_file_that_was_damaged_before_it_was_compressed_loses_only_what_the_plain_one_would():
+    draw = random.Random(1)
+    for _ in range(100):
+        plain = b"".join(record(n)[: draw.choice([None, draw.randrange(1, 200)])] for n in range(7)) + record(7)
+        (numbers, gaps), (plain_numbers, plain_gaps) = salvaged(gzip.compress(plain)), salvaged(plain)
+        assert numbers == plain_numbers
+        assert [Gap(gap.inner_offset, gap.inner_length, gap.reason) for gap in gaps] == plain_gaps

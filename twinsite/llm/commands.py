@@ -90,7 +90,8 @@ def salvage_archives(spark: SparkSession, archives: str, target: str) -> dict:
     _require_new(spark, target)
     warc.read_warc(spark, archives).findings.write.parquet(target)
     stored = warc.Archive(read_dataset(spark, target))
-    gaps = stored.gaps.selectExpr("count(*) AS gaps", "coalesce(sum(length), 0) AS quarantined_bytes")
+    skipped = "coalesce(sum(coalesce(inner_length, length)), 0) AS quarantined_bytes"
+    gaps = stored.gaps.selectExpr("count(*) AS gaps", skipped)
     return {"records": stored.records.count()} | gaps.first().asDict()
 
 

@@ -30,8 +30,9 @@ from twinsite.storage import StoragePath
 from twinsite.workspace import materialize
 
 _FINDINGS = (
-    "file string, offset bigint, length bigint, reason string, record_id string, record_type string, url string,"
-    " fields map<string, string>, payload_bytes bigint, payload_digest string, payload binary"
+    "file string, offset bigint, length bigint, reason string, inner_offset bigint, inner_length bigint,"
+    " record_id string, record_type string, url string, fields map<string, string>, payload_bytes bigint,"
+    " payload_digest string, payload binary"
 )
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _EMPTY_MEMBER = zlib.compress(b"", wbits=31)
@@ -48,12 +49,15 @@ class Archive:
     @property
     def records(self) -> DataFrame:
         """One row per sound record. Size and SHA-1 are those of the payload that it holds itself."""
-        return self.findings.where("reason IS NULL").drop("reason")
+        return self.findings.where("reason IS NULL").drop("reason", "inner_offset", "inner_length")
 
     @property
     def gaps(self) -> DataFrame:
-        """The quarantine log: ``file``, ``offset`` and ``length`` of what was skipped, and the ``reason``."""
-        return self.findings.where("reason IS NOT NULL").select("file", "offset", "length", "reason")
+        """The quarantine log: ``file``, ``offset`` and ``length`` of what was skipped, and the ``reason``.
+
+        If only a part of a gzip member was skipped, ``inner_offset`` and ``inner_length`` say which part.
+        """
+        return self.findings.where("reason IS NOT NULL").select("file", *Gap._fields)
 
     def pages(self) -> DataFrame:
         """The responses and revisits with their full payloads, and for a revisit the page that it ``refers_to``.

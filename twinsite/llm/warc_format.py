@@ -1,6 +1,7 @@
 """Checking the records of one WARC file, and finding the next good one after a bad one.
 
 A file may hold gzip members, plain records, or both. Only a window of it and one member are in memory at a time.
+The content of a sound member is searched like a plain file, so a bad record in it costs none of the others.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import BinaryIO, NamedTuple
 
 BLANK_LINE = b"\r\n\r\n"
@@ -38,11 +39,17 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes that hold no sound record, and the first check that failed there."""
+    """Bytes that hold no sound record, and the first check that failed there.
+
+    In a gzip member that also has sound records, ``offset`` and ``length`` are the member's, as theirs are, and the
+    inner ones place the gap in its decompressed content.
+    """
 
     offset: int
     length: int
     reason: str
+    inner_offset: int | None = None
+    inner_length: int | None = None
 
 
 class _Damage(Exception):
@@ -51,21 +58,7 @@ class _Damage(Exception):
 
 def salvage(file: BinaryIO, size: int, max_record_bytes: int) -> Iterator[Record | Gap]:
     """Yield the file's records and the gaps between them, in order. Together they cover every byte."""
-    window, offset, damage = _Window(file, size), 0, None
-    while offset < size:
-        try:
-            read = _read_member if window.read(offset, len(_GZIP_MAGIC)) == _GZIP_MAGIC else _read_plain
-            records, end = read(window, offset, max_record_bytes)
-        except _Damage as failure:
-            damage = damage or Gap(offset, 0, str(failure))
-            offset = window.find(_POSSIBLE_START, offset + 1, size)
-            continue
-        if damage:
-            yield damage._replace(length=offset - damage.offset)
-        yield from (Record(offset, end - offset, *record) for record in records)
-        offset, damage = end, None
-    if damage:
-        yield damage._replace(length=size - damage.offset)
+    return _scan(_Window(file, size), _read_either, max_record_bytes)
 
 
 class _Window:
@@ -90,11 +83,49 @@ class _Window:
         return stop
 
 
-_Parsed = tuple[list[tuple[dict[str, str], bytes]], int]
+_Parsed = tuple[list[Record | Gap], int]
+
+
+def _scan(window: _Window, read: Callable[[_Window, int, int], _Parsed], limit: int) -> Iterator[Record | Gap]:
+    """Read from start to end. After a failed check, try each later place where a member or a record may start."""
+    offset, damage = 0, None
+    while offset < window.size:
+        try:
+            found, end = read(window, offset, limit)
+        except _Damage as failure:
+            damage = damage or Gap(offset, 0, str(failure))
+            offset = window.find(_POSSIBLE_START, offset + 1, window.size)
+            continue
+        if damage:
+            yield damage._replace(length=offset - damage.offset)
+        yield from found
+        offset, damage = end, None
+    if damage:
+        yield damage._replace(length=window.size - damage.offset)
+
+
+def _read_either(window: _Window, offset: int, limit: int) -> _Parsed:
+    read = _read_member if window.read(offset, len(_GZIP_MAGIC)) == _GZIP_MAGIC else _read_plain
+    return read(window, offset, limit)
 
 
 def _read_member(window: _Window, offset: int, limit: int) -> _Parsed:
-    """The records of the gzip member at this offset, and where it ends."""
+    """The records and gaps in the gzip member at this offset, and where it ends."""
+    content, end = _inflate(window, offset, limit)
+
+    def in_file(inner: Record | Gap) -> Record | Gap:
+        if isinstance(inner, Gap):
+            return Gap(offset, end - offset, inner.reason, inner.offset, inner.length)
+        return Record(offset, end - offset, inner.fields, inner.payload)
+
+    found = list(_scan(content, _read_plain, limit))
+    if len(found) == 1 and isinstance(found[0], Gap):
+        raise _Damage(found[0].reason)
+    return list(map(in_file, found)), end
+
+
+def _inflate(window: _Window, offset: int, limit: int) -> tuple[_Window, int]:
+    """The content of the gzip member at this offset, held to its checksum, and where the member ends."""
     inflater, content = zlib.decompressobj(wbits=31), io.BytesIO()
     while not inflater.eof:
         if not (compressed := window.read(offset, _STEP)):
@@ -106,12 +137,7 @@ def _read_member(window: _Window, offset: int, limit: int) -> _Parsed:
         if content.tell() > limit:
             raise _Damage("oversized")
         offset += len(compressed) - len(inflater.unused_data)
-
-    inflated, position, records = _Window(content, content.tell()), 0, []
-    while position < inflated.size:
-        found, position = _read_plain(inflated, position, limit)
-        records += found
-    return records, offset
+    return _Window(content, content.tell()), offset
 
 
 def _read_plain(window: _Window, offset: int, limit: int) -> _Parsed:
@@ -123,7 +149,7 @@ def _read_plain(window: _Window, offset: int, limit: int) -> _Parsed:
         raise _Damage("truncated")
     fields = _fields(window.read(offset, header_end - offset))
     start, length = header_end + len(BLANK_LINE), int(fields["content-length"])
-    if start + length + len(BLANK_LINE) > window.size:
+    if (end := start + length + len(BLANK_LINE)) > window.size:
         raise _Damage("truncated")
     if length > limit:
         raise _Damage("oversized")
@@ -137,7 +163,7 @@ def _read_plain(window: _Window, offset: int, limit: int) -> _Parsed:
         _verify(fields["warc-block-digest"], block)
     elif "warc-payload-digest" in fields and fields["warc-type"] != "revisit":
         _verify(fields["warc-payload-digest"], payload)
-    return [(fields, payload)], start + length + len(BLANK_LINE)
+    return [Record(offset, end - offset, fields, payload)], end
 
 
 def _fields(header: bytes) -> dict[str, str]:
