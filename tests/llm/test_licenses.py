@@ -89,6 +89,12 @@ def test_similarity_is_the_tf_idf_cosine(spark):
         assert (found[path].license, found[path].similarity) == (name, pytest.approx(cosine, abs=1e-6))
 
 
+def test_the_holder_of_the_rights_has_no_bearing_on_the_match(spark):
+    holders = ["Quux Zorbling", "The Frobnicating Widget Company of Lower Zorbling and its many friends"]
+    files = {f"{holder}/LICENSE": f"Copyright (c) 2019 {holder}\n\n{STANDARD_TEXTS['ISC']}" for holder in holders}
+    assert [(row.license, row.similarity) for row in scanned(spark, files).values()] == [("ISC", 1.0)] * 2
+
+
 def test_odd_rows(spark):
     line = "Released under the MIT License."
     rows = [(1, None, line), (2, None, None), (None, "", ""), (3, "x", f"{prose(100_000, 1)}. {line}"), (4, "/", None)]

@@ -2,8 +2,8 @@
 
 A file's header is the sentences that speak of licensing, wherever in the file they stand. If those match nothing, as
 when code runs into them, just their lines are tried. A licence file, one that is named like ``LICENSE`` or ``COPYING``,
-is first compared whole. Terms are words and pairs of words, weighted by how few licences use them. Each distinct text
-is scored once, by a join of its terms with those of the templates.
+is first compared whole. Terms are words and pairs of words, weighted by how few licences use them. Texts that differ
+only in who holds the rights are scored once, by a join of their terms with those of the templates.
 
 A file without a recognised header takes the licence of the nearest folder at or above it that has a licence file.
 That is an equi-join of each distinct folder's ancestors with the licensed folders.
@@ -15,11 +15,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinsite.llm.license_templates import TEMPLATES
-from twinsite.operators.skew import salted_join
+from twinsite.operators.skew import salted_join, shuffle_partitions
 from twinsite.workspace import materialize
 
 UNRECOGNISED = "NOASSERTION"
@@ -90,14 +90,18 @@ def _notices(files: DataFrame) -> DataFrame:
     # The long licences have no whole template, but each names itself in its first paragraph.
     whole = F.when(F.col("is_license_file"), F.col("lowered"))
     title = F.regexp_extract(whole, r"(?s)^\s*(.*?)(?:\n\s*\n|$)", 1)
-    wordings = F.array_distinct(F.array_compact(F.array(whole, *headers, title)))
+    wordings = F.array_distinct(F.transform(F.array_compact(F.array(whole, *headers, title)), _without_holders))
     worded = located.select("doc_id", "path", "folder", "is_license_file", wordings.alias("wordings"))
     return worded.withColumn("notice", F.when(F.size("wordings") > 0, F.unhex(F.md5(F.array_join("wordings", "\0")))))
 
 
+def _without_holders(lowered: Column) -> Column:
+    return F.regexp_replace(lowered, _HOLDER, " ")
+
+
 def _term_weights(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per ``term`` of each ``text``, with the logarithmic weight of its frequency there (``tf``)."""
-    plain = F.regexp_replace(F.replace(F.lower("text"), F.lit("licence"), F.lit("license")), _HOLDER, " ")
+    plain = F.replace("text", F.lit("licence"), F.lit("license"))
     telling = F.regexp_replace(plain, rf"\.0\b|(?<!\p{{L}})(?:{_FILLERS})(?!\p{{L}})|(?<=gpl)v", " ")
     words = texts.select(*keys, F.regexp_extract_all(telling, F.lit(_WORD), 0).alias("words"))
     pairs = "zip_with(words, slice(words, 2, size(words)), (word, following) -> word || ' ' || following)"
@@ -105,32 +109,38 @@ def _term_weights(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return terms.groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
-    """The best ``license`` and its cosine ``similarity`` for the first version of each ``notice`` that has a match."""
+def _postings(spark: SparkSession, templates: Sequence[tuple[str, str]], license_count: int) -> DataFrame:
+    """One row per ``term`` of each ``template``: its ``idf``, and its ``weight`` in that template's unit vector."""
     entries = F.array(*(F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in templates))
     typed = entries.cast("array<struct<license: string, text: string>>")
-    texts = notices.sparkSession.range(0, 1, 1, 1).select(F.posexplode(typed).alias("template", "entry"))
-    license_count = len({name for name, _ in templates})
+    numbered = spark.range(0, 1, 1, 1).select(F.posexplode(typed).alias("template", "entry"))
+    texts = numbered.select("template", "entry.license", _without_holders(F.lower("entry.text")).alias("text"))
     users = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
-    postings = (
-        _term_weights(texts.select("template", "entry.*").coalesce(1), ["template", "license"])
+    return (
+        _term_weights(texts.coalesce(1), ["template", "license"])
         .withColumn("idf", 1 + F.log((1 + license_count) / (1 + users)))
         .withColumn("weight", F.col("tf") * F.col("idf"))
         .withColumn("weight", F.col("weight") / length)
-        .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "license", "weight")).alias("postings"))
     )
 
-    # The postings come from the templates in the call, not from the data, which bounds the broadcast.
+
+def _best_matches(notices: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float) -> DataFrame:
+    """The best ``license`` and its cosine ``similarity`` for the first version of each ``notice`` that has a match."""
+    spark, license_count = notices.sparkSession, len({name for name, _ in templates})
+    # The postings come from the templates in the call, not from the data, which bounds both broadcasts.
+    postings = materialize(_postings(spark, templates, license_count), "license-templates")
+    rarities = postings.select("term", "idf").distinct()
+
+    # Notices take little room but much work, so their size must not decide how many tasks score them.
+    terms = _term_weights(notices.repartition(shuffle_partitions(spark), "notice"), ["notice", "version"])
     # A term that no template has weighs most. It matches nothing, but it lengthens its notice.
     weight = F.col("tf") * F.coalesce("idf", F.lit(1 + math.log(1 + license_count)))
-    terms = _term_weights(notices.repartition("notice"), ["notice", "version"])
-    weighted = terms.join(F.broadcast(postings), "term", "left").withColumn("own", weight)
+    weighted = terms.join(F.broadcast(rarities), "term", "left").withColumn("own", weight)
     unit = F.col("own") / F.sqrt(F.sum(F.col("own") ** 2).over(Window.partitionBy("notice", "version")))
     cosines = (
-        weighted.withColumn("own", unit)
-        .select("notice", "version", "own", F.inline("postings"))
+        weighted.select("notice", "version", "term", unit.alias("own"))
+        .join(F.broadcast(postings), "term")
         .groupBy("notice", "version", "template", "license")
         # Rounding makes ties real ones, whatever order the sum was taken in.
         .agg(F.round(F.sum(F.col("own") * F.col("weight")), 6).alias("similarity"))
