@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -109,3 +110,20 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list[Any]]:
+    """Yield a list that afterwards holds Spark's own metrics of each stage that ran in the block."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    numbers = {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}
+    known = (engine.statusStore().lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number))
+    stages.extend(stage for stage in known if stage.numCompleteTasks())
+    assert stages
