@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from tests.support import bag, stages_run, stored
 from twinsite.jobs.compaction import compact
+from twinsite.plans.reconciliation import inspection
+from twinsite.plans.reconciliation.queries import compare_column_profiles
+from twinsite.sources.generator import generate_transactions
 from twinsite.sources.versions import VersionedDataset
 
 
@@ -19,3 +22,17 @@ def test_compaction_gives_each_file_a_task_that_sorts_nothing(spark, tmp_path):
     assert write.peakExecutionMemory() == 0
     assert len({file.rpartition("/")[2].split("-")[1] for file in dataset.read().inputFiles()}) == 12
     assert bag(dataset.read()) == bag(rows) and spark.conf.getAll == settings
+
+
+def test_larger_tables_are_profiled_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inspection, "PROFILED_BYTES_PER_TASK", 1000)
+    files = 4 * spark.sparkContext.defaultParallelism
+    rows = generate_transactions(spark, 100 * files).repartition(files)
+    for name in ("primary_transactions", "replica_transactions"):
+        stored(rows, tmp_path / f"{name}.parquet")
+    settings = spark.conf.getAll
+    with stages_run(spark) as stages:
+        profiles = bag(compare_column_profiles(spark, str(tmp_path)))
+
+    assert max(stage.inputRecords() / stage.numCompleteTasks() for stage in stages) <= 100
+    assert profiles == bag(inspection.column_profiles(rows, rows)) and spark.conf.getAll == settings

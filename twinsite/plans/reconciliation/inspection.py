@@ -22,6 +22,9 @@ _RULES = {
     "transaction_timestamp": "time_valid",
 }
 
+# A profiling task holds every distinct value that it reads, which can take thirty times the space of their file.
+PROFILED_BYTES_PER_TASK = 6 * 1024 * 1024
+
 
 def preview(rows: DataFrame, order: Sequence[Column | str], count: int = 5) -> DataFrame:
     """The first rows in ascending order, nulls last, uncut and numbered by ``position``.
@@ -68,6 +71,7 @@ def column_profiles(source: DataFrame, target: DataFrame) -> DataFrame:
 
     Floating-point columns get their finite range, all others the range of their length as text. All
     columns of both sides share one count by value, so a value that both hold is shuffled to one place.
+    Large tables should be read in parts of about ``PROFILED_BYTES_PER_TASK``; see ``session.with_tasks``.
     """
 
     def cell(field: StructField) -> Column:

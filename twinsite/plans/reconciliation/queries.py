@@ -12,8 +12,10 @@ from twinsite.functions.transactions import TRANSACTION_COLUMNS
 from twinsite.operators.bloom import write_bloom_filter
 from twinsite.operators.compare import compare_copy, row_differences
 from twinsite.plans.reconciliation import backlog, estimates, inspection, money, ranges, records
+from twinsite.session import with_tasks
 from twinsite.sources.datasets import read_dataset
 from twinsite.sources.tables import read_table, read_tables, table_path
+from twinsite.storage import StoragePath
 from twinsite.workspace import scratch_folder
 
 _BOTH_SITES = ("primary_transactions", "replica_transactions")
@@ -32,7 +34,9 @@ def validate_ingest_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction column's profile at both sites, to show damage that a row count hides."""
-    return inspection.column_profiles(*_transactions(spark, data_dir))
+    size = max(StoragePath(spark, table_path(data_dir, name)).size() for name in _BOTH_SITES)
+    sized = with_tasks(spark, size // inspection.PROFILED_BYTES_PER_TASK)
+    return inspection.column_profiles(*_transactions(sized, data_dir))
 
 
 def validate_replica_strict(spark: SparkSession, data_dir: str) -> DataFrame:
